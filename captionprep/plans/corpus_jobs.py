@@ -333,7 +333,7 @@ WHERE rn = 1
 WRITE_ONCE_SCORES_SQL = "SELECT hash, prediction FROM aesthetic_scores"
 
 
-def _profile_sql(table: str, swap: bool = True) -> str:
+def profile_sql(table: str, swap: bool = True) -> str:
     width, height = ("HEIGHT", "WIDTH") if swap else ("WIDTH", "HEIGHT")
     parts = [
         f"SELECT 'rows' AS field, CAST(NULL AS INTEGER) AS lo, CAST(NULL AS INTEGER) AS hi, "
@@ -354,5 +354,5 @@ def _profile_sql(table: str, swap: bool = True) -> str:
 
 PROFILE_CORPUS_SQL = f"""
 SELECT field, lo, hi, n, CAST(n // 1000000 AS VARCHAR) || 'M (' || CAST(n AS VARCHAR) || ')' AS label
-FROM ({_profile_sql('translated_main')}) p
+FROM ({profile_sql('translated_main')}) p
 """

@@ -568,3 +568,81 @@ WHERE source_file = (SELECT min(source_file) FROM multi_captions) AND row_index
 KEEP_SUPPORTED_LANGUAGES_SQL = """
 SELECT * FROM multi_captions c WHERE EXISTS (SELECT 1 FROM model_languages m WHERE m.lang_code = c.LANGUAGE)
 """
+
+
+def lexicon_sql(rows: str, with_language: bool, max_pieces: int | None) -> str:
+    """SQL giving (SAMPLE_ID, ENG_TEXT) for the rows of ``rows`` (with SAMPLE_ID, TEXT[, LANGUAGE]).
+
+    TEXT is split at every single space; each piece equal to a lexicon word (of
+    the row's language, or of the smallest language code without one) becomes
+    its English; the pieces are joined again in order.
+    """
+    if with_language:
+        lex = "SELECT DISTINCT lang_code, word, english FROM lexicon"
+        on = "l.lang_code = p.LANGUAGE AND l.word = p.w"
+        lang = "LANGUAGE, "
+    else:
+        lex = "SELECT word, arg_min(english, lang_code) AS english FROM lexicon GROUP BY word"
+        on = "l.word = p.w"
+        lang = ""
+    cap = f"WHERE p.i <= {max_pieces}" if max_pieces is not None else ""
+    return f"""
+  SELECT p.SAMPLE_ID, string_agg(coalesce(l.english, p.w), ' ' ORDER BY p.i) AS ENG_TEXT
+  FROM (SELECT SAMPLE_ID, {lang}unnest(string_split(TEXT, ' ')) AS w,
+               unnest(range(1, len(string_split(TEXT, ' ')) + 1)) AS i
+        FROM ({rows}) r WHERE TEXT IS NOT NULL) p
+  LEFT JOIN ({lex}) l ON {on}
+  {cap}
+  GROUP BY p.SAMPLE_ID"""
+
+
+_SUPPORTED = "EXISTS (SELECT 1 FROM model_languages m WHERE m.lang_code = c.LANGUAGE)"
+_CAPTIONS = "c.SAMPLE_ID, c.source_file, c.row_index, c.URL, c.TEXT, c.LANGUAGE, c.WIDTH, c.HEIGHT, c.similarity, c.NSFW, c.hash"
+_NOLANG = "c.SAMPLE_ID, c.source_file, c.row_index, c.URL, c.TEXT, c.WIDTH, c.HEIGHT, c.similarity, c.NSFW, c.hash"
+
+TRANSLATE_ROWS_LEXICON_SQL = f"""
+SELECT c.SAMPLE_ID, c.LANGUAGE, c.TEXT, CASE WHEN {_SUPPORTED} THEN t.ENG_TEXT END AS ENG_TEXT,
+       {_SUPPORTED} AS translated
+FROM multi_captions c
+LEFT JOIN ({lexicon_sql("SELECT SAMPLE_ID, TEXT, LANGUAGE FROM multi_captions", True, None)}) t
+  USING (SAMPLE_ID)
+"""
+
+TRANSLATE_NOLANG_LEXICON_SQL = f"""
+SELECT c.SAMPLE_ID, c.TEXT, t.ENG_TEXT
+FROM nolang_captions c
+LEFT JOIN ({lexicon_sql("SELECT SAMPLE_ID, TEXT FROM nolang_captions", False, 30)}) t USING (SAMPLE_ID)
+"""
+
+_BY_LANGUAGE = f"""
+WITH f AS (SELECT source_file, count(*) AS n, 360 AS k FROM multi_captions GROUP BY source_file),
+s AS (SELECT c.*, {_SHARD_EXPR} AS shard_id FROM multi_captions c JOIN f USING (source_file)),
+t AS ({lexicon_sql("SELECT SAMPLE_ID, TEXT, LANGUAGE FROM multi_captions", True, None)})
+SELECT {_CAPTIONS}, c.shard_id, t.ENG_TEXT
+FROM s c LEFT JOIN t USING (SAMPLE_ID)
+WHERE {_SUPPORTED}"""
+
+TRANSLATE_BY_LANGUAGE_JOB_SQL = _BY_LANGUAGE
+
+TRANSLATE_ONE_SHARD_JOB_SQL = (
+    _BY_LANGUAGE + " AND c.source_file = (SELECT min(source_file) FROM multi_captions) AND c.shard_id = 0"
+)
+
+TRANSLATE_ROW_RANGE_JOB_SQL = f"""
+SELECT {_CAPTIONS}, t.ENG_TEXT
+FROM multi_captions c
+LEFT JOIN ({lexicon_sql("SELECT SAMPLE_ID, TEXT, LANGUAGE FROM multi_captions", True, None)}) t
+  USING (SAMPLE_ID)
+WHERE {_SUPPORTED} AND c.source_file = (SELECT min(source_file) FROM multi_captions)
+  AND c.row_index >= 100 AND c.row_index < 200
+"""
+
+TRANSLATE_NOLANG_RESUMABLE_JOB_SQL = f"""
+{_DONE}
+SELECT {_NOLANG}, s.shard_id,
+       c.source_file || '_' || CAST(s.shard_id AS VARCHAR) || '.parquet' AS object_name, t.ENG_TEXT
+FROM nolang_captions c
+JOIN s ON s.source_file = c.source_file AND s.row_index = c.row_index
+LEFT JOIN ({lexicon_sql("SELECT SAMPLE_ID, TEXT FROM nolang_captions", False, 30)}) t USING (SAMPLE_ID)
+WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.source_file = s.source_file AND d.shard_id = s.shard_id)
+"""
