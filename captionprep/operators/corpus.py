@@ -109,20 +109,22 @@ def dedup_by_key(
     survivor is the row that sorts first by ``order_by``, then by every other
     column in table order, ascending with NULL first.
 
-    Both forms are hash aggregates with a map-side partial step, so a key held by
+    Both forms are aggregates with a map-side partial step, so a key held by
     a third of all rows is reduced to one row per task before the shuffle, and no
     task ever sorts a whole key group (which a ``row_number`` window would).
     """
     keys = list(keys)
     if order_by is None:
         return df.dropDuplicates(keys)
-    order_by = list(order_by)
-    rest = [c for c in df.columns if c not in order_by]
-    packed = F.struct(*[q(c).alias(f"c{i}") for i, c in enumerate(order_by + rest)])
+    # Key columns are equal within a group, so they add nothing to the order and
+    # stay out of the packed row; the aggregate shuffles only the other columns.
+    order = [c for c in order_by if c not in keys]
+    rest = [c for c in df.columns if c not in order and c not in keys]
+    names = order + rest
+    packed = F.struct(*[q(c).alias(f"c{i}") for i, c in enumerate(names)])
     survivors = df.groupBy(*[q(k) for k in keys]).agg(F.min(packed).alias("_survivor"))
-    names = order_by + rest
     return survivors.select(
-        *[F.col(f"_survivor.c{names.index(c)}").alias(c) for c in df.columns]
+        *[q(c) if c in keys else F.col(f"_survivor.c{names.index(c)}").alias(c) for c in df.columns]
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from captionprep.config import bounded_rows, work_root
+from captionprep.config import work_root
 from captionprep.functions.text import millions_label
 
 # Range edges of the corpus profile: image side in pixels, caption length in characters.
@@ -141,8 +141,9 @@ def exact_deciles(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", fractions, accuracy).alias("_cuts"),
     )
-    bounded_rows(summary, max_groups, "decile groups")
-    stats = summary.collect()
+    stats = summary.limit(max_groups + 1).collect()
+    if len(stats) > max_groups:
+        raise ValueError(f"more than {max_groups} decile groups")
 
     # Per group and decile: [key, i, target position, lower cut, upper cut]; None = unbounded.
     brackets = []
