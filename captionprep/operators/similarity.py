@@ -52,9 +52,9 @@ def check_pairable(vectors: DataFrame) -> None:
     report = shape_report(vectors)
     bad = report.where(
         ~F.col("matched") | (F.col("max_row_index") != F.col("n_rows") - 1)
-    ).select(*MATRIX, "n_rows", "min_dim", "max_dim", "max_row_index").collect()
+    ).select(*MATRIX, "n_rows", "min_dim", "max_dim", "max_row_index").limit(10).collect()
     if bad:
-        raise ValueError(f"embedding matrices cannot be paired: {[r.asDict() for r in bad[:10]]}")
+        raise ValueError(f"embedding matrices cannot be paired: {[r.asDict() for r in bad]}")
 
 
 def pair_embeddings(vectors: DataFrame, validate: bool = True) -> DataFrame:

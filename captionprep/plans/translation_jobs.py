@@ -10,6 +10,7 @@ whole, never duplicated.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +50,19 @@ def lexicon_backend(spark: SparkSession, tables_dir: str) -> LexiconBackend:
     )
 
 
+def spread_for_translation(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Spread the rows to translate over ``spark.sql.shuffle.partitions`` tasks.
+
+    Model inference costs far more per row than a shuffle, so the rows are
+    redistributed before the UDF: by ``keys`` when the output is partitioned by
+    them anyway (the write then needs no second exchange; adaptive execution
+    sizes the partitions by data), else round-robin.
+    """
+    if keys:
+        return df.repartition(*[F.col(k) for k in keys])
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _first_file(captions: DataFrame) -> str:
     return captions.agg(F.min("source_file")).first()[0]
 
@@ -63,14 +77,17 @@ def translate_by_language(
     n_shards: int = SHARDS_PER_FILE,
     target_lang: str = "en",
     batch_size: int = BATCH_WITH_LANGUAGE,
-    partitions: int | None = None,
+    cluster_keys: Sequence[str] = ("source_file", "shard_id"),
 ) -> DataFrame:
-    """Supported rows with ``shard_id`` and ``ENG_TEXT``; unsupported and NULL languages drop out."""
+    """Supported rows with ``shard_id`` and ``ENG_TEXT``; unsupported and NULL languages drop out.
+
+    Rows are hash-distributed by ``cluster_keys`` before translation, so a write
+    partitioned by those keys follows without another exchange.
+    """
     sharded = assign_shards(captions, n_shards=n_shards).drop("n_shards")
     kept, _ = split_supported(sharded, languages)
     ship_package(captions.sparkSession)
-    if partitions is not None:
-        kept = kept.repartition(int(partitions))
+    kept = spread_for_translation(kept, cluster_keys)
     return kept.withColumn(
         "ENG_TEXT", translation_column(backend, "TEXT", "LANGUAGE", target_lang, batch_size)
     )
@@ -88,7 +105,7 @@ def translate_keep_unsupported(
     Rows that are not translated pass NULL text to the UDF, which skips them
     without a backend call.
     """
-    flagged = with_supported_flag(captions, languages, flag="translated")
+    flagged = spread_for_translation(with_supported_flag(captions, languages, flag="translated"))
     ship_package(captions.sparkSession)
     text = F.when(F.col("translated"), F.col("TEXT"))
     return flagged.withColumn(
@@ -102,9 +119,11 @@ def translate_without_language(
     target_lang: str = "en",
     batch_size: int = BATCH_WITHOUT_LANGUAGE,
     max_length: int | None = MAX_LENGTH_WITHOUT_LANGUAGE,
+    cluster_keys: Sequence[str] = (),
 ) -> DataFrame:
     """Every row with ``ENG_TEXT`` translated with no source language set."""
     ship_package(captions.sparkSession)
+    captions = spread_for_translation(captions, cluster_keys)
     return captions.withColumn(
         "ENG_TEXT", translation_column(backend, "TEXT", None, target_lang, batch_size, max_length)
     )
@@ -228,7 +247,7 @@ def translate_by_language_job(
     languages = read_table(spark, tables_dir, "model_languages")
     backend = backend or lexicon_backend(spark, tables_dir)
     result = translate_by_language(captions, languages, backend, n_shards)
-    write_partitions(result, output, ["source_file", "shard_id"])
+    write_partitions(result, output, ["source_file", "shard_id"], cluster=False)
     return _read_back(spark, output, result.schema, result.columns)
 
 
@@ -251,6 +270,7 @@ def translate_one_shard(
     sharded = assign_shards(one_file, n_shards=n_shards).drop("n_shards")
     kept, _ = split_supported(sharded.where(F.col("shard_id") == F.lit(shard)), languages)
     ship_package(captions.sparkSession)
+    kept = spread_for_translation(kept)
     return kept.withColumn(
         "ENG_TEXT", translation_column(backend, "TEXT", "LANGUAGE", "en", BATCH_WITH_LANGUAGE)
     )
@@ -273,8 +293,9 @@ def translate_one_shard_job(
         captions, read_table(spark, tables_dir, "model_languages"), backend, source_file, shard
     )
     target = path_join(output, f"{source_file}_{shard}.parquet")
-    # One shard is at most 1/360 of a file: a single output file is a bounded write.
-    result.coalesce(1).write.mode("errorifexists").parquet(target)
+    # One shard is at most 1/360 of a file: gathering it for a single output file is a
+    # bounded shuffle, and the translation before it still runs in parallel.
+    result.repartition(1).write.mode("errorifexists").parquet(target)
     return spark.read.schema(result.schema).parquet(target)
 
 
@@ -290,6 +311,7 @@ def translate_row_range(
     rows = slice_rows(captions, source_file, start, end)
     kept, _ = split_supported(rows, languages)
     ship_package(captions.sparkSession)
+    kept = spread_for_translation(kept)
     return kept.withColumn(
         "ENG_TEXT", translation_column(backend, "TEXT", "LANGUAGE", "en", BATCH_WITH_LANGUAGE)
     )
@@ -415,9 +437,10 @@ class ResumableTranslation:
             rows, chosen.select("source_file", "shard_id", "object_name"), ["source_file", "shard_id"]
         )
         translated = translate_without_language(
-            rows, self.backend, batch_size=self.batch_size, max_length=self.max_length
+            rows, self.backend, batch_size=self.batch_size, max_length=self.max_length,
+            cluster_keys=["object_name"],
         )
-        write_partitions(translated, self.shards_dir, ["object_name"])
+        write_partitions(translated, self.shards_dir, ["object_name"], cluster=False)
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         entries = chosen.select(
             "object_name",
