@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from captionprep.config import work_root
+
 
 def q(name: str) -> Column:
     """A column by exact name; names may contain spaces or dots."""
@@ -162,25 +164,59 @@ def attach_scores(
     scores: DataFrame,
     key: str = "hash",
     value: str = "prediction",
+    hot_key_rows: int | None = 1_000_000,
+    max_hot_scores: int = 2_000_000,
 ) -> DataFrame:
     """Left outer equi-join of ``scores[value]`` onto ``corpus`` by ``key``.
 
     Repeated corpus rows and keys scored twice multiply; rows with no score, or a
     NULL key, appear once with a NULL score.  The key becomes the first column.
 
-    Rows with a NULL key can never match, so they bypass the join instead of all
-    landing in one shuffle partition.  The score table grows with the corpus and
-    is never broadcast by this operator; hot non-NULL keys are split by adaptive
-    skew-join handling.
+    The score table grows with the corpus and is never broadcast whole.  Skew is
+    split off explicitly:
+
+    * rows with a NULL key cannot match and bypass the join (in a shuffle join
+      they would all land in one partition);
+    * keys held by more than ``hot_key_rows`` corpus rows are found with one
+      partial aggregate over the key column; their score rows (a handful per key,
+      and at most ``corpus rows / hot_key_rows`` keys) are checked against
+      ``max_hot_scores`` and broadcast, so hot rows join where they are read;
+    * all other rows take a normal shuffle join.
+
+    ``hot_key_rows=None`` skips the split and leaves skew to adaptive execution.
     """
     side = scores.select(q(key), q(value)).where(q(key).isNotNull())
     others = [c for c in corpus.columns if c != key]
-    keyed = corpus.where(q(key).isNotNull()).join(side, key, "left")
+    cols = [q(key)] + [q(c) for c in others] + [q(value)]
+    keyed = corpus.where(q(key).isNotNull())
     unkeyed = corpus.where(q(key).isNull()).withColumn(
         value, F.lit(None).cast(side.schema[value].dataType)
     )
-    cols = [q(key)] + [q(c) for c in others] + [q(value)]
-    return keyed.select(*cols).unionByName(unkeyed.select(*cols))
+    if hot_key_rows is None:
+        return keyed.join(side, key, "left").select(*cols).unionByName(unkeyed.select(*cols))
+    work_root(corpus.sparkSession)
+    hot = (
+        keyed.groupBy(q(key)).agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > hot_key_rows)
+        .select(q(key))
+        .checkpoint(eager=True)
+    )
+    hot_scores = side.join(F.broadcast(hot), key, "left_semi").checkpoint(eager=True)
+    n_hot_scores = hot_scores.count()
+    if n_hot_scores > max_hot_scores:
+        raise ValueError(f"{n_hot_scores} scores of hot keys, more than {max_hot_scores}")
+    hot_keys = F.broadcast(hot.withColumn("_hot", F.lit(True)))
+    flagged = keyed.join(hot_keys, key, "left")
+    hot_rows = flagged.where(F.col("_hot").isNotNull()).drop("_hot")
+    cold_rows = flagged.where(F.col("_hot").isNull()).drop("_hot")
+    cold_side = side.join(F.broadcast(hot), key, "left_anti")
+    joined_hot = hot_rows.join(F.broadcast(hot_scores), key, "left")
+    joined_cold = cold_rows.join(cold_side, key, "left")
+    return (
+        joined_cold.select(*cols)
+        .unionByName(joined_hot.select(*cols))
+        .unionByName(unkeyed.select(*cols))
+    )
 
 
 def seeded_sort_key(seed: int | str, columns: Sequence[str]) -> Column:

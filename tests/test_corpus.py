@@ -112,3 +112,14 @@ def test_append_new_rows_never_replaces(spark):
     out = append_new_rows(existing, batch, ["URL", "TEXT"], ["SAMPLE_ID"])
     got = sorted(r.SAMPLE_ID for r in out.collect())
     assert got == [1, 2, 6]
+
+
+def test_attach_scores_hot_keys_join_by_broadcast_with_same_result(spark):
+    corpus = spark.createDataFrame(
+        [(i, "u", str(i), 1, 1, 7 if i % 3 else i) for i in range(60)] + [(99, "v", "w", 1, 1, None)], CORPUS
+    )
+    scores = spark.createDataFrame([(7, 1.5), (7, 2.5), (3, 9.0), (None, 0.0)], "hash bigint, prediction double")
+    split = attach_scores(corpus, scores, hot_key_rows=5)
+    plain = attach_scores(corpus, scores, hot_key_rows=None)
+    assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+    assert split.count() == 40 * 2 + 20 + 1
