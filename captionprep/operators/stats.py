@@ -284,3 +284,12 @@ def approx_deciles(
             )
         )
     return summary.select(*groups, F.inline(F.array(*rows)))
+
+
+def filter_range(df: DataFrame, column: str, lo: int | float, hi: int | float | None = None) -> DataFrame:
+    """Rows with ``lo <= column <= hi`` (both ends closed), or ``column >= lo`` when ``hi`` is None.
+
+    NULL never qualifies.  The bounds are literals, so the filter reaches the
+    Parquet scan as pushed predicates.
+    """
+    return df.where(_in_range(F.col(f"`{column}`"), lo, hi))

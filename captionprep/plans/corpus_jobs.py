@@ -32,7 +32,13 @@ from captionprep.operators.corpus import (
     union_all,
 )
 from captionprep.operators.languages import filter_language
-from captionprep.operators.stats import SIZE_RANGES, TEXT_RANGES, range_counts, with_millions_label
+from captionprep.operators.stats import (
+    SIZE_RANGES,
+    TEXT_RANGES,
+    filter_range,
+    range_counts,
+    with_millions_label,
+)
 from captionprep.sources.parquet import read_table, scan_skip_corrupt
 from captionprep.sources.sinks import write_once
 
@@ -173,9 +179,7 @@ def filter_size_range(
     spark: SparkSession, tables_dir: str, lo: int = 128, hi: int | None = 256, column: str = "WIDTH"
 ) -> DataFrame:
     """Captions whose WIDTH lies in ``[lo, hi]``, or is at least ``lo`` when ``hi`` is None."""
-    df = read_table(spark, tables_dir, "multi_captions")
-    cond = F.col(column) >= lo if hi is None else F.col(column).between(lo, hi)
-    return df.where(cond)
+    return filter_range(read_table(spark, tables_dir, "multi_captions"), column, lo, hi)
 
 
 def filter_one_language(spark: SparkSession, tables_dir: str, lang: str = "de") -> DataFrame:

@@ -1,6 +1,13 @@
 """Translation of a text column with a pluggable backend, as distributed batch inference."""
 
 from captionprep.translation.backends import LexiconBackend, M2M100Backend, TranslationBackend
+from captionprep.translation.captions import translate_captions
 from captionprep.translation.udf import translate_column
 
-__all__ = ["LexiconBackend", "M2M100Backend", "TranslationBackend", "translate_column"]
+__all__ = [
+    "LexiconBackend",
+    "M2M100Backend",
+    "TranslationBackend",
+    "translate_captions",
+    "translate_column",
+]
