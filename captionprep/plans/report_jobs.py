@@ -546,3 +546,61 @@ NULL_KEY_REPORT_SQL = "\nUNION ALL\n".join(
 FROM {t}"""
     for t in CAPTION_TABLES
 )
+
+
+# --- further corpus reports ----------------------------------------------------------------
+
+# Host of an absolute URL: the text between '://' and the first '/', '?', '#' or ':'.
+URL_HOST_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]+)"
+
+
+def host_share_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Caption rows and distinct image URLs per image host, with each host's share of rows.
+
+    Hosts are lower-cased; URLs without a recognisable host are left out.  The
+    distinct URLs are counted in two aggregation steps (per host and URL, then per
+    host), so a host holding a third of all rows is reduced map-side first.  The
+    report shows which hosts a join on URL-derived keys would need to salt.
+    """
+    captions = read_table(spark, tables_dir, "multi_captions")
+    host = F.lower(F.regexp_extract("URL", URL_HOST_PATTERN, 1))
+    rows = captions.select(host.alias("host"), "URL").where(F.col("host") != "")
+    per_url = rows.groupBy("host", "URL").agg(F.count(F.lit(1)).alias("_n"))
+    per_host = per_url.groupBy("host").agg(
+        F.sum("_n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).cast("bigint").alias("n_urls")
+    )
+    return per_host.select(
+        "host", "n_rows", "n_urls", (F.col("n_rows") / F.sum("n_rows").over(_whole())).alias("share")
+    )
+
+
+def nsfw_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per LANGUAGE of the main corpus (NULL as one group): rows and counts of each NSFW tag."""
+    df = read_table(spark, tables_dir, "translated_main")
+    tag = F.col("NSFW")
+    return df.groupBy("LANGUAGE").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+        F.count_if(tag == "UNLIKELY").cast("bigint").alias("n_unlikely"),
+        F.count_if(tag == "UNSURE").cast("bigint").alias("n_unsure"),
+        F.count_if(tag == "NSFW").cast("bigint").alias("n_nsfw"),
+        F.count_if(tag.isNull()).cast("bigint").alias("n_untagged"),
+    )
+
+
+HOST_SHARE_REPORT_SQL = f"""
+WITH h AS (
+  SELECT lower(regexp_extract(URL, '{URL_HOST_PATTERN}', 1)) AS host, URL FROM multi_captions),
+p AS (
+  SELECT host, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT URL) AS BIGINT) AS n_urls
+  FROM h WHERE host <> '' GROUP BY host)
+SELECT host, n_rows, n_urls, CAST(n_rows AS DOUBLE) / sum(n_rows) OVER () AS share FROM p
+"""
+
+NSFW_BY_LANGUAGE_SQL = """
+SELECT LANGUAGE, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE NSFW = 'UNLIKELY') AS BIGINT) AS n_unlikely,
+       CAST(count(*) FILTER (WHERE NSFW = 'UNSURE') AS BIGINT) AS n_unsure,
+       CAST(count(*) FILTER (WHERE NSFW = 'NSFW') AS BIGINT) AS n_nsfw,
+       CAST(count(*) FILTER (WHERE NSFW IS NULL) AS BIGINT) AS n_untagged
+FROM translated_main GROUP BY LANGUAGE
+"""
