@@ -166,6 +166,7 @@ def attach_scores(
     value: str = "prediction",
     hot_key_rows: int | None = 1_000_000,
     max_hot_scores: int = 2_000_000,
+    max_hot_keys: int = 1_000_000,
 ) -> DataFrame:
     """Left outer equi-join of ``scores[value]`` onto ``corpus`` by ``key``.
 
@@ -178,8 +179,9 @@ def attach_scores(
     * rows with a NULL key cannot match and bypass the join (in a shuffle join
       they would all land in one partition);
     * keys held by more than ``hot_key_rows`` corpus rows are found with one
-      partial aggregate over the key column; their score rows (a handful per key,
-      and at most ``corpus rows / hot_key_rows`` keys) are checked against
+      partial aggregate over the key column; there are at most
+      ``corpus rows / hot_key_rows`` of them (checked against ``max_hot_keys``),
+      and their score rows (a handful per key) are checked against
       ``max_hot_scores`` and broadcast, so hot rows join where they are read;
     * all other rows take a normal shuffle join.
 
@@ -201,6 +203,9 @@ def attach_scores(
         .select(q(key))
         .checkpoint(eager=True)
     )
+    n_hot = hot.count()
+    if n_hot > max_hot_keys:
+        raise ValueError(f"{n_hot} keys hold more than {hot_key_rows} rows each; raise hot_key_rows")
     hot_scores = side.join(F.broadcast(hot), key, "left_semi").checkpoint(eager=True)
     n_hot_scores = hot_scores.count()
     if n_hot_scores > max_hot_scores:

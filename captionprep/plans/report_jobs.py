@@ -104,15 +104,17 @@ def language_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     captions = read_table(spark, tables_dir, "multi_captions")
     counts = captions.groupBy("LANGUAGE").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
     flagged = with_supported_flag(counts, read_table(spark, tables_dir, "model_languages"))
-    total = F.sum("n_rows").over(_whole())
-    return flagged.select(
-        "LANGUAGE", "n_rows", (F.col("n_rows") / total).cast("double").alias("share"), "supported"
-    )
+    ones = captions.select(F.lit(1).cast("bigint").alias("n_rows"))
+    return flagged.select("LANGUAGE", "n_rows", _share("n_rows", ones).alias("share"), "supported")
+
 
+def _share(count_col: str, counts: DataFrame):
+    """``count_col`` over the sum of ``counts[count_col]``, a scalar subquery evaluated once.
 
-def _whole():
-    # One window over the per-language counts: a table of at most a few hundred rows.
-    return Window.partitionBy(F.lit(0))
+    The total is a partial-aggregated sum, so no step gathers the groups into one task.
+    """
+    total = counts.agg(F.sum(count_col)).scalar()
+    return (F.col(count_col) / total).cast("double")
 
 
 def rejected_language_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -569,9 +571,8 @@ def host_share_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_host = per_url.groupBy("host").agg(
         F.sum("_n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).cast("bigint").alias("n_urls")
     )
-    return per_host.select(
-        "host", "n_rows", "n_urls", (F.col("n_rows") / F.sum("n_rows").over(_whole())).alias("share")
-    )
+    ones = rows.select(F.lit(1).cast("bigint").alias("n_rows"))
+    return per_host.select("host", "n_rows", "n_urls", _share("n_rows", ones).alias("share"))
 
 
 def nsfw_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
