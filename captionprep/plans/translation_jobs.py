@@ -10,13 +10,14 @@ whole, never duplicated.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from captionprep.config import fresh_dir, join_small, path_join
+from captionprep.config import fresh_dir, join_small, path_join, work_root
 from captionprep.functions.shards import parse_object_name
 from captionprep.operators.languages import split_supported, with_supported_flag
 from captionprep.operators.sharding import (
@@ -41,6 +42,8 @@ TARGET_SHARD_ROWS = 50_000
 BATCH_WITH_LANGUAGE = 10
 BATCH_WITHOUT_LANGUAGE = 25
 MAX_LENGTH_WITHOUT_LANGUAGE = 30
+# Rows per translation task when rows are cut into contiguous ranges before the model.
+ROWS_PER_TASK = 50_000
 
 
 def lexicon_backend(spark: SparkSession, tables_dir: str) -> LexiconBackend:
@@ -63,6 +66,26 @@ def spread_for_translation(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def spread_contiguous(
+    df: DataFrame,
+    n_rows: int,
+    rows_per_task: int = ROWS_PER_TASK,
+    keys: Sequence[str] = ("source_file", "row_index"),
+) -> DataFrame:
+    """Cut the rows into ranges of consecutive ``keys`` of about ``rows_per_task`` rows.
+
+    ``(source_file, row_index)`` is unique, so the ranges are even however the
+    rows spread over files: a file holding a third of the corpus becomes many
+    tasks, never one.  Each range covers a few consecutive shards, so a write
+    partitioned by shard gets few files per shard.  ``n_rows`` (an upper bound of
+    the row count) sets the number of ranges, at least the cluster's default
+    parallelism.
+    """
+    spark = df.sparkSession
+    ranges = max(int(spark.sparkContext.defaultParallelism), math.ceil(n_rows / int(rows_per_task)))
+    return df.repartitionByRange(ranges, *[F.col(k) for k in keys])
+
+
 def _first_file(captions: DataFrame) -> str:
     return captions.agg(F.min("source_file")).first()[0]
 
@@ -77,17 +100,21 @@ def translate_by_language(
     n_shards: int = SHARDS_PER_FILE,
     target_lang: str = "en",
     batch_size: int = BATCH_WITH_LANGUAGE,
-    cluster_keys: Sequence[str] = ("source_file", "shard_id"),
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Supported rows with ``shard_id`` and ``ENG_TEXT``; unsupported and NULL languages drop out.
 
-    Rows are hash-distributed by ``cluster_keys`` before translation, so a write
-    partitioned by those keys follows without another exchange.
+    A shard is 1/``n_shards`` of its file, so its size grows with the file; rows
+    are therefore cut into even ranges of consecutive positions before
+    translation (``spread_contiguous``) instead of being grouped by shard.
     """
-    sharded = assign_shards(captions, n_shards=n_shards).drop("n_shards")
+    work_root(captions.sparkSession)
+    layout = shard_layout(captions, n_shards=n_shards).checkpoint(eager=True)
+    total = layout.agg(F.sum("n_rows")).first()[0] or 0
+    sharded = assign_shards(captions, layout=layout).drop("n_shards")
     kept, _ = split_supported(sharded, languages)
     ship_package(captions.sparkSession)
-    kept = spread_for_translation(kept, cluster_keys)
+    kept = spread_contiguous(kept, total, rows_per_task)
     return kept.withColumn(
         "ENG_TEXT", translation_column(backend, "TEXT", "LANGUAGE", target_lang, batch_size)
     )
@@ -397,6 +424,7 @@ class ResumableTranslation:
         self.target_rows = int(target_rows)
         self.batch_size = batch_size
         self.max_length = max_length
+        work_root(spark)
         self.layout = shard_layout(captions, target_rows=target_rows).checkpoint(eager=True)
 
     def manifest(self) -> DataFrame:

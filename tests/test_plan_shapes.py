@@ -64,3 +64,13 @@ def test_no_row_data_through_a_single_partition(spark):
                 # fixed-size bucket counts of the seeded order.
                 following = plan[plan.index(line):].splitlines()[1]
                 assert "HashAggregate" in following, (q.__name__, line)
+
+
+def test_translation_spreads_rows_by_position_ranges(spark):
+    captions = read_table(spark, tables(), "multi_captions")
+    languages = read_table(spark, tables(), "model_languages")
+    backend = translation_jobs.lexicon_backend(spark, tables())
+    plan = plan_of(translation_jobs.translate_by_language(captions, languages, backend))
+    # A shard grows with its file, so rows must not be grouped by shard before the model.
+    assert re.search(r"Exchange rangepartitioning\(source_file#\d+ ASC NULLS FIRST, row_index", plan)
+    assert not re.search(r"Exchange hashpartitioning\(source_file", plan)
