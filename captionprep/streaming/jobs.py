@@ -48,11 +48,17 @@ def _append(df: DataFrame, output: str, checkpoint: str, partition_by: Sequence[
     return writer.start(output)
 
 
-def _overwrite_each_batch(df: DataFrame, output: str, checkpoint: str):
-    """Complete-mode aggregate written whole at every batch (idempotent on replay)."""
+def _overwrite_each_batch(df: DataFrame, output: str, checkpoint: str, one_file: bool = False):
+    """Complete-mode aggregate written whole at every batch (idempotent on replay).
+
+    ``one_file`` gathers the result into a single file; use it only for results
+    of a fixed size, never for ones that grow with the data.
+    """
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(output)
+        if one_file:
+            batch = batch.coalesce(1)
+        batch.write.mode("overwrite").parquet(output)
 
     return (
         df.writeStream.outputMode("complete")
@@ -155,7 +161,8 @@ def profile_stream(
     if swap:
         rows = swap_columns(rows, "WIDTH", "HEIGHT")
     counts = _profile_cells(rows).groupBy("field", "lo", "hi").agg(F.count(F.lit(1)).alias("n"))
-    return _overwrite_each_batch(counts, output, checkpoint)
+    # At most 16 rows: one file per batch.
+    return _overwrite_each_batch(counts, output, checkpoint, one_file=True)
 
 
 def read_profile(spark: SparkSession, output: str) -> DataFrame:
