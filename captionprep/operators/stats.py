@@ -8,12 +8,11 @@ bracket, and only the rows inside a bracket are ranked.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from captionprep.config import work_root
@@ -93,11 +92,6 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
 PERCENTS = list(range(10, 100, 10))
 
 
-def _target_positions(n: int) -> list[int]:
-    """0-based positions of the nine deciles: ``i * (n div 10)`` for i = 1..9."""
-    return [i * (n // 10) for i in range(1, 10)]
-
-
 def _series(df: DataFrame, value: str | Column, groups: Sequence[str]) -> DataFrame:
     v = F.col(value) if isinstance(value, str) else value
     return df.select(*[F.col(g) for g in groups], v.cast("double").alias("_v")).where(
@@ -112,7 +106,7 @@ def exact_deciles(
     value_name: str = "value",
     accuracy: int = 10_000,
     grid: int = 1_000,
-    max_groups: int = 100_000,
+    max_groups: int = 1_000_000,
 ) -> DataFrame:
     """Nine exact deciles per group by the position rule.
 
@@ -123,12 +117,14 @@ def exact_deciles(
 
     The series is checkpointed once.  A ``percentile_approx`` sketch gives, per
     group, cut values whose ranks are known to within the sketch error; each
-    target position is bracketed by two cuts.  One aggregate counts the rows
-    below each bracket; only the rows inside a bracket (about ``4 n / accuracy``
-    per target) are kept, equal values collapse with their counts, and a running
-    sum inside each bracket finds the target.  A bracket the sketch got wrong is
-    detected from the counts and widened, so the answer is exact whatever the
-    sketch returns.  Only per-group summaries reach the driver.
+    target position is bracketed by two cuts (computed as columns, on the
+    executors).  One aggregate counts the rows below each bracket; only the rows
+    inside a bracket (about ``4 n / accuracy`` per target) are kept, equal values
+    collapse with their counts, and a running sum inside each bracket finds the
+    target.  A bracket the sketch got wrong is detected from the counts and
+    widened, so the answer is exact whatever the sketch returns.  The bracket
+    table (nine rows per group, at most ``max_groups`` groups) is broadcast, so
+    the series is never shuffled by group; the driver only sees row counts.
     """
     groups = list(groups)
     spark = df.sparkSession
@@ -140,68 +136,87 @@ def exact_deciles(
     summary = series.groupBy(*gcols).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", fractions, accuracy).alias("_cuts"),
-    )
-    stats = summary.limit(max_groups + 1).collect()
-    if len(stats) > max_groups:
-        raise ValueError(f"more than {max_groups} decile groups")
-
-    # Per group and decile: [key, i, target position, lower cut, upper cut]; None = unbounded.
-    brackets = []
-    for row in stats:
-        n, cuts = row["_n"], row["_cuts"]
-        key = tuple(row[g] for g in gcols)
-        slack = math.ceil(n / accuracy) + 1
-        ranks = [math.ceil(j * n / grid) - 1 for j in range(1, grid)]
-        for i, t in enumerate(_target_positions(n), start=1):
-            lo = None
-            hi = None
-            for c, r in zip(cuts, ranks):
-                if r + slack <= t:
-                    lo = c
-                if hi is None and r - slack >= t:
-                    hi = c
-            brackets.append([key, i, t, lo, hi])
-
-    results: dict[tuple, float] = {}
-    for _attempt in range(3):
-        pending = [b for b in brackets if (b[0], b[1]) not in results]
-        if not pending:
+    ).checkpoint(eager=True)
+    n_groups = summary.count()
+    if n_groups > max_groups:
+        raise ValueError(f"{n_groups} decile groups, more than {max_groups}")
+
+    brackets = _initial_brackets(summary, gcols, accuracy, grid)
+    out = resolve_deciles(series, gcols, brackets).withColumnRenamed("_v", value_name)
+    return out if groups else out.drop("_all")
+
+
+def resolve_deciles(series: DataFrame, gcols: list[str], brackets: DataFrame) -> DataFrame:
+    """Exact deciles ``(gcols..., percent, _v)`` of ``series`` (``gcols..., _v``) from brackets.
+
+    ``brackets`` holds ``(gcols..., _i, _t, _lo, _hi)``: decile ``i``, its 0-based
+    target position, and value bounds believed to enclose it (NULL: unbounded).
+    Wrong bounds cost extra rounds, never a wrong answer.
+    """
+    keys = gcols + ["_i"]
+    resolved = []
+    # Three rounds always suffice: a missed bracket loses one bound per round,
+    # and a bracket with no bounds holds the whole group.
+    for _round in range(3):
+        below, found = _resolve_brackets(series, gcols, brackets)
+        state = brackets.join(below, keys, "left").join(found, keys, "left").checkpoint(eager=True)
+        resolved.append(state.where(F.col("_hit")).select(*keys, "_v"))
+        pending = state.where(F.col("_hit").isNull())
+        if pending.count() == 0:
             break
-        below, found = _resolve_brackets(spark, series, gcols, pending)
-        for b in pending:
-            key, i, t, lo, hi = b
-            if (key, i) in found:
-                results[(key, i)] = found[(key, i)]
-            elif below.get((key, i), 0) > t:
-                b[3] = None
-            else:
-                b[4] = None
-    rows = [
-        (*key, PERCENTS[i - 1], results[(key, i)])
-        for key, i, *_ in brackets
-        if (key, i) in results
-    ]
-    schema = T.StructType(
-        [series.schema[g] for g in gcols]
-        + [T.StructField("percent", T.IntegerType()), T.StructField(value_name, T.DoubleType())]
+        # Target below the bracket: drop the lower bound; above it: drop the upper bound.
+        low = F.coalesce(F.col("_below"), F.lit(0)) > F.col("_t")
+        brackets = pending.select(
+            *keys,
+            "_t",
+            F.when(low, F.lit(None)).otherwise(F.col("_lo")).cast("double").alias("_lo"),
+            F.when(low, F.col("_hi")).otherwise(F.lit(None)).cast("double").alias("_hi"),
+        )
+    return reduce(lambda a, b: a.unionByName(b), resolved).select(
+        *[F.col(g) for g in gcols],
+        (F.col("_i") * 10).cast("int").alias("percent"),
+        F.col("_v").cast("double").alias("_v"),
     )
-    out = spark.createDataFrame(rows, schema)
-    return out if groups else out.drop("_all")
 
 
-def _resolve_brackets(spark, series: DataFrame, gcols: list[str], brackets: list):
-    """Rows below each bracket, and the value at each target found inside its bracket."""
-    bschema = T.StructType(
-        [series.schema[g] for g in gcols]
-        + [
-            T.StructField("_i", T.IntegerType()),
-            T.StructField("_t", T.LongType()),
-            T.StructField("_lo", T.DoubleType()),
-            T.StructField("_hi", T.DoubleType()),
-        ]
+def _initial_brackets(summary: DataFrame, gcols: list[str], accuracy: int, grid: int) -> DataFrame:
+    """Per group and decile ``i``: target position ``_t`` and sketch cuts ``_lo``, ``_hi`` around it.
+
+    Grid cut ``j`` (1-based) has nominal rank ``ceil(j n / grid) - 1``, true to
+    within ``slack = ceil(n / accuracy) + 1``.  ``_lo`` is the last cut whose
+    rank is surely at most the target, ``_hi`` the first whose rank is surely at
+    least it; NULL means unbounded on that side.
+    """
+    per_decile = summary.select(
+        *[F.col(g) for g in gcols], "_n", "_cuts", F.explode(F.sequence(F.lit(1), F.lit(9))).alias("_i")
+    )
+    return per_decile.selectExpr(
+        *[f"`{g}`" for g in gcols],
+        "_i",
+        "_n",
+        "_cuts",
+        "cast(_i as bigint) * (_n div 10) AS _t",
+        f"cast(ceil(_n / {int(accuracy)}) as bigint) + 1 AS _s",
+    ).selectExpr(
+        *[f"`{g}`" for g in gcols],
+        "_i",
+        "_t",
+        f"CASE WHEN _t + 1 - _s > 0 THEN least({grid - 1}, ((_t + 1 - _s) * {grid}) div _n) END AS _jlo",
+        f"((_t + _s) * {grid}) div _n + 1 AS _jhi",
+        "_cuts",
+    ).selectExpr(
+        *[f"`{g}`" for g in gcols],
+        "_i",
+        "_t",
+        "CASE WHEN _jlo >= 1 THEN cast(element_at(_cuts, cast(_jlo as int)) as double) END AS _lo",
+        f"CASE WHEN _jhi <= {grid - 1} THEN cast(element_at(_cuts, cast(_jhi as int)) as double) END AS _hi",
     )
-    table = spark.createDataFrame([(*k, i, t, lo, hi) for k, i, t, lo, hi in brackets], bschema)
-    packed = table.groupBy(*gcols).agg(F.collect_list(F.struct("_i", "_lo", "_hi")).alias("_b"))
+
+
+def _resolve_brackets(series: DataFrame, gcols: list[str], brackets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows below each bracket, the value at each target found inside its bracket)."""
+    keys = gcols + ["_i"]
+    packed = brackets.groupBy(*gcols).agg(F.collect_list(F.struct("_i", "_lo", "_hi")).alias("_b"))
     joined = series.join(F.broadcast(packed), gcols, "inner")
 
     below_cells = F.transform(
@@ -211,9 +226,9 @@ def _resolve_brackets(spark, series: DataFrame, gcols: list[str], brackets: list
             F.when(b["_lo"].isNotNull() & (F.col("_v") < b["_lo"]), 1).otherwise(0).alias("_c"),
         ),
     )
-    below_df = (
+    below = (
         joined.select(*gcols, F.inline(below_cells))
-        .groupBy(*gcols, "_i")
+        .groupBy(*keys)
         .agg(F.sum("_c").cast("bigint").alias("_below"))
     ).checkpoint(eager=True)
 
@@ -224,21 +239,17 @@ def _resolve_brackets(spark, series: DataFrame, gcols: list[str], brackets: list
     )
     counted = (
         joined.select(*gcols, "_v", F.explode(F.transform(inside, lambda b: b["_i"])).alias("_i"))
-        .groupBy(*gcols, "_i", "_v")
+        .groupBy(*keys, "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    targets = table.select(*gcols, "_i", "_t").join(F.broadcast(below_df), gcols + ["_i"], "left")
-    w = Window.partitionBy(*gcols, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    picked = (
-        counted.join(F.broadcast(targets), gcols + ["_i"])
+    targets = brackets.select(*keys, "_t").join(below, keys, "left")
+    w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    found = (
+        counted.join(F.broadcast(targets), keys)
         .withColumn("_upto", F.coalesce("_below", F.lit(0)) + F.sum("_c").over(w))
         .where((F.col("_upto") > F.col("_t")) & (F.col("_upto") - F.col("_c") <= F.col("_t")))
-        .select(*gcols, "_i", "_v")
+        .select(*keys, "_v", F.lit(True).alias("_hit"))
     )
-    below = {
-        (tuple(r[g] for g in gcols), r["_i"]): r["_below"] for r in below_df.collect()
-    }
-    found = {(tuple(r[g] for g in gcols), r["_i"]): r["_v"] for r in picked.collect()}
     return below, found
 
 

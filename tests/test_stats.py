@@ -5,12 +5,16 @@ from __future__ import annotations
 import math
 import random
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from captionprep.operators.stats import (
     SIZE_RANGES,
     approx_deciles,
     count_rows_per_file,
     exact_deciles,
     range_counts,
+    resolve_deciles,
 )
 
 
@@ -87,3 +91,33 @@ def test_approx_deciles_rank_error_within_one_percent(spark):
             positions = [i for i, v in enumerate(series) if v == r.value]
             assert positions, "reported value must be an element of the series"
             assert min(abs(p - t) for p in positions) <= math.ceil(0.01 * n)
+
+
+def test_exact_deciles_recover_from_wrong_brackets(spark):
+    values = [float(x % 50) for x in range(200)]
+    series = spark.createDataFrame([(0, v) for v in values], "_all int, _v double")
+    want = brute_deciles(values)
+    rows = []
+    for i in range(1, 10):
+        t = i * 20
+        # Bounds entirely above, entirely below, or on the wrong side of the target.
+        lo, hi = [(45.0, 49.0), (0.0, 1.0), (None, -1.0), (60.0, None), (None, None)][i % 5]
+        rows.append((0, i, t, lo, hi))
+    brackets = spark.createDataFrame(rows, "_all int, _i int, _t bigint, _lo double, _hi double")
+    got = {r.percent: r._v for r in resolve_deciles(series, ["_all"], brackets).collect()}
+    assert [got[p] for p in range(10, 100, 10)] == want
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    values=st.lists(
+        st.one_of(st.integers(-5, 5).map(float), st.floats(-1e6, 1e6, allow_nan=False), st.just(float("nan"))),
+        max_size=300,
+    ),
+    accuracy=st.sampled_from([1, 10, 100, 10_000]),
+    grid=st.sampled_from([2, 10, 1000]),
+)
+def test_exact_deciles_match_brute_force(spark, values, accuracy, grid):
+    got = deciles_of(spark, values, accuracy=accuracy, grid=grid)
+    want = brute_deciles(values)
+    assert [("nan" if math.isnan(v) else v) for v in got] == [("nan" if math.isnan(v) else v) for v in want]
