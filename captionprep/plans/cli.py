@@ -17,6 +17,7 @@ import sys
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from captionprep.operators.languages import supported_codes
 from captionprep.sources.parquet import scan_parquet, scan_selected_files
 from captionprep.translation.backends import LexiconBackend, M2M100Backend
 
@@ -47,7 +48,7 @@ def run_row_range(
     if lexicon:
         backend = LexiconBackend.from_tables(scan_parquet(spark, lexicon), langs)
     else:
-        codes = [r[0] for r in langs.select("lang_code").distinct().collect()] if langs is not None else None
+        codes = [r[0] for r in supported_codes(langs).collect()] if langs is not None else None
         backend = M2M100Backend(model, languages=codes)
     if langs is None:
         langs = captions.select(F.col("LANGUAGE").alias("lang_code")).distinct()

@@ -100,33 +100,45 @@ def profile(corpus: DataFrame, swap: bool = True, group_by=()) -> DataFrame:
 
 
 def merge_corpus_job(
-    spark: SparkSession, tables_dir: str, output: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    seed: int = SEED,
+    partitions: int = OUTPUT_PARTITIONS,
 ) -> DataFrame:
-    """Merge the two translated corpora and write them, shuffled, in 128 partitions.
+    """Merge the two translated corpora and write them, shuffled, in ``partitions`` partitions.
 
     Both inputs are read skipping unreadable files; columns are matched by name
     (LANGUAGE is NULL for the additional corpus, which lacks it).  The write
-    refuses an existing folder.
+    refuses an existing folder.  The default of 128 output files suits corpora
+    of up to a few hundred gigabytes; for larger ones pass about one partition
+    per gigabyte, since each output file is written by one task.
     """
     output = output or fresh_dir(spark, "merged")
-    merged = merge_corpora(_tolerant(spark, tables_dir, MAIN), _tolerant(spark, tables_dir, ADDITIONAL), seed)
+    merged = merge_corpora(
+        _tolerant(spark, tables_dir, MAIN), _tolerant(spark, tables_dir, ADDITIONAL), seed, partitions
+    )
     write_once(merged, output)
     return spark.read.parquet(output)
 
 
-def attach_scores_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Left-join the aesthetic score onto the main corpus by hash and write 128 partitions."""
+def attach_scores_job(
+    spark: SparkSession, tables_dir: str, output: str | None = None, partitions: int = OUTPUT_PARTITIONS
+) -> DataFrame:
+    """Left-join the aesthetic score onto the main corpus by hash and write ``partitions`` partitions."""
     output = output or fresh_dir(spark, "scored")
     corpus = _tolerant(spark, tables_dir, MAIN)
     scores = project_columns(_tolerant(spark, tables_dir, SCORES), ["hash", "prediction"])
-    write_once(attach_scores(corpus, scores), output, partitions=OUTPUT_PARTITIONS)
+    write_once(attach_scores(corpus, scores), output, partitions=partitions)
     return spark.read.parquet(output)
 
 
-def corpus_build_chain(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def corpus_build_chain(
+    spark: SparkSession, tables_dir: str, output: str | None = None, partitions: int = OUTPUT_PARTITIONS
+) -> DataFrame:
     """Release build: merge and dedup both corpora, attach scores, profile the merged corpus.
 
-    Writes ``merged/``, ``scored/`` (128 partitions each) and ``profile/`` under
+    Writes ``merged/``, ``scored/`` (``partitions`` partitions each) and ``profile/`` under
     ``output``, each refusing an existing folder.  Each stage reads the previous
     stage's written table, which also cuts the lineage.  Returns the scored corpus.
     """
@@ -134,11 +146,13 @@ def corpus_build_chain(spark: SparkSession, tables_dir: str, output: str | None
     merged_dir = path_join(output, "merged")
     scored_dir = path_join(output, "scored")
     profile_dir = path_join(output, "profile")
-    merged = merge_corpora(_tolerant(spark, tables_dir, MAIN), _tolerant(spark, tables_dir, ADDITIONAL))
+    merged = merge_corpora(
+        _tolerant(spark, tables_dir, MAIN), _tolerant(spark, tables_dir, ADDITIONAL), SEED, partitions
+    )
     write_once(merged, merged_dir)
     merged = spark.read.parquet(merged_dir)
     scores = project_columns(_tolerant(spark, tables_dir, SCORES), ["hash", "prediction"])
-    write_once(attach_scores(merged, scores), scored_dir, partitions=OUTPUT_PARTITIONS)
+    write_once(attach_scores(merged, scores), scored_dir, partitions=partitions)
     write_once(with_millions_label(profile(merged)), profile_dir, partitions=1)
     return spark.read.parquet(scored_dir)
 
