@@ -588,6 +588,71 @@ def nsfw_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Aesthetic score cut-offs commonly used to select subsets of a scored corpus.
+SCORE_CUTOFFS = [4.5, 5.0, 6.0, 6.5]
+
+
+def score_thresholds_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per LANGUAGE of the scored main corpus: rows, scored rows, and rows at or above each cut-off.
+
+    The rows are those of the score join as released (a hash scored twice gives
+    two rows), so the counts say how much of each language a subset filtered at
+    a cut-off would keep.  The join splits hot hashes off, and the counts are one
+    partial-aggregated pass.
+    """
+    corpus = read_table(spark, tables_dir, "translated_main").select("LANGUAGE", "hash")
+    scores = project_columns(read_table(spark, tables_dir, "aesthetic_scores"), ["hash", "prediction"])
+    scored = attach_scores(corpus, scores)
+    p = F.col("prediction")
+    return scored.groupBy("LANGUAGE").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+        F.count(p).cast("bigint").alias("n_scored"),
+        *[
+            F.count_if(p >= F.lit(c)).cast("bigint").alias(f"n_at_least_{str(c).replace('.', '_')}")
+            for c in SCORE_CUTOFFS
+        ],
+    )
+
+
+def shared_captions(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` captions used for the most distinct image URLs, with rows and rank.
+
+    A caption shared by many different images ("image", "photo", a shop's
+    boilerplate) says little about any of them.  NULL and empty captions and rows
+    without a URL are left out.  Two aggregation steps (per caption and URL, then
+    per caption) reduce a caption held by a third of all rows map-side first; the
+    top-k is distributed and the ranking window sees only the winners.  Ties go
+    to more rows, then to the caption that sorts first.
+    """
+    captions = read_table(spark, tables_dir, "multi_captions").where(
+        F.col("TEXT").isNotNull() & (F.col("TEXT") != "") & F.col("URL").isNotNull()
+    )
+    per_url = captions.groupBy("TEXT", "URL").agg(F.count(F.lit(1)).alias("_n"))
+    per_text = per_url.groupBy("TEXT").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_urls"), F.sum("_n").cast("bigint").alias("n_rows")
+    )
+    order = [F.col("n_urls").desc(), F.col("n_rows").desc(), F.col("TEXT").asc()]
+    top = per_text.orderBy(*order).limit(int(k))
+    w = Window.partitionBy(F.lit(0)).orderBy(*order)
+    return top.select("TEXT", "n_urls", "n_rows", F.row_number().over(w).cast("int").alias("rank"))
+
+
+SCORE_THRESHOLDS_BY_LANGUAGE_SQL = f"""
+SELECT m.LANGUAGE, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(s.prediction) AS BIGINT) AS n_scored,
+{",".join(f"  CAST(count(*) FILTER (WHERE s.prediction >= {c}) AS BIGINT) AS n_at_least_{str(c).replace('.', '_')}" for c in SCORE_CUTOFFS)}
+FROM translated_main m LEFT JOIN aesthetic_scores s ON m.hash = s.hash
+GROUP BY m.LANGUAGE
+"""
+
+SHARED_CAPTIONS_SQL = """
+WITH t AS (
+  SELECT TEXT, CAST(count(DISTINCT URL) AS BIGINT) AS n_urls, CAST(count(*) AS BIGINT) AS n_rows
+  FROM multi_captions WHERE TEXT IS NOT NULL AND TEXT <> '' AND URL IS NOT NULL GROUP BY TEXT)
+SELECT TEXT, n_urls, n_rows,
+       CAST(row_number() OVER (ORDER BY n_urls DESC, n_rows DESC, TEXT) AS INTEGER) AS rank
+FROM t ORDER BY n_urls DESC, n_rows DESC, TEXT LIMIT 20
+"""
+
 HOST_SHARE_REPORT_SQL = f"""
 WITH h AS (
   SELECT lower(regexp_extract(URL, '{URL_HOST_PATTERN}', 1)) AS host, URL FROM multi_captions),
