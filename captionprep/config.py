@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -81,3 +83,26 @@ def join_small(
         small = F.broadcast(small)
     return big.join(small, on, how)
 
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by a local session's Python workers (once per context).
+
+    Functions that run in Python workers (pandas UDFs, ``mapInPandas``) are
+    imported there by module name.  On a cluster the package is installed on the
+    executors like any other library, so nothing is shipped there.
+    """
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED or not sc.master.startswith("local"):
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="captionprep-pkg-")
+    archive = shutil.make_archive(
+        os.path.join(folder, "captionprep"), "zip", os.path.dirname(pkg), os.path.basename(pkg)
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

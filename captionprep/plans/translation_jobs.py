@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from captionprep.config import fresh_dir, join_small, path_join, work_root
+from captionprep.config import fresh_dir, join_small, path_join, ship_package, work_root
 from captionprep.functions.shards import parse_object_name
 from captionprep.operators.languages import split_supported, with_supported_flag
 from captionprep.operators.sharding import (
@@ -32,7 +32,7 @@ from captionprep.operators.sharding import (
 from captionprep.sources.parquet import read_table
 from captionprep.sources.sinks import write_partitions
 from captionprep.translation.backends import LexiconBackend, TranslationBackend
-from captionprep.translation.udf import ship_package, translation_column
+from captionprep.translation.udf import translation_column
 
 # Shard layouts of the two translation jobs: 360 per file with a language, 50,000-row
 # shards without one.  Model batches: 10 rows with a language, 25 without; output

@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from captionprep.config import path_join
+from captionprep.config import path_join, ship_package
 from captionprep.functions.shards import parse_object_name
 from captionprep.functions.text import code_point_length
 from captionprep.operators.corpus import swap_columns
 from captionprep.operators.stats import SIZE_RANGES, TEXT_RANGES
 from captionprep.translation.backends import TranslationBackend
-from captionprep.translation.udf import ship_package, translation_column
+from captionprep.translation.udf import translation_column
 
 
 def read_stream(

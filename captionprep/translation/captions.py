@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from captionprep.config import ship_package
 from captionprep.operators.languages import split_supported, with_supported_flag
 from captionprep.translation.backends import TranslationBackend
-from captionprep.translation.udf import ship_package, translation_column
+from captionprep.translation.udf import translation_column
 
 UNSUPPORTED_MODES = ("drop", "keep", "raise")
 
