@@ -165,63 +165,88 @@ def attach_scores(
     key: str = "hash",
     value: str = "prediction",
     hot_key_rows: int | None = 1_000_000,
-    max_hot_scores: int = 2_000_000,
+    rows_per_salt: int = 1_000_000,
+    sample_fraction: float = 0.01,
+    sample_seed: int = 17,
+    null_spread: int = 1024,
     max_hot_keys: int = 1_000_000,
+    max_salted_scores: int = 10_000_000,
 ) -> DataFrame:
     """Left outer equi-join of ``scores[value]`` onto ``corpus`` by ``key``.
 
     Repeated corpus rows and keys scored twice multiply; rows with no score, or a
     NULL key, appear once with a NULL score.  The key becomes the first column.
 
-    The score table grows with the corpus and is never broadcast whole.  Skew is
-    split off explicitly:
-
-    * rows with a NULL key cannot match and bypass the join (in a shuffle join
-      they would all land in one partition);
-    * keys held by more than ``hot_key_rows`` corpus rows are found with one
-      partial aggregate over the key column; there are at most
-      ``corpus rows / hot_key_rows`` of them (checked against ``max_hot_keys``),
-      and their score rows (a handful per key) are checked against
-      ``max_hot_scores`` and broadcast, so hot rows join where they are read;
-    * all other rows take a normal shuffle join.
-
-    ``hot_key_rows=None`` skips the split and leaves skew to adaptive execution.
+    One scan of the corpus and one shuffle join on ``(key, _salt)``; the score
+    table is never forced into a broadcast (the planner broadcasts it only when
+    its size estimate is under ``spark.sql.autoBroadcastJoinThreshold``).  Skew is
+    salted away:
+
+    * rows with a NULL key cannot match; a salt from a hash of the row spreads
+      them over ``null_spread`` join keys, instead of one partition;
+    * hot keys are estimated from a seeded sample of the key column
+      (``sample_fraction``; 1.0 counts exactly): a key estimated at more than
+      ``hot_key_rows`` rows gets ``ceil(rows / rows_per_salt)`` salts.  Each of its
+      corpus rows takes one salt from a hash of the row, and its score rows are
+      repeated once per salt, so its rows spread over that many tasks.  The hot
+      key table and the repeated scores are size-checked before they are used.
+
+    Salts change only where rows are joined, never the result: every corpus row
+    meets all score rows of its key exactly once.  ``hot_key_rows=None`` salts no
+    key (NULL keys are still spread).
     """
     side = scores.select(q(key), q(value)).where(q(key).isNotNull())
     others = [c for c in corpus.columns if c != key]
     cols = [q(key)] + [q(c) for c in others] + [q(value)]
-    keyed = corpus.where(q(key).isNotNull())
-    unkeyed = corpus.where(q(key).isNull()).withColumn(
-        value, F.lit(None).cast(side.schema[value].dataType)
-    )
-    if hot_key_rows is None:
-        return keyed.join(side, key, "left").select(*cols).unionByName(unkeyed.select(*cols))
-    work_root(corpus.sparkSession)
-    hot = (
-        keyed.groupBy(q(key)).agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") > hot_key_rows)
-        .select(q(key))
-        .checkpoint(eager=True)
-    )
-    n_hot = hot.count()
-    if n_hot > max_hot_keys:
-        raise ValueError(f"{n_hot} keys hold more than {hot_key_rows} rows each; raise hot_key_rows")
-    hot_scores = side.join(F.broadcast(hot), key, "left_semi").checkpoint(eager=True)
-    n_hot_scores = hot_scores.count()
-    if n_hot_scores > max_hot_scores:
-        raise ValueError(f"{n_hot_scores} scores of hot keys, more than {max_hot_scores}")
-    hot_keys = F.broadcast(hot.withColumn("_hot", F.lit(True)))
-    flagged = keyed.join(hot_keys, key, "left")
-    hot_rows = flagged.where(F.col("_hot").isNotNull()).drop("_hot")
-    cold_rows = flagged.where(F.col("_hot").isNull()).drop("_hot")
-    cold_side = side.join(F.broadcast(hot), key, "left_anti")
-    joined_hot = hot_rows.join(F.broadcast(hot_scores), key, "left")
-    joined_cold = cold_rows.join(cold_side, key, "left")
-    return (
-        joined_cold.select(*cols)
-        .unionByName(joined_hot.select(*cols))
-        .unionByName(unkeyed.select(*cols))
-    )
+    row_hash = F.xxhash64(*[q(c) for c in corpus.columns])
+    null_salt = F.pmod(row_hash, F.lit(int(null_spread))).cast("int")
+
+    hot = None
+    if hot_key_rows is not None:
+        spark = corpus.sparkSession
+        work_root(spark)
+        keys = corpus.select(q(key)).where(q(key).isNotNull())
+        if sample_fraction < 1.0:
+            keys = keys.sample(fraction=float(sample_fraction), seed=int(sample_seed))
+        estimate = F.col("_n") / F.lit(float(min(sample_fraction, 1.0)))
+        hot = (
+            keys.groupBy(q(key)).agg(F.count(F.lit(1)).alias("_n"))
+            .where(estimate > F.lit(hot_key_rows))
+            .select(q(key), F.greatest(F.lit(2), F.ceil(estimate / F.lit(rows_per_salt))).cast("int").alias("_salts"))
+            .checkpoint(eager=True)
+        )
+        n_hot = hot.count()
+        if n_hot > max_hot_keys:
+            raise ValueError(f"{n_hot} hot keys, more than {max_hot_keys}; raise hot_key_rows")
+        if n_hot == 0:
+            hot = None
+
+    # Score rows are repeated once per salt of their key (one salt for keys that
+    # are not hot).  The salts come from a generator, so the planner keeps them
+    # in the join key; a literal salt would be folded into a join filter and the
+    # shuffle would partition by the key alone.
+    if hot is None:
+        left = corpus.withColumn("_salt", F.when(q(key).isNull(), null_salt).otherwise(F.lit(0)))
+        right = side.select(q(key), q(value), F.explode(F.sequence(F.lit(0), F.lit(0))).alias("_salt"))
+    else:
+        n_repeated = (
+            side.join(F.broadcast(hot), key, "inner").agg(F.sum("_salts")).first()[0] or 0
+        )
+        if n_repeated > max_salted_scores:
+            raise ValueError(
+                f"{n_repeated} salted score rows, more than {max_salted_scores}; raise rows_per_salt"
+            )
+        salts = F.coalesce(F.col("_salts"), F.lit(1))
+        right = side.join(F.broadcast(hot), key, "left").select(
+            q(key), q(value), F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+        )
+        salt = (
+            F.when(q(key).isNull(), null_salt)
+            .when(F.col("_salts").isNotNull(), F.pmod(row_hash, F.col("_salts")).cast("int"))
+            .otherwise(F.lit(0))
+        )
+        left = corpus.join(F.broadcast(hot), key, "left").withColumn("_salt", salt).drop("_salts")
+    return left.join(right, [key, "_salt"], "left").select(*cols)
 
 
 def seeded_sort_key(seed: int | str, columns: Sequence[str]) -> Column:

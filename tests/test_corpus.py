@@ -114,12 +114,45 @@ def test_append_new_rows_never_replaces(spark):
     assert got == [1, 2, 6]
 
 
-def test_attach_scores_hot_keys_join_by_broadcast_with_same_result(spark):
+def test_attach_scores_salted_hot_keys_give_the_same_result(spark):
     corpus = spark.createDataFrame(
-        [(i, "u", str(i), 1, 1, 7 if i % 3 else i) for i in range(60)] + [(99, "v", "w", 1, 1, None)], CORPUS
+        [(i, "u", str(i), 1, 1, 7 if i % 3 else i) for i in range(60)]
+        + [(99, "v", "w", 1, 1, None), (98, "v", "w", 1, 1, None), (1, "u", "1", 1, 1, 7)],
+        CORPUS,
     )
-    scores = spark.createDataFrame([(7, 1.5), (7, 2.5), (3, 9.0), (None, 0.0)], "hash bigint, prediction double")
-    split = attach_scores(corpus, scores, hot_key_rows=5)
+    scores = spark.createDataFrame(
+        [(7, 1.5), (7, 2.5), (3, 9.0), (None, 0.0), (1000, 4.0)], "hash bigint, prediction double"
+    )
+    salted = attach_scores(corpus, scores, hot_key_rows=5, rows_per_salt=4, sample_fraction=1.0)
+    plain = attach_scores(corpus, scores, hot_key_rows=None)
+    got = sorted(map(tuple, salted.collect()), key=repr)
+    assert got == sorted(map(tuple, plain.collect()), key=repr)
+    # 41 rows of hash 7 (one repeated) meet two scores each; the rest appear once.
+    assert len(got) == 41 * 2 + 20 + 2
+    # Brute force: every corpus row with every score of its non-NULL hash, or once with NULL.
+    rows = corpus.collect()
+    score_rows = scores.collect()
+    want = []
+    for r in rows:
+        hits = [s.prediction for s in score_rows if r.hash is not None and s.hash == r.hash]
+        for p in hits or [None]:
+            want.append((r.hash, r.SAMPLE_ID, r.URL, r.TEXT, r.WIDTH, r.HEIGHT, p))
+    assert got == sorted(want, key=repr)
+
+
+def test_attach_scores_sampled_hot_keys_and_bounds(spark):
+    corpus = spark.range(3000).select(
+        F.col("id").alias("SAMPLE_ID"), F.lit("u").alias("URL"), F.col("id").cast("string").alias("TEXT"),
+        F.lit(1).alias("HEIGHT"), F.lit(1).alias("WIDTH"),
+        F.when(F.col("id") % 2 == 0, F.lit(5)).otherwise(F.col("id")).cast("bigint").alias("hash"),
+    )
+    scores = spark.createDataFrame([(5, 1.0), (5, 2.0), (7, 3.0)], "hash bigint, prediction double")
+    sampled = attach_scores(corpus, scores, hot_key_rows=500, rows_per_salt=100, sample_fraction=0.2)
+    # Hash 5: the 1,500 even ids and id 5, two scores each; every other odd id once.
+    assert sampled.count() == 1501 * 2 + 1499
     plain = attach_scores(corpus, scores, hot_key_rows=None)
-    assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
-    assert split.count() == 40 * 2 + 20 + 1
+    assert sorted(map(tuple, sampled.collect())) == sorted(map(tuple, plain.collect()))
+    assert sampled.where(F.col("hash") == 7).first().prediction == 3.0
+    with pytest.raises(ValueError, match="salted score rows"):
+        attach_scores(corpus, scores, hot_key_rows=500, rows_per_salt=1, sample_fraction=1.0,
+                      max_salted_scores=100)

@@ -74,3 +74,20 @@ def test_translation_spreads_rows_by_position_ranges(spark):
     # A shard grows with its file, so rows must not be grouped by shard before the model.
     assert re.search(r"Exchange rangepartitioning\(source_file#\d+ ASC NULLS FIRST, row_index", plan)
     assert not re.search(r"Exchange hashpartitioning\(source_file", plan)
+
+
+def test_score_join_scans_once_and_shuffles_on_key_and_salt(spark):
+    from captionprep.operators.corpus import attach_scores, project_columns
+
+    corpus = read_table(spark, tables(), "translated_main")
+    scores = project_columns(read_table(spark, tables(), "aesthetic_scores"), ["hash", "prediction"])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for kw in [{}, {"hot_key_rows": 2, "sample_fraction": 1.0, "rows_per_salt": 1}]:
+            plan = plan_of(attach_scores(corpus, scores, **kw))
+            assert plan.count("FileScan parquet") == 2, kw
+            # NULL and hot keys are spread by the salt, so it must stay a join key.
+            assert len(re.findall(r"Exchange hashpartitioning\(hash#\d+L, _salt#\d+", plan)) == 2, kw
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
