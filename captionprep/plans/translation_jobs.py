@@ -71,6 +71,7 @@ def spread_contiguous(
     n_rows: int,
     rows_per_task: int = ROWS_PER_TASK,
     keys: Sequence[str] = ("source_file", "row_index"),
+    min_ranges: int | None = None,
 ) -> DataFrame:
     """Cut the rows into ranges of consecutive ``keys`` of about ``rows_per_task`` rows.
 
@@ -78,11 +79,13 @@ def spread_contiguous(
     rows spread over files: a file holding a third of the corpus becomes many
     tasks, never one.  Each range covers a few consecutive shards, so a write
     partitioned by shard gets few files per shard.  ``n_rows`` (an upper bound of
-    the row count) sets the number of ranges, at least the cluster's default
-    parallelism.
+    the row count) sets the number of ranges, at least ``min_ranges`` (by default
+    the cluster's default parallelism).
     """
     spark = df.sparkSession
-    ranges = max(int(spark.sparkContext.defaultParallelism), math.ceil(n_rows / int(rows_per_task)))
+    if min_ranges is None:
+        min_ranges = int(spark.sparkContext.defaultParallelism)
+    ranges = max(int(min_ranges), 1, math.ceil(n_rows / int(rows_per_task)))
     return df.repartitionByRange(ranges, *[F.col(k) for k in keys])
 
 
@@ -294,10 +297,14 @@ def translate_one_shard(
     if not 0 <= shard < n_shards:
         raise ValueError(f"shard {shard} is outside 0..{n_shards - 1}")
     one_file = captions.where(F.col("source_file") == F.lit(source_file))
-    sharded = assign_shards(one_file, n_shards=n_shards).drop("n_shards")
+    work_root(captions.sparkSession)
+    layout = shard_layout(one_file, n_shards=n_shards).checkpoint(eager=True)
+    file_rows = layout.agg(F.sum("n_rows")).first()[0] or 0
+    sharded = assign_shards(one_file, layout=layout).drop("n_shards")
     kept, _ = split_supported(sharded.where(F.col("shard_id") == F.lit(shard)), languages)
     ship_package(captions.sparkSession)
-    kept = spread_for_translation(kept)
+    # A shard holds at most ceil(n / k) rows: one range per ROWS_PER_TASK of them.
+    kept = spread_contiguous(kept, -(-file_rows // n_shards), min_ranges=1)
     return kept.withColumn(
         "ENG_TEXT", translation_column(backend, "TEXT", "LANGUAGE", "en", BATCH_WITH_LANGUAGE)
     )
@@ -320,9 +327,7 @@ def translate_one_shard_job(
         captions, read_table(spark, tables_dir, "model_languages"), backend, source_file, shard
     )
     target = path_join(output, f"{source_file}_{shard}.parquet")
-    # One shard is at most 1/360 of a file: gathering it for a single output file is a
-    # bounded shuffle, and the translation before it still runs in parallel.
-    result.repartition(1).write.mode("errorifexists").parquet(target)
+    result.write.mode("errorifexists").parquet(target)
     return spark.read.schema(result.schema).parquet(target)
 
 
@@ -338,7 +343,7 @@ def translate_row_range(
     rows = slice_rows(captions, source_file, start, end)
     kept, _ = split_supported(rows, languages)
     ship_package(captions.sparkSession)
-    kept = spread_for_translation(kept)
+    kept = spread_contiguous(kept, max(0, int(end) - int(start)), min_ranges=1)
     return kept.withColumn(
         "ENG_TEXT", translation_column(backend, "TEXT", "LANGUAGE", "en", BATCH_WITH_LANGUAGE)
     )
