@@ -484,7 +484,7 @@ class ResumableTranslation:
             F.lit(round_no).cast("int").alias("round"),
             F.lit(stamp).cast("timestamp").alias("written_at"),
         )
-        entries.coalesce(1).write.mode("append").parquet(self.manifest_dir)
+        entries.write.mode("append").parquet(self.manifest_dir)
         return n
 
     def run(self, max_shards_per_round: int | None = None, max_rounds: int | None = None) -> int:
