@@ -80,8 +80,8 @@ def test_npy_matrices_in_parts_and_object_arrays_refused(spark, tmp_path):
     df = read_npy_embeddings(spark, str(root))
     rows = sorted((r.variant, r.modality, r.part, r.row_index, tuple(r.embedding)) for r in df.collect())
     assert len(rows) == 10
-    assert rows[0] == ("original", "img", 0, 0, (0.0, 0.125, 0.25, 0.375))
-    assert ("translated", "img", 1, 1, (0.5, 0.625, 0.75, 0.875)) in rows
+    assert rows[0] == ("original", "image", 0, 0, (0.0, 0.125, 0.25, 0.375))
+    assert ("translated", "image", 1, 1, (0.5, 0.625, 0.75, 0.875)) in rows
     rejected = rejected_npy_files(spark, str(root)).collect()
     assert len(rejected) == 1 and "object" in rejected[0].rejected
 
