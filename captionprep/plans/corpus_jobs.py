@@ -69,7 +69,8 @@ def merge_corpora(
     With ``fixed_survivor`` the row kept for a key is the first by SAMPLE_ID,
     then every other column; the result is then fully repeatable, also when a
     lost task is recomputed.  Two shuffles: the dedup aggregate (with map-side
-    combine) and the range exchange of the seeded order.
+    combine, so a hot key shrinks before it moves) and the exchange of the
+    seeded order (on unique keys, so it spreads evenly).
     """
     check_mergeable(main, additional)
     merged = union_all(main, additional, by_name=True)

@@ -91,11 +91,24 @@ def test_shuffle_order_does_not_depend_on_partitioning(spark):
 
 def test_shuffle_rows_gives_global_order_across_partitions(spark):
     df = spark.range(300).withColumnRenamed("id", "SAMPLE_ID")
-    out = shuffle_rows(df.repartition(5), 42, ["SAMPLE_ID"], 4)
+    out = shuffle_rows(df.repartition(5), 42, ["SAMPLE_ID"], 4, global_order=True)
     keys = [r._shuffle_key for r in out.collect()]
     assert keys == sorted(keys) and len(keys) == 300
 
 
+def test_shuffle_rows_order_does_not_depend_on_input_partitioning(spark):
+    df = spark.range(500).withColumnRenamed("id", "SAMPLE_ID")
+    runs = []
+    for parts in [1, 3, 11]:
+        out = shuffle_rows(df.repartition(parts), 7, ["SAMPLE_ID"], 6)
+        runs.append([r.SAMPLE_ID for r in out.collect()])
+        assert out.rdd.getNumPartitions() == 6
+    assert runs[0] == runs[1] == runs[2]
+    assert sorted(runs[0]) == list(range(500)) and runs[0] != list(range(500))
+    other = [r.SAMPLE_ID for r in shuffle_rows(df, 8, ["SAMPLE_ID"], 6).collect()]
+    assert other != runs[0]
+
+
 def test_rebalance_spreads_rows(spark):
     df = spark.range(1000).repartition(1)
     sizes = partition_sizes(rebalance(df, 16), 16).collect()
