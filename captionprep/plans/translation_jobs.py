@@ -10,6 +10,7 @@ whole, never duplicated.
 from __future__ import annotations
 
 import datetime as dt
+import importlib.util
 import math
 from collections.abc import Sequence
 
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 
 from captionprep.config import fresh_dir, join_small, path_join, ship_package, work_root
 from captionprep.functions.shards import parse_object_name
-from captionprep.operators.languages import split_supported, with_supported_flag
+from captionprep.operators.languages import split_supported, supported_codes, with_supported_flag
 from captionprep.operators.sharding import (
     assign_shards,
     done_shards,
@@ -31,7 +32,8 @@ from captionprep.operators.sharding import (
 )
 from captionprep.sources.parquet import read_table
 from captionprep.sources.sinks import write_partitions
-from captionprep.translation.backends import LexiconBackend, TranslationBackend
+from captionprep.translation.backends import LexiconBackend, M2M100Backend, TranslationBackend
+from captionprep.translation.captions import translate_captions
 from captionprep.translation.udf import translation_column
 
 # Shard layouts of the two translation jobs: 360 per file with a language, 50,000-row
@@ -376,6 +378,48 @@ def translate_row_range_job(
     return spark.read.parquet(output)
 
 
+# --- translation with the neural model ----------------------------------------------------------
+
+# The many-to-many translation model (1.2B parameters); a local checkpoint path works too.
+DEFAULT_MODEL = "facebook/m2m100_1.2B"
+
+
+def model_backend_available() -> bool:
+    """True when the neural backend's libraries (torch, transformers) can be imported."""
+    return all(importlib.util.find_spec(m) is not None for m in ("torch", "transformers"))
+
+
+def translate_with_model(
+    spark: SparkSession,
+    tables_dir: str,
+    model_name: str = DEFAULT_MODEL,
+    loader=None,
+) -> DataFrame:
+    """Captions of the model's languages translated from their own language by the neural model.
+
+    Single-language model batches of 10, half precision on a GPU; rows of other
+    or NULL languages are left out.  The model loads once per Python worker.
+    ``loader`` replaces the default ``(tokenizer, model)`` loader.
+    """
+    captions = read_table(spark, tables_dir, "multi_captions")
+    languages = read_table(spark, tables_dir, "model_languages")
+    codes = [r[0] for r in supported_codes(languages).collect()]
+    backend = M2M100Backend(model_name, languages=codes, loader=loader)
+    return translate_captions(captions, languages, backend, batch_size=BATCH_WITH_LANGUAGE)
+
+
+def translate_nolang_with_model(
+    spark: SparkSession,
+    tables_dir: str,
+    model_name: str = DEFAULT_MODEL,
+    loader=None,
+) -> DataFrame:
+    """Captions without a language translated by the neural model, batches of 25, 30 output tokens at most."""
+    captions = read_table(spark, tables_dir, "nolang_captions")
+    backend = M2M100Backend(model_name, loader=loader)
+    return translate_without_language(captions, backend)
+
+
 # --- resumable translation without language -------------------------------------------------------
 
 MANIFEST_SCHEMA = T.StructType(
