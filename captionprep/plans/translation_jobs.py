@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 import importlib.util
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +33,7 @@ from captionprep.sources.parquet import read_table
 from captionprep.sources.sinks import write_partitions
 from captionprep.translation.backends import LexiconBackend, M2M100Backend, TranslationBackend
 from captionprep.translation.captions import translate_captions
-from captionprep.translation.udf import translation_column
+from captionprep.translation.udf import ROWS_PER_TASK, spread_rows, translation_column
 
 # Shard layouts of the two translation jobs: 360 per file with a language, 50,000-row
 # shards without one.  Model batches: 10 rows with a language, 25 without; output
@@ -44,8 +43,6 @@ TARGET_SHARD_ROWS = 50_000
 BATCH_WITH_LANGUAGE = 10
 BATCH_WITHOUT_LANGUAGE = 25
 MAX_LENGTH_WITHOUT_LANGUAGE = 30
-# Rows per translation task when rows are cut into contiguous ranges before the model.
-ROWS_PER_TASK = 50_000
 
 
 def lexicon_backend(spark: SparkSession, tables_dir: str) -> LexiconBackend:
@@ -55,40 +52,8 @@ def lexicon_backend(spark: SparkSession, tables_dir: str) -> LexiconBackend:
     )
 
 
-def spread_for_translation(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Spread the rows to translate over ``spark.sql.shuffle.partitions`` tasks.
-
-    Model inference costs far more per row than a shuffle, so the rows are
-    redistributed before the UDF: by ``keys`` when the output is partitioned by
-    them anyway (the write then needs no second exchange; adaptive execution
-    sizes the partitions by data), else round-robin.
-    """
-    if keys:
-        return df.repartition(*[F.col(k) for k in keys])
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
-def spread_contiguous(
-    df: DataFrame,
-    n_rows: int,
-    rows_per_task: int = ROWS_PER_TASK,
-    keys: Sequence[str] = ("source_file", "row_index"),
-    min_ranges: int | None = None,
-) -> DataFrame:
-    """Cut the rows into ranges of consecutive ``keys`` of about ``rows_per_task`` rows.
-
-    ``(source_file, row_index)`` is unique, so the ranges are even however the
-    rows spread over files: a file holding a third of the corpus becomes many
-    tasks, never one.  Each range covers a few consecutive shards, so a write
-    partitioned by shard gets few files per shard.  ``n_rows`` (an upper bound of
-    the row count) sets the number of ranges, at least ``min_ranges`` (by default
-    the cluster's default parallelism).
-    """
-    spark = df.sparkSession
-    if min_ranges is None:
-        min_ranges = int(spark.sparkContext.defaultParallelism)
-    ranges = max(int(min_ranges), 1, math.ceil(n_rows / int(rows_per_task)))
-    return df.repartitionByRange(ranges, *[F.col(k) for k in keys])
+# Position key of a caption row: unique, so ranges of it are even.
+POSITION = ("source_file", "row_index")
 
 
 def _first_file(captions: DataFrame) -> str:
@@ -111,7 +76,9 @@ def translate_by_language(
 
     A shard is 1/``n_shards`` of its file, so its size grows with the file; rows
     are therefore cut into even ranges of consecutive positions before
-    translation (``spread_contiguous``) instead of being grouped by shard.
+    translation (``spread_rows`` on the position key) instead of being grouped
+    by shard.  The ranges are even however the rows spread over files, and each
+    covers a few consecutive shards, so the write gets few files per shard.
     """
     work_root(captions.sparkSession)
     layout = shard_layout(captions, n_shards=n_shards).checkpoint(eager=True)
@@ -119,7 +86,7 @@ def translate_by_language(
     sharded = assign_shards(captions, layout=layout).drop("n_shards")
     kept, _ = split_supported(sharded, languages)
     ship_package(captions.sparkSession)
-    kept = spread_contiguous(kept, total, rows_per_task)
+    kept = spread_rows(kept, total, rows_per_task, keys=POSITION)
     return kept.withColumn(
         "ENG_TEXT", translation_column(backend, "TEXT", "LANGUAGE", target_lang, batch_size)
     )
@@ -137,7 +104,7 @@ def translate_keep_unsupported(
     Rows that are not translated pass NULL text to the UDF, which skips them
     without a backend call.
     """
-    flagged = spread_for_translation(with_supported_flag(captions, languages, flag="translated"))
+    flagged = spread_rows(with_supported_flag(captions, languages, flag="translated"))
     ship_package(captions.sparkSession)
     text = F.when(F.col("translated"), F.col("TEXT"))
     return flagged.withColumn(
@@ -151,11 +118,16 @@ def translate_without_language(
     target_lang: str = "en",
     batch_size: int = BATCH_WITHOUT_LANGUAGE,
     max_length: int | None = MAX_LENGTH_WITHOUT_LANGUAGE,
-    cluster_keys: Sequence[str] = (),
+    position_keys: Sequence[str] = (),
+    n_rows: int | None = None,
 ) -> DataFrame:
-    """Every row with ``ENG_TEXT`` translated with no source language set."""
+    """Every row with ``ENG_TEXT`` translated with no source language set.
+
+    Rows are spread over one task per 50,000 (ranges of ``position_keys`` when
+    given, else round-robin); ``n_rows`` saves counting them.
+    """
     ship_package(captions.sparkSession)
-    captions = spread_for_translation(captions, cluster_keys)
+    captions = spread_rows(captions, n_rows, keys=position_keys)
     return captions.withColumn(
         "ENG_TEXT", translation_column(backend, "TEXT", None, target_lang, batch_size, max_length)
     )
@@ -306,7 +278,7 @@ def translate_one_shard(
     kept, _ = split_supported(sharded.where(F.col("shard_id") == F.lit(shard)), languages)
     ship_package(captions.sparkSession)
     # A shard holds at most ceil(n / k) rows: one range per ROWS_PER_TASK of them.
-    kept = spread_contiguous(kept, -(-file_rows // n_shards), min_ranges=1)
+    kept = spread_rows(kept, -(-file_rows // n_shards), keys=POSITION, min_tasks=1)
     return kept.withColumn(
         "ENG_TEXT", translation_column(backend, "TEXT", "LANGUAGE", "en", BATCH_WITH_LANGUAGE)
     )
@@ -345,7 +317,7 @@ def translate_row_range(
     rows = slice_rows(captions, source_file, start, end)
     kept, _ = split_supported(rows, languages)
     ship_package(captions.sparkSession)
-    kept = spread_contiguous(kept, max(0, int(end) - int(start)), min_ranges=1)
+    kept = spread_rows(kept, max(0, int(end) - int(start)), keys=POSITION, min_tasks=1)
     return kept.withColumn(
         "ENG_TEXT", translation_column(backend, "TEXT", "LANGUAGE", "en", BATCH_WITH_LANGUAGE)
     )
@@ -513,9 +485,10 @@ class ResumableTranslation:
         rows = join_small(
             rows, chosen.select("source_file", "shard_id", "object_name"), ["source_file", "shard_id"]
         )
+        total = chosen.agg(F.sum("n_rows")).first()[0] or 0
         translated = translate_without_language(
             rows, self.backend, batch_size=self.batch_size, max_length=self.max_length,
-            cluster_keys=["object_name"],
+            position_keys=POSITION, n_rows=total,
         )
         write_partitions(translated, self.shards_dir, ["object_name"], cluster=False)
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

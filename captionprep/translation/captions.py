@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from captionprep.config import ship_package
 from captionprep.operators.languages import split_supported, with_supported_flag
 from captionprep.translation.backends import TranslationBackend
-from captionprep.translation.udf import translation_column
+from captionprep.translation.udf import spread_rows, translation_column
 
 UNSUPPORTED_MODES = ("drop", "keep", "raise")
 
@@ -32,8 +32,9 @@ def translate_captions(
     not list (NULL included): ``drop`` leaves them out, ``keep`` keeps them with a
     NULL translation, ``raise`` fails before any translation when there is one.
     With ``bypass_target`` rows already in ``target_lang`` keep their text
-    instead of going through the model.  Rows are spread round-robin before the
-    UDF so inference runs in parallel whatever the input layout.
+    instead of going through the model.  Rows are spread over one task per
+    50,000 rows before the UDF, so inference runs in parallel whatever the input
+    layout.
     """
     if unsupported not in UNSUPPORTED_MODES:
         raise ValueError(f"unsupported must be one of {UNSUPPORTED_MODES}")
@@ -47,7 +48,7 @@ def translate_captions(
                 raise ValueError(f"languages the model does not accept: {[r[0] for r in bad]}")
         rows = rows.withColumn("_supported", F.lit(True))
     ship_package(captions.sparkSession)
-    rows = rows.repartition(int(captions.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    rows = spread_rows(rows)
     text = F.when(F.col("_supported"), F.col(f"`{text_col}`"))
     if bypass_target:
         text = F.when(F.col(lang_col) != F.lit(target_lang), text)
