@@ -637,6 +637,109 @@ def shared_captions(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFr
     return top.select("TEXT", "n_urls", "n_rows", F.row_number().over(w).cast("int").alias("rank"))
 
 
+# Writing systems told apart by the script report, in tie-break order, with the Unicode
+# script classes of each (Java regex names; the SQL statement uses the same scripts).
+SCRIPTS = {
+    "Latin": ["Latin"],
+    "Cyrillic": ["Cyrillic"],
+    "CJK": ["Han", "Hiragana", "Katakana"],
+    "Hangul": ["Hangul"],
+    "Arabic": ["Arabic"],
+    "Hebrew": ["Hebrew"],
+    "Thai": ["Thai"],
+    "Greek": ["Greek"],
+    "Devanagari": ["Devanagari"],
+}
+
+# The script each language code is written in.  Codes ending in '-Latn' are Latin;
+# codes not listed (such as 'und', or languages of other scripts) have no expectation.
+LANGUAGE_SCRIPTS = {
+    "Latin": [
+        "af", "ast", "az", "br", "bs", "ca", "ceb", "co", "cs", "cy", "da", "de", "en", "es", "et",
+        "ff", "fi", "fil", "fr", "fy", "ga", "gd", "gl", "ha", "haw", "hr", "ht", "hu", "id", "ig",
+        "ilo", "is", "it", "jv", "la", "lb", "lg", "ln", "lt", "lv", "mg", "mi", "ms", "nl", "no",
+        "ns", "oc", "pl", "pt", "ro", "sk", "sl", "so", "sq", "ss", "su", "sv", "sw", "tl", "tn",
+        "tr", "uz", "vi", "wo", "xh", "yo", "zu",
+    ],
+    "Cyrillic": ["ba", "be", "bg", "kk", "mk", "mn", "ru", "uk"],
+    "CJK": ["ja", "zh"],
+    "Hangul": ["ko"],
+    "Arabic": ["ar", "fa", "ps", "sd", "ur"],
+    "Hebrew": ["he", "iw", "yi"],
+    "Thai": ["th"],
+    "Greek": ["el"],
+    "Devanagari": ["hi", "mr", "ne"],
+}
+
+
+def _script_pattern(classes: list[str], java: bool) -> str:
+    names = "".join((f"\\p{{Is{c}}}" if java else f"\\p{{{c}}}") for c in classes)
+    return f"[{names}]"
+
+
+def language_script_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per LANGUAGE: captions whose letters are mostly in another script than the language's.
+
+    A caption's script is the one of ``SCRIPTS`` with the most letters in it
+    (ties to the earlier script); captions with none of those letters have no
+    script.  A Russian-labelled caption written in Latin letters, or a German one
+    in Cyrillic, is likely mislabelled and would be translated from the wrong
+    language.  ``n_mismatch`` is NULL for languages without an expected script.
+    One pass: the letter counts are built-in regex expressions in a grouped
+    aggregate.
+    """
+    captions = read_table(spark, tables_dir, "multi_captions").where(F.col("TEXT").isNotNull())
+    counts = {
+        name: F.regexp_count(F.col("TEXT"), F.lit(_script_pattern(classes, java=True)))
+        for name, classes in SCRIPTS.items()
+    }
+    top = F.greatest(*counts.values())
+    dominant = None
+    for name, c in reversed(list(counts.items())):
+        dominant = F.when((c == top) & (top > 0), F.lit(name)).otherwise(dominant if dominant is not None else F.lit(None))
+    pairs = [x for script, codes in LANGUAGE_SCRIPTS.items() for code in codes for x in (F.lit(code), F.lit(script))]
+    expected = F.when(F.col("LANGUAGE").endswith("-Latn"), F.lit("Latin")).otherwise(
+        F.element_at(F.create_map(*pairs), F.col("LANGUAGE"))
+    )
+    rows = captions.select("LANGUAGE", expected.alias("expected_script"), dominant.alias("_script"))
+    return rows.groupBy("LANGUAGE", "expected_script").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+        F.count("_script").cast("bigint").alias("n_scripted"),
+        F.when(
+            F.col("expected_script").isNotNull(),
+            F.count_if(F.col("_script").isNotNull() & (F.col("_script") != F.col("expected_script"))),
+        ).cast("bigint").alias("n_mismatch"),
+    )
+
+
+def _language_script_mismatch_sql() -> str:
+    counts = ",\n  ".join(
+        f"len(regexp_extract_all(TEXT, '{_script_pattern(classes, java=False)}')) AS c_{name}"
+        for name, classes in SCRIPTS.items()
+    )
+    top = "greatest(" + ", ".join(f"c_{n}" for n in SCRIPTS) + ")"
+    dominant = "CASE " + " ".join(f"WHEN c_{n} = {top} AND {top} > 0 THEN '{n}'" for n in SCRIPTS) + " END"
+    expected = " ".join(
+        f"WHEN LANGUAGE IN ({', '.join(repr(c) for c in codes)}) THEN '{script}'"
+        for script, codes in LANGUAGE_SCRIPTS.items()
+    )
+    return f"""
+WITH c AS (
+  SELECT LANGUAGE,
+  CASE WHEN LANGUAGE LIKE '%-Latn' THEN 'Latin' {expected} END AS expected_script,
+  {counts}
+  FROM multi_captions WHERE TEXT IS NOT NULL),
+d AS (SELECT LANGUAGE, expected_script, {dominant} AS script FROM c)
+SELECT LANGUAGE, expected_script, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(script) AS BIGINT) AS n_scripted,
+       CAST(CASE WHEN expected_script IS NOT NULL
+                 THEN count(*) FILTER (WHERE script IS NOT NULL AND script <> expected_script) END AS BIGINT)
+         AS n_mismatch
+FROM d GROUP BY LANGUAGE, expected_script
+"""
+
+
+LANGUAGE_SCRIPT_MISMATCH_SQL = _language_script_mismatch_sql()
+
 SCORE_THRESHOLDS_BY_LANGUAGE_SQL = f"""
 SELECT m.LANGUAGE, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(s.prediction) AS BIGINT) AS n_scored,
 {",".join(f"  CAST(count(*) FILTER (WHERE s.prediction >= {c}) AS BIGINT) AS n_at_least_{str(c).replace('.', '_')}" for c in SCORE_CUTOFFS)}
