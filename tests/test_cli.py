@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from captionprep.operators.corpus import attach_scores, project_columns
+from captionprep.operators.languages import split_supported
 from captionprep.plans import cli, translation_jobs
 from captionprep.sources.parquet import read_table
 
@@ -52,8 +53,13 @@ def test_translate_range_and_resumable(spark, sf0001, tmp_path):
     cli.main(["translate-range", path(sf0001, "multi_captions"), first, "10", "60", "--output", out,
               "--languages", path(sf0001, "model_languages"), "--lexicon", path(sf0001, "lexicon")], spark=spark)
     got = spark.read.parquet(out)
-    assert got.agg(F.min("row_index"), F.max("row_index")).first() >= (10, 0)
-    assert got.where((F.col("row_index") < 10) | (F.col("row_index") >= 60)).count() == 0
+    kept, _ = split_supported(
+        read_table(spark, sf0001, "multi_captions"), read_table(spark, sf0001, "model_languages")
+    )
+    want = kept.where(
+        (F.col("source_file") == first) & (F.col("row_index") >= 10) & (F.col("row_index") < 60)
+    ).select("source_file", "row_index")
+    assert rows(got.select("source_file", "row_index")) == rows(want)
     assert got.where(F.col("TEXT").isNotNull() & F.col("ENG_TEXT").isNull()).count() == 0
 
     resumable = str(tmp_path / "resumable")
