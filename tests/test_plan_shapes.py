@@ -7,7 +7,7 @@ import re
 
 from captionprep.operators.corpus import dedup_by_key, survivor_order
 from captionprep.operators.sharding import assign_shards
-from captionprep.plans import corpus_jobs, report_jobs, translation_jobs
+from captionprep.plans import corpus_jobs, report_jobs, similarity_jobs, translation_jobs
 from captionprep.sources.parquet import read_table
 from tests.conftest import tables_root
 
@@ -55,6 +55,11 @@ def test_no_row_data_through_a_single_partition(spark):
         report_jobs.host_share_report,
         translation_jobs.assign_shards_by_count,
         translation_jobs.pending_shards,
+        report_jobs.exact_deciles,
+        report_jobs.score_deciles,
+        report_jobs.score_thresholds_by_language,
+        report_jobs.language_script_mismatch,
+        similarity_jobs.similarity_report_job,
     ]
     for q in queries:
         plan = plan_of(q(spark, tables()))
