@@ -106,7 +106,7 @@ def exact_deciles(
     value_name: str = "value",
     accuracy: int = 10_000,
     grid: int = 1_000,
-    max_groups: int = 1_000_000,
+    max_groups: int = 100_000,
 ) -> DataFrame:
     """Nine exact deciles per group by the position rule.
 
@@ -123,8 +123,9 @@ def exact_deciles(
     collapse with their counts, and a running sum inside each bracket finds the
     target.  A bracket the sketch got wrong is detected from the counts and
     widened, so the answer is exact whatever the sketch returns.  The bracket
-    table (nine rows per group, at most ``max_groups`` groups) is broadcast, so
-    the series is never shuffled by group; the driver only sees row counts.
+    table (nine rows per group, at most ``max_groups`` groups, about 10 MB) is
+    broadcast, so the series is never shuffled by group; the driver only sees
+    row counts.  For more groups use ``approx_deciles``, which is one aggregate.
     """
     groups = list(groups)
     spark = df.sparkSession
