@@ -191,13 +191,48 @@ def attach_scores_stream(
     key: str = "hash",
     value: str = "prediction",
     max_files_per_trigger: int | None = None,
+    max_batch_keys: int = 2_000_000,
 ):
-    """Left-join a fixed score table onto arriving corpus rows (a stream-static join)."""
+    """Left-join a fixed score table onto arriving corpus rows, batch by batch.
+
+    A plain stream-static join would read and shuffle the whole score table at
+    every micro-batch.  Here each micro-batch first takes its distinct non-NULL
+    keys; when there are at most ``max_batch_keys`` (counted), they are broadcast
+    into a semi-join that picks the matching score rows, so only those move.  The
+    batch then meets them in ``attach_scores`` (NULL keys spread, hot keys salted).
+
+    Each batch is written whole to ``<output>/batch_id=<id>``, replacing what a
+    failed attempt of the same batch left, so a restart neither loses nor
+    repeats rows.  Read the result with ``read_batch_output``.
+    """
+    from captionprep.operators.corpus import attach_scores
+
     rows = read_stream(spark, source, schema, max_files_per_trigger)
     side = scores.select(key, value).where(F.col(key).isNotNull())
-    joined = rows.join(side, key, "left")
-    cols = [key] + [c for c in schema.fieldNames() if c != key] + [value]
-    return _append(joined.select(*cols), output, checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
+            narrowed = side
+            if keys.count() <= max_batch_keys:
+                narrowed = side.join(F.broadcast(keys), key, "left_semi")
+            joined = attach_scores(batch, narrowed, key, value)
+            joined.write.mode("overwrite").parquet(path_join(output, f"batch_id={batch_id}"))
+        finally:
+            batch.unpersist()
+
+    return (
+        rows.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(write)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def read_batch_output(spark: SparkSession, output: str) -> DataFrame:
+    """All rows written by a per-batch stream, without the batch folder column."""
+    return spark.read.option("basePath", output).parquet(output).drop("batch_id")
 
 
 # --- shard progress -------------------------------------------------------------------------------

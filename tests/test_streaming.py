@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from captionprep.streaming.jobs import dedup_stream, profile_stream, read_profile, translate_stream
+from captionprep.streaming.jobs import (
+    attach_scores_stream,
+    dedup_stream,
+    profile_stream,
+    read_batch_output,
+    read_profile,
+    translate_stream,
+)
 from captionprep.translation.backends import LexiconBackend
 
 SCHEMA = "SAMPLE_ID bigint, URL string, TEXT string, WIDTH int, HEIGHT int, ENG_TEXT string"
@@ -57,3 +64,26 @@ def test_profile_stream_counts_every_row_once(spark, tmp_path):
     assert got[("HEIGHT", 0)] == 20 and got[("HEIGHT", 128)] == 20 and got[("HEIGHT", 256)] == 10
     assert got[("WIDTH", 0)] == 30 and got[("WIDTH", 1024)] == 0
     assert len(got) == 16
+
+
+def test_score_stream_matches_the_batch_join_across_a_restart(spark, tmp_path):
+    from captionprep.operators.corpus import attach_scores
+
+    src, out, ckpt = (str(tmp_path / p) for p in ("in", "out", "ckpt"))
+    schema = "SAMPLE_ID bigint, URL string, TEXT string, WIDTH int, HEIGHT int, hash bigint"
+    rows = [(i, "u", str(i), 1, 1, None if i % 9 == 0 else i % 4) for i in range(36)] + [(5, "u", "5", 1, 1, 1)]
+    corpus = spark.createDataFrame(rows, schema)
+    scores = spark.createDataFrame([(1, 0.5), (1, 0.7), (2, 3.0), (None, 9.0), (77, 1.0)], "hash bigint, prediction double")
+    for w in range(2):
+        corpus.where(F.col("SAMPLE_ID") % 2 == w).repartition(3).write.mode("append").parquet(src)
+        _run(attach_scores_stream(spark, src, corpus.schema, scores, out, ckpt, max_files_per_trigger=1,
+                                  max_batch_keys=1 if w else 100))
+        if w == 0:
+            # A crash after the last batch wrote its rows but before it was committed:
+            # the restart runs that batch again over its existing output folder.
+            commits = sorted((tmp_path / "ckpt" / "commits").glob("[0-9]*"), key=lambda f: int(f.name))
+            last = commits[-1]
+            last.unlink()
+            (last.parent / f".{last.name}.crc").unlink(missing_ok=True)
+    got = sorted(map(tuple, read_batch_output(spark, out).collect()), key=repr)
+    assert got == sorted(map(tuple, attach_scores(corpus, scores, hot_key_rows=None).collect()), key=repr)
