@@ -740,6 +740,47 @@ FROM d GROUP BY LANGUAGE, expected_script
 
 LANGUAGE_SCRIPT_MISMATCH_SQL = _language_script_mismatch_sql()
 
+def translation_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per LANGUAGE: samples in both translated corpora and whether their two translations agree.
+
+    A pair is a main-corpus row and an additional-corpus row with the same
+    SAMPLE_ID, URL and caption (NULL equal to NULL), after identical copies are
+    removed on each side.  The two corpora come from different translation runs;
+    the merge keeps one row per URL and caption, so ``n_different`` counts the
+    samples whose kept translation depends on which row survives.  Copies are
+    removed by partial aggregates before the join, whose key is near-unique.
+    """
+    key = ["SAMPLE_ID", "URL", "TEXT"]
+    main = read_table(spark, tables_dir, "translated_main").select(
+        *key, "LANGUAGE", F.col("ENG_TEXT").alias("_main_eng")
+    ).distinct()
+    additional = read_table(spark, tables_dir, "translated_additional").select(
+        *[F.col(c).alias(f"_a_{c}") for c in key], F.col("ENG_TEXT").alias("_additional_eng")
+    ).distinct()
+    cond = (
+        (F.col("SAMPLE_ID") == F.col("_a_SAMPLE_ID"))
+        & F.col("URL").eqNullSafe(F.col("_a_URL"))
+        & F.col("TEXT").eqNullSafe(F.col("_a_TEXT"))
+    )
+    same = F.col("_main_eng").eqNullSafe(F.col("_additional_eng"))
+    return main.join(additional, cond, "inner").groupBy("LANGUAGE").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_pairs"),
+        F.count_if(same).cast("bigint").alias("n_same"),
+        F.count_if(~same).cast("bigint").alias("n_different"),
+    )
+
+
+TRANSLATION_AGREEMENT_SQL = """
+WITH m AS (SELECT DISTINCT SAMPLE_ID, URL, TEXT, LANGUAGE, ENG_TEXT FROM translated_main),
+a AS (SELECT DISTINCT SAMPLE_ID, URL, TEXT, ENG_TEXT FROM translated_additional)
+SELECT m.LANGUAGE, CAST(count(*) AS BIGINT) AS n_pairs,
+       CAST(count(*) FILTER (WHERE m.ENG_TEXT IS NOT DISTINCT FROM a.ENG_TEXT) AS BIGINT) AS n_same,
+       CAST(count(*) FILTER (WHERE m.ENG_TEXT IS DISTINCT FROM a.ENG_TEXT) AS BIGINT) AS n_different
+FROM m JOIN a ON m.SAMPLE_ID = a.SAMPLE_ID AND m.URL IS NOT DISTINCT FROM a.URL
+             AND m.TEXT IS NOT DISTINCT FROM a.TEXT
+GROUP BY m.LANGUAGE
+"""
+
 SCORE_THRESHOLDS_BY_LANGUAGE_SQL = f"""
 SELECT m.LANGUAGE, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(s.prediction) AS BIGINT) AS n_scored,
 {",".join(f"  CAST(count(*) FILTER (WHERE s.prediction >= {c}) AS BIGINT) AS n_at_least_{str(c).replace('.', '_')}" for c in SCORE_CUTOFFS)}
