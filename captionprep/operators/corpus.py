@@ -209,10 +209,11 @@ def attach_scores(
         if sample_fraction < 1.0:
             keys = keys.sample(fraction=float(sample_fraction), seed=int(sample_seed))
         estimate = F.col("_n") / F.lit(float(min(sample_fraction, 1.0)))
+        n_salts = F.greatest(F.lit(2), F.ceil(estimate / F.lit(rows_per_salt))).cast("int")
         hot = (
             keys.groupBy(q(key)).agg(F.count(F.lit(1)).alias("_n"))
             .where(estimate > F.lit(hot_key_rows))
-            .select(q(key), F.greatest(F.lit(2), F.ceil(estimate / F.lit(rows_per_salt))).cast("int").alias("_salts"))
+            .select(q(key), n_salts.alias("_salts"))
             .checkpoint(eager=True)
         )
         n_hot = hot.count()
