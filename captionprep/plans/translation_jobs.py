@@ -394,6 +394,8 @@ def translate_nolang_with_model(
 
 # --- resumable translation without language -------------------------------------------------------
 
+MANIFEST_ROWS_PER_FILE = 1_000_000
+
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("object_name", T.StringType()),
@@ -501,7 +503,9 @@ class ResumableTranslation:
             F.lit(round_no).cast("int").alias("round"),
             F.lit(stamp).cast("timestamp").alias("written_at"),
         )
-        entries.write.mode("append").parquet(self.manifest_dir)
+        # One manifest file per million shards: small rounds write one file, and no
+        # task holds more than a million entries.
+        entries.coalesce(-(-n // MANIFEST_ROWS_PER_FILE)).write.mode("append").parquet(self.manifest_dir)
         return n
 
     def run(self, max_shards_per_round: int | None = None, max_rounds: int | None = None) -> int:
