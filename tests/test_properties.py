@@ -81,3 +81,27 @@ def test_seeded_positions_are_a_permutation_in_md5_order(spark, ids, partitions,
     got = {r.SAMPLE_ID: r.position for r in shuffled_positions(df, seed, ["SAMPLE_ID"]).collect()}
     want = sorted(ids, key=lambda i: (hashlib.md5(f"{seed}:{i}".encode()).hexdigest(), i))
     assert got == {i: p for p, i in enumerate(want)}
+
+
+@SETTINGS
+@given(
+    corpus=st.lists(st.tuples(st.integers(0, 9), st.one_of(st.none(), st.integers(0, 4))), max_size=60),
+    scores=st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 6)), st.integers(0, 3)), max_size=12),
+    hot_key_rows=st.sampled_from([None, 1, 3, 10]),
+    rows_per_salt=st.integers(1, 5),
+    sample_fraction=st.sampled_from([1.0, 0.5]),
+)
+def test_salted_score_join_matches_brute_force(spark, corpus, scores, hot_key_rows, rows_per_salt, sample_fraction):
+    from captionprep.operators.corpus import attach_scores
+
+    c = spark.createDataFrame(corpus, "SAMPLE_ID int, hash bigint").repartition(3)
+    s = spark.createDataFrame([(h, float(p)) for h, p in scores], "hash bigint, prediction double")
+    out = attach_scores(c, s, hot_key_rows=hot_key_rows, rows_per_salt=rows_per_salt,
+                        sample_fraction=sample_fraction)
+    got = sorted(map(tuple, out.collect()), key=repr)
+    want = []
+    for sample_id, h in corpus:
+        hits = [float(p) for sh, p in scores if h is not None and sh == h]
+        for p in hits or [None]:
+            want.append((h, sample_id, p))
+    assert got == sorted(want, key=repr)
