@@ -105,3 +105,25 @@ def test_salted_score_join_matches_brute_force(spark, corpus, scores, hot_key_ro
         for p in hits or [None]:
             want.append((h, sample_id, p))
     assert got == sorted(want, key=repr)
+
+
+@SETTINGS
+@given(
+    shape=st.tuples(st.integers(0, 40), st.integers(1, 6)),
+    dtype=st.sampled_from(["<f2", ">f4", "<f8", "<i4", "|u1"]),
+    fortran=st.booleans(),
+    range_bytes=st.integers(1, 200),
+    data=st.data(),
+)
+def test_npy_range_reads_equal_numpy(spark, tmp_path_factory, shape, dtype, fortran, range_bytes, data):
+    import numpy as np
+
+    from captionprep.sources.npy import read_npy_files
+
+    root = tmp_path_factory.mktemp("npy")
+    values = data.draw(st.lists(st.integers(0, 100), min_size=shape[0] * shape[1], max_size=shape[0] * shape[1]))
+    matrix = np.array(values, dtype=dtype).reshape(shape)
+    np.save(root / "m.npy", np.asfortranarray(matrix) if fortran else matrix)
+    rows = read_npy_files(spark, str(root), range_bytes=range_bytes).collect()
+    got = {r.row_index: list(r.embedding) for r in rows}
+    assert got == {i: [float(v) for v in matrix[i].astype(np.float32)] for i in range(shape[0])}
