@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from captionprep.config import path_join, ship_package
 from captionprep.functions.shards import parse_object_name
 from captionprep.functions.text import code_point_length
-from captionprep.operators.corpus import swap_columns
+from captionprep.operators.corpus import attach_scores, swap_columns
 from captionprep.operators.stats import SIZE_RANGES, TEXT_RANGES
 from captionprep.translation.backends import TranslationBackend
 from captionprep.translation.udf import translation_column
@@ -205,8 +205,6 @@ def attach_scores_stream(
     failed attempt of the same batch left, so a restart neither loses nor
     repeats rows.  Read the result with ``read_batch_output``.
     """
-    from captionprep.operators.corpus import attach_scores
-
     rows = read_stream(spark, source, schema, max_files_per_trigger)
     side = scores.select(key, value).where(F.col(key).isNotNull())
 
