@@ -770,6 +770,43 @@ def translation_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def top_hashes(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` corpus hashes held by the most main-corpus rows, with their score rows and rank.
+
+    These are the keys the score join salts (each of its rows meets every score
+    row of its hash), so the report shows how large ``hot_key_rows`` should be.
+    Rows are counted per hash with a partial aggregate; the top-k is distributed;
+    only the ``k`` winners are broadcast to pick their score counts.  Ties go to
+    the smaller hash.
+    """
+    corpus = read_table(spark, tables_dir, "translated_main").where(F.col("hash").isNotNull())
+    per_hash = corpus.groupBy("hash").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
+    order = [F.col("n_rows").desc(), F.col("hash").asc()]
+    top = per_hash.orderBy(*order).limit(int(k))
+    scores = read_table(spark, tables_dir, "aesthetic_scores").where(F.col("hash").isNotNull())
+    counts = (
+        scores.join(F.broadcast(top.select("hash")), "hash", "left_semi")
+        .groupBy("hash").agg(F.count(F.lit(1)).cast("bigint").alias("n_scores"))
+    )
+    w = Window.partitionBy(F.lit(0)).orderBy(*order)
+    return top.join(counts, "hash", "left").select(
+        "hash",
+        "n_rows",
+        F.coalesce("n_scores", F.lit(0)).cast("bigint").alias("n_scores"),
+        F.row_number().over(w).cast("int").alias("rank"),
+    )
+
+
+TOP_HASHES_SQL = """
+WITH h AS (
+  SELECT hash, CAST(count(*) AS BIGINT) AS n_rows FROM translated_main WHERE hash IS NOT NULL
+  GROUP BY hash ORDER BY n_rows DESC, hash LIMIT 20),
+s AS (SELECT hash, count(*) AS n_scores FROM aesthetic_scores WHERE hash IS NOT NULL GROUP BY hash)
+SELECT h.hash, h.n_rows, CAST(coalesce(s.n_scores, 0) AS BIGINT) AS n_scores,
+       CAST(row_number() OVER (ORDER BY h.n_rows DESC, h.hash) AS INTEGER) AS rank
+FROM h LEFT JOIN s USING (hash)
+"""
+
 TRANSLATION_AGREEMENT_SQL = """
 WITH m AS (SELECT DISTINCT SAMPLE_ID, URL, TEXT, LANGUAGE, ENG_TEXT FROM translated_main),
 a AS (SELECT DISTINCT SAMPLE_ID, URL, TEXT, ENG_TEXT FROM translated_additional)
