@@ -10,11 +10,12 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 
-CACHED_WORDS = 700_000  # kept in each Python worker; further words are encoded when they come
+CACHED_WORDS = 500_000  # kept in each Python worker; further words are encoded when they come
 _GROUP = 2_000_000  # characters of text whose new words are encoded together
 
 _TWO_SPACES = re.compile(r"\s | \s")
@@ -41,8 +42,12 @@ def _groups(texts: Iterator[str]) -> Iterator[list[str]]:
         yield group
 
 
+@lru_cache(maxsize=1)
 def word_encoder(tokenizer_json: str, dtype: str) -> Callable[[Iterator[str]], Iterator[bytes]]:
-    """A function from texts to their token ids, as the bytes of an array of ``dtype``."""
+    """A function from texts to their token ids, as the bytes of an array of ``dtype``.
+
+    A Python worker keeps it, with the words it knows, for all tasks that it runs.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
     from tokenizers import Tokenizer
 
