@@ -39,7 +39,8 @@ def _letters() -> np.ndarray:
 def _ngrams(text: str) -> np.ndarray:
     """The 1-, 2- and 3-grams of ``text`` packed into integers, empty without a letter."""
     codes = _letters()[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")]
-    codes = np.concatenate(([_SPACE], codes, [_SPACE])).astype(np.uint64)
+    edge = np.array([_SPACE], np.uint64)
+    codes = np.concatenate((edge, codes, edge))
     codes = codes[np.concatenate(([True], (codes[1:] != _SPACE) | (codes[:-1] != _SPACE)))]
     if len(codes) < 2:
         return np.empty(0, np.uint64)
@@ -137,6 +138,17 @@ def held_out(doc_id) -> Column:
     return F.crc32(key) % 4 == 2
 
 
+def with_known_language(documents: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """The documents whose language can be told; those without a letter go.
+
+    Where no document has a label to learn from, all stay.
+    """
+    profiles = fit_profiles(documents.where(~held_out(doc_id)), text)
+    if not profiles:
+        return documents
+    return documents.where(predict_language(text, profiles)["lang"] != UNDETERMINED)
+
+
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document, learned from the labelled ones not held out."""
     ship_package(spark)
