@@ -55,14 +55,17 @@ OBJECT_NAME_PATTERN = r"^(.*)_([0-9]+)\.parquet$"
 
 
 def parse_object_name(object_name) -> tuple[Column, Column]:
-    """Split an object name into (source_file, shard_id), both NULL when it does not parse.
+    """Split an object name into (source_file, shard_id), both NULL when it is no shard's name.
 
     The greedy first group makes the last underscore before the digits the split
-    point.  A shard number beyond the int range gives NULL.
+    point.  A name counts only if the two parts give exactly that name again, so
+    leading zeros, a trailing newline or a number beyond the int range give NULL.
     """
     name = _col(object_name)
     matches = name.rlike(OBJECT_NAME_PATTERN)
     digits = F.regexp_extract(name, OBJECT_NAME_PATTERN, 2)
-    shard_id = F.when(matches, digits.try_cast("int"))
-    source_file = F.when(shard_id.isNotNull(), F.regexp_extract(name, OBJECT_NAME_PATTERN, 1))
+    source = F.regexp_extract(name, OBJECT_NAME_PATTERN, 1)
+    number = digits.try_cast("int")
+    shard_id = F.when(matches & (build_object_name(source, number) == name), number)
+    source_file = F.when(shard_id.isNotNull(), source)
     return source_file, shard_id

@@ -169,8 +169,6 @@ def attach_scores(
     sample_fraction: float = 0.01,
     sample_seed: int = 17,
     null_spread: int = 1024,
-    max_hot_keys: int = 1_000_000,
-    max_salted_scores: int = 10_000_000,
 ) -> DataFrame:
     """Left outer equi-join of ``scores[value]`` onto ``corpus`` by ``key``.
 
@@ -188,8 +186,8 @@ def attach_scores(
       (``sample_fraction``; 1.0 counts exactly): a key estimated at more than
       ``hot_key_rows`` rows gets ``ceil(rows / rows_per_salt)`` salts.  Each of its
       corpus rows takes one salt from a hash of the row, and its score rows are
-      repeated once per salt, so its rows spread over that many tasks.  The hot
-      key table and the repeated scores are size-checked before they are used.
+      repeated once per salt, so its rows spread over that many tasks.  There are
+      at most about corpus rows / ``hot_key_rows`` hot keys, few enough to broadcast.
 
     Salts change only where rows are joined, never the result: every corpus row
     meets all score rows of its key exactly once.  ``hot_key_rows=None`` salts no
@@ -216,11 +214,6 @@ def attach_scores(
             .select(q(key), n_salts.alias("_salts"))
             .checkpoint(eager=True)
         )
-        n_hot = hot.count()
-        if n_hot > max_hot_keys:
-            raise ValueError(f"{n_hot} hot keys, more than {max_hot_keys}; raise hot_key_rows")
-        if n_hot == 0:
-            hot = None
 
     # Score rows are repeated once per salt of their key (one salt for keys that
     # are not hot).  The salts come from a generator, so the planner keeps them
@@ -230,13 +223,6 @@ def attach_scores(
         left = corpus.withColumn("_salt", F.when(q(key).isNull(), null_salt).otherwise(F.lit(0)))
         right = side.select(q(key), q(value), F.explode(F.sequence(F.lit(0), F.lit(0))).alias("_salt"))
     else:
-        n_repeated = (
-            side.join(F.broadcast(hot), key, "inner").agg(F.sum("_salts")).first()[0] or 0
-        )
-        if n_repeated > max_salted_scores:
-            raise ValueError(
-                f"{n_repeated} salted score rows, more than {max_salted_scores}; raise rows_per_salt"
-            )
         salts = F.coalesce(F.col("_salts"), F.lit(1))
         right = side.join(F.broadcast(hot), key, "left").select(
             q(key), q(value), F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")

@@ -106,7 +106,6 @@ def exact_deciles(
     value_name: str = "value",
     accuracy: int = 10_000,
     grid: int = 1_000,
-    max_groups: int = 100_000,
 ) -> DataFrame:
     """Nine exact deciles per group by the position rule.
 
@@ -123,9 +122,8 @@ def exact_deciles(
     collapse with their counts, and a running sum inside each bracket finds the
     target.  A bracket the sketch got wrong is detected from the counts and
     widened, so the answer is exact whatever the sketch returns.  The bracket
-    table (nine rows per group, at most ``max_groups`` groups, about 10 MB) is
-    broadcast, so the series is never shuffled by group; the driver only sees
-    row counts.  For more groups use ``approx_deciles``, which is one aggregate.
+    table has nine rows per group, so the planner broadcasts it unless there are
+    very many groups; the driver only sees row counts.
     """
     groups = list(groups)
     spark = df.sparkSession
@@ -138,9 +136,6 @@ def exact_deciles(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", fractions, accuracy).alias("_cuts"),
     ).checkpoint(eager=True)
-    n_groups = summary.count()
-    if n_groups > max_groups:
-        raise ValueError(f"{n_groups} decile groups, more than {max_groups}")
 
     brackets = _initial_brackets(summary, gcols, accuracy, grid)
     out = resolve_deciles(series, gcols, brackets).withColumnRenamed("_v", value_name)
@@ -218,7 +213,7 @@ def _resolve_brackets(series: DataFrame, gcols: list[str], brackets: DataFrame)
     """(rows below each bracket, the value at each target found inside its bracket)."""
     keys = gcols + ["_i"]
     packed = brackets.groupBy(*gcols).agg(F.collect_list(F.struct("_i", "_lo", "_hi")).alias("_b"))
-    joined = series.join(F.broadcast(packed), gcols, "inner")
+    joined = series.join(packed, gcols, "inner")
 
     below_cells = F.transform(
         "_b",
@@ -246,7 +241,7 @@ def _resolve_brackets(series: DataFrame, gcols: list[str], brackets: DataFrame)
     targets = brackets.select(*keys, "_t").join(below, keys, "left")
     w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     found = (
-        counted.join(F.broadcast(targets), keys)
+        counted.join(targets, keys)
         .withColumn("_upto", F.coalesce("_below", F.lit(0)) + F.sum("_c").over(w))
         .where((F.col("_upto") > F.col("_t")) & (F.col("_upto") - F.col("_c") <= F.col("_t")))
         .select(*keys, "_v", F.lit(True).alias("_hit"))

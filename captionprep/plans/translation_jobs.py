@@ -13,6 +13,7 @@ import datetime as dt
 import importlib.util
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -317,7 +318,7 @@ def translate_row_range(
     rows = slice_rows(captions, source_file, start, end)
     kept, _ = split_supported(rows, languages)
     ship_package(captions.sparkSession)
-    kept = spread_rows(kept, max(0, int(end) - int(start)), keys=POSITION, min_tasks=1)
+    kept = spread_rows(kept, rows.count(), keys=POSITION, min_tasks=1)
     return kept.withColumn(
         "ENG_TEXT", translation_column(backend, "TEXT", "LANGUAGE", "en", BATCH_WITH_LANGUAGE)
     )
@@ -523,11 +524,19 @@ class ResumableTranslation:
 
     def written_rows(self, columns: list[str]) -> DataFrame:
         """All rows of the shard objects written so far (by manifest or not)."""
-        return self.spark.read.option("basePath", self.shards_dir).parquet(self.shards_dir).select(*columns)
+        try:
+            rows = self.spark.read.option("basePath", self.shards_dir).parquet(self.shards_dir)
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            # Every shard was finished before the first round, so there is no folder yet.
+            kinds = {**dict(self.captions.dtypes), "shard_id": "int"}
+            rows = self.spark.createDataFrame([], ", ".join(f"`{c}` {kinds.get(c, 'string')}" for c in columns))
+        return rows.select(*columns)
 
     def committed_rows(self, columns: list[str]) -> DataFrame:
         """Rows of the shard objects the manifest names: the finished output."""
-        rows = self.spark.read.option("basePath", self.shards_dir).parquet(self.shards_dir)
+        rows = self.written_rows(list(dict.fromkeys([*columns, "object_name"])))
         names = self.manifest().select("object_name").distinct()
         return rows.join(names, "object_name", "left_semi").select(*columns)
 

@@ -191,14 +191,12 @@ def attach_scores_stream(
     key: str = "hash",
     value: str = "prediction",
     max_files_per_trigger: int | None = None,
-    max_batch_keys: int = 2_000_000,
 ):
     """Left-join a fixed score table onto arriving corpus rows, batch by batch.
 
     A plain stream-static join would read and shuffle the whole score table at
     every micro-batch.  Here each micro-batch first takes its distinct non-NULL
-    keys; when there are at most ``max_batch_keys`` (counted), they are broadcast
-    into a semi-join that picks the matching score rows, so only those move.  The
+    keys and picks the matching score rows by a semi-join, so only those go on.  The
     batch then meets them in ``attach_scores`` (NULL keys spread, hot keys salted).
 
     Each batch is written whole to ``<output>/batch_id=<id>``, replacing what a
@@ -212,10 +210,7 @@ def attach_scores_stream(
         batch = batch.persist()
         try:
             keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
-            narrowed = side
-            if keys.count() <= max_batch_keys:
-                narrowed = side.join(F.broadcast(keys), key, "left_semi")
-            joined = attach_scores(batch, narrowed, key, value)
+            joined = attach_scores(batch, side.join(keys, key, "left_semi"), key, value)
             joined.write.mode("overwrite").parquet(path_join(output, f"batch_id={batch_id}"))
         finally:
             batch.unpersist()

@@ -153,7 +153,7 @@ def test_attach_scores_salted_hot_keys_give_the_same_result(spark):
     assert got == sorted(want, key=repr)
 
 
-def test_attach_scores_sampled_hot_keys_and_bounds(spark):
+def test_attach_scores_sampled_hot_keys(spark):
     corpus = spark.range(3000).select(
         F.col("id").alias("SAMPLE_ID"), F.lit("u").alias("URL"), F.col("id").cast("string").alias("TEXT"),
         F.lit(1).alias("HEIGHT"), F.lit(1).alias("WIDTH"),
@@ -166,6 +166,5 @@ def test_attach_scores_sampled_hot_keys_and_bounds(spark):
     plain = attach_scores(corpus, scores, hot_key_rows=None)
     assert sorted(map(tuple, sampled.collect())) == sorted(map(tuple, plain.collect()))
     assert sampled.where(F.col("hash") == 7).first().prediction == 3.0
-    with pytest.raises(ValueError, match="salted score rows"):
-        attach_scores(corpus, scores, hot_key_rows=500, rows_per_salt=1, sample_fraction=1.0,
-                      max_salted_scores=100)
+    many = attach_scores(corpus, scores, hot_key_rows=500, rows_per_salt=1, sample_fraction=1.0)
+    assert sorted(map(tuple, many.collect())) == sorted(map(tuple, plain.collect()))

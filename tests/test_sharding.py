@@ -49,3 +49,10 @@ def test_done_needs_an_exact_name(spark):
     assert done == {("data.parquet", 0)}
     pending = {(r.source_file, r.shard_id, r.n_rows) for r in pending_shards(layout, listing).collect()}
     assert pending == {("a.parquet", 0, 3), ("crc_notes.parquet", 0, 3)}
+
+
+def test_only_exact_names_count_as_finished(spark):
+    layout = spark.createDataFrame([("a.parquet", 30, 3)], "source_file string, n_rows long, n_shards int")
+    names = ["a.parquet_00.parquet", "a.parquet_1.parquet\n", "a.parquet_2.parquet", "a.parquet_2.parquet"]
+    listing = spark.createDataFrame([(n,) for n in names], "object_name string")
+    assert sorted(r.shard_id for r in pending_shards(layout, listing).collect()) == [0, 1]

@@ -76,8 +76,7 @@ def test_score_stream_matches_the_batch_join_across_a_restart(spark, tmp_path):
     scores = spark.createDataFrame([(1, 0.5), (1, 0.7), (2, 3.0), (None, 9.0), (77, 1.0)], "hash bigint, prediction double")
     for w in range(2):
         corpus.where(F.col("SAMPLE_ID") % 2 == w).repartition(3).write.mode("append").parquet(src)
-        _run(attach_scores_stream(spark, src, corpus.schema, scores, out, ckpt, max_files_per_trigger=1,
-                                  max_batch_keys=1 if w else 100))
+        _run(attach_scores_stream(spark, src, corpus.schema, scores, out, ckpt, max_files_per_trigger=1))
         if w == 0:
             # A crash after the last batch wrote its rows but before it was committed:
             # the restart runs that batch again over its existing output folder.
