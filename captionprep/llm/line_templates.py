@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from captionprep.config import path_join
+from captionprep.llm.graph import stored
 
 LEADING_WORDS = 3
 MIN_SURROUNDINGS = 10  # different pairs of neighbouring lines
@@ -53,8 +54,10 @@ def recurring_lines(documents: DataFrame, text: str = "text") -> DataFrame:
                & (F.col("surroundings") >= MIN_SHARE * F.col("n_leaf")))
         .select("leaf", "n_leaf")
     )
+    # Few leaves are left.  Stored, their size is known, and most lines go before any line moves.
+    leaves = stored(leaves, "leaves")
     # Equal lines are counted together before anything is compared.
-    distinct = lines.groupBy("leaf", "line").agg(F.count("*").alias("n")).join(leaves, "leaf")
+    distinct = lines.join(leaves, "leaf").groupBy("leaf", "n_leaf", "line").agg(F.count("*").alias("n"))
     words = distinct.select("leaf", "n_leaf", "n", F.posexplode(F.split("line", " ")).alias("at", "word"))
     fixed = (
         words.withColumn("word", F.regexp_replace("word", r"\d+", "0"))
@@ -70,6 +73,7 @@ def recurring_lines(documents: DataFrame, text: str = "text") -> DataFrame:
         distinct.join(templates, "leaf").where(agreeing >= MIN_FIXED * F.size(own))
         .select(F.xxhash64("line").alias("line_hash"))
     )
+    boilerplate = stored(boilerplate.distinct(), "boilerplate")
     return (
         lines.select("text_hash", F.xxhash64("line").alias("line_hash"))
         .join(boilerplate, "line_hash").select("text_hash", "line_hash").distinct()
@@ -83,6 +87,7 @@ def drop_recurring_lines(documents: DataFrame, text: str = "text") -> DataFrame:
     """
     found = recurring_lines(documents, text).groupBy(F.col("text_hash").alias("_text")).agg(
         F.collect_set("line_hash").alias("_lines"))
+    found = stored(found, "found-lines")
     kept = F.filter(F.split(text, "\n"), lambda x: ~F.array_contains("_lines", F.xxhash64(x)))
     cleaned = F.when(F.col("_lines").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
     joined = documents.join(found, F.xxhash64(text) == F.col("_text"), "left")
