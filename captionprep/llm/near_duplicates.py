@@ -21,6 +21,7 @@ from captionprep.llm.graph import connected_components, stored
 
 SIMILARITY_PERCENT = 80
 BANDS = 24  # of two orders each; a pair at the threshold escapes all with probability 3e-6
+BLOCK_SHINGLES = 500_000  # of a band's members, compared by one task with as many others
 _CHUNK = 2_000_000  # bytes of text hashed at once
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -140,6 +141,63 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(b, "b").join(a, "a").where(shared * 100 >= union * percent).select("a", "b")
 
 
+def _meeting_roots(roots: np.ndarray, blocks: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple]:
+    """Pairs of roots whose components are joined by a link between two of these sets.
+
+    Sets of one block are compared only if all are of that block.  Components that have met
+    count as one from then on, so there are fewer pairs than components.
+    """
+    _, labels = np.unique(roots, return_inverse=True)
+    shingles, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    sizes = np.array([len(s) for s in sets])
+    at = np.concatenate(([0], np.cumsum(sizes)))
+    across = blocks.min() != blocks.max()
+    found = []
+    for i in np.flatnonzero(labels != np.bincount(labels).argmax()):
+        own = np.zeros(len(shingles), np.int32)
+        own[codes[at[i] : at[i + 1]]] = 1
+        shared = np.add.reduceat(own[codes], at[:-1])
+        near = (shared * 100 >= (sizes + sizes[i] - shared) * percent) & (labels != labels[i])
+        if across:
+            near &= blocks != blocks[i]
+        met, first = np.unique(labels[near], return_index=True)
+        found += [(roots[i], root) for root in roots[near][first]]
+        labels[np.isin(labels, met)] = labels[i]
+    return found
+
+
+def _links_between_components(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between roots, found among the members (band, node, n, root) of each band.
+
+    The members of a large band are dealt out in blocks, and every two blocks meet in a task.
+    """
+    spread = placed.groupBy("band").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
+    own = F.pmod(F.xxhash64("node", F.lit(1)), F.col("blocks"))
+    others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    dealt = (
+        placed.join(spread, "band").withColumn("block", own).withColumn("other", others)
+        .withColumn("meeting", F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")))
+        .select("meeting", "block", "node", "n", "root")
+    )
+    dealt = stored(dealt, "meetings")
+    total = dealt.agg(F.sum("n")).first()[0] or 0
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("meeting")
+        meetings, roots, blocks = (table[c].to_numpy() for c in ("meeting", "root", "block"))
+        shingles = table["shingles"].combine_chunks()
+        bounds = np.flatnonzero(np.diff(meetings)) + 1
+        found = []
+        for start, end in zip([0, *bounds], [*bounds, len(meetings)]):
+            sets = [x.values.to_numpy() for x in shingles[start:end]]
+            found += _meeting_roots(roots[start:end], blocks[start:end], sets, percent)
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()),
+                         "b": pa.array([b for _, b in found], pa.int64())})
+
+    task = F.pmod(F.col("meeting"), F.lit(total // BLOCK_SHINGLES + 1))
+    return dealt.drop("n").join(sets, "node").groupBy(task).applyInArrow(compare, "a long, b long")
+
+
 def near_duplicate_groups(
     documents: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5,
     percent: int = SIMILARITY_PERCENT,
@@ -152,8 +210,8 @@ def near_duplicate_groups(
     or have none are documents of their own; NULL ids are passed over for the smallest.
 
     Candidates of a band are compared with the band's smallest and largest member first.
-    That joins most of a group at the cost of one comparison per member; only members that
-    are still apart are then compared with each other.
+    That joins most of a group at the cost of one comparison per member.  Members that are
+    still apart are compared inside tasks, which report only the components that meet.
     """
 
     @F.arrow_udf("array<long>")
@@ -179,31 +237,27 @@ def near_duplicate_groups(
         .where(similar_size).select("a", "b")
     )
     tried = stored(tried, "pairs")
-    suspects = tried.select("a").union(tried.select("b")).distinct()
-    texts = signed.join(suspects, signed.node == suspects.a, "left_semi").dropDuplicates(["node"])
+    texts = signed.join(sizes, "node", "left_semi").dropDuplicates(["node"])
     source = documents.select(F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     sets = stored(
         source.join(texts.select("text_hash", "node"), "text_hash").dropDuplicates(["node"])
         .select("node", shingles("text").alias("shingles")), "sets")
-    links = stored(_confirmed(tried, sets, percent), "links")
-    joined = connected_components(links)
+    joined = stored(connected_components(stored(_confirmed(tried, sets, percent), "links")), "components")
 
-    # Members of a band that are still in different components.
     placed = members.join(joined, "node", "left").select(
         "band", "node", "n", F.coalesce("root", "node").alias("root"))
-    apart = placed.groupBy("band").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y")
+    # Every two of up to three members have been compared with each other.
+    apart = placed.groupBy("band").agg(
+        F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("members")
+    ).where("x != y and members > 3")
     placed = placed.join(apart.select("band"), "band", "left_semi")
-    other = placed.select("band", F.col("node").alias("b"), F.col("n").alias("m"), F.col("root").alias("to"))
-    rest = (
-        placed.withColumnRenamed("node", "a").join(other, "band")
-        .where((F.col("a") < F.col("b")) & (F.col("root") != F.col("to")) & similar_size)
-        .select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
-    )
-    links = links.union(stored(_confirmed(rest, sets, percent), "links"))
-    joined = stored(connected_components(links), "components")
+    met = stored(_links_between_components(placed, sets, percent), "meeting-roots")
+    later = stored(connected_components(met), "later-components").toDF("root", "last")
 
-    grouped = signed.join(joined, "node", "left").select(
-        "doc_id", "text_hash", F.col("n").alias("n_shingles"), F.coalesce("root", "node").alias("group"))
+    grouped = (
+        signed.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node")).join(later, "root", "left")
+        .select("doc_id", "text_hash", F.col("n").alias("n_shingles"), F.coalesce("last", "root").alias("group"))
+    )
     smallest = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("smallest"))
     return grouped.join(smallest, "group", "left").select(
         "doc_id", "text_hash", "n_shingles", "group", F.coalesce("smallest", "doc_id").alias("component_id"))

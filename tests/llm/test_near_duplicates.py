@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from captionprep.llm import near_duplicates
 from captionprep.llm.graph import connected_components
 from captionprep.llm.near_duplicates import near_duplicate_groups
 
@@ -61,6 +62,20 @@ def test_groups_equal_brute_force(spark, n):
     assert all(found[i].n_shingles == len(s) for i, s in sets.items())
 
 
+@pytest.mark.parametrize("block", [300, 500_000])
+def test_loose_group_in_blocks(spark, monkeypatch, block):
+    """Copies of one text that differ from each other by about the threshold."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
+    draw = random.Random(3)
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join(w if draw.random() > 0.06 else f"new{draw.random()}" for w in words) for _ in range(60)]
+    sets = {i: shingles(t, 2) for i, t in enumerate(texts)}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicate_groups(docs, words=2).collect()}
+    assert found == components(sets, links)
+
+
 def test_repeated_and_missing_ids(spark):
     docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "a b c"), (None, "d"), (2, None)],
                                  "doc_id long, text string")
