@@ -87,7 +87,8 @@ def drop_recurring_lines(documents: DataFrame, text: str = "text") -> DataFrame:
     """
     found = recurring_lines(documents, text).groupBy(F.col("text_hash").alias("_text")).agg(
         F.collect_set("line_hash").alias("_lines"))
-    found = stored(found, "found-lines")
+    # This table grows with the corpus, so it is never broadcast: the plan is the same at any size.
+    found = stored(found, "found-lines").hint("merge")
     kept = F.filter(F.split(text, "\n"), lambda x: ~F.array_contains("_lines", F.xxhash64(x)))
     cleaned = F.when(F.col("_lines").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
     joined = documents.join(found, F.xxhash64(text) == F.col("_text"), "left")
