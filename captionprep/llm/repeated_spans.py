@@ -26,7 +26,8 @@ from captionprep.llm.near_duplicates import _LETTERS, _mixed, _powers
 LENGTH = 200
 _SEED = 32  # bytes of the short strings whose hashes mark a longer one
 BUCKET_BYTES = 2_000_000  # text under one suffix array
-HOT_RUNS = 1_000  # different runs of one mark, beyond which its strings are counted one by one
+HOT_RUNS = 1_000  # different runs of one mark, beyond which its strings are compared by their hashes
+BLOCK_STRINGS = 1_000_000  # hashes compared in one task
 
 _RUN = "struct<mark:long,whole:long,start:int,n:int,inner:boolean>"
 _RUN_TYPE = pa.struct([("mark", pa.int64()), ("whole", pa.int64()), ("start", pa.int32()), ("n", pa.int32()),
@@ -135,6 +136,67 @@ def _compare_runs(table: pa.Table) -> pa.Table:
     })
 
 
+def _stretches_of(texts: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
+    """Starts in several texts as rows of (text_hash, start, n), neighbouring ones together."""
+    order = np.lexsort((starts, texts))
+    texts, starts = texts[order], starts[order]
+    new = np.flatnonzero(np.concatenate(([True], (texts[1:] != texts[:-1]) | (starts[1:] != starts[:-1] + 1))))
+    if not len(texts):
+        new = new[:0]
+    return {"text_hash": texts[new], "start": starts[new].astype(np.int32),
+            "n": np.diff(np.concatenate((new, [len(texts)]))).astype(np.int32)}
+
+
+def _equal_hashes(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of one string of each kind, and places of all strings that occur more than once."""
+    order = np.argsort(strings)
+    change = strings[order][1:] != strings[order][:-1]
+    first, last = np.concatenate(([True], change)), np.concatenate((change, [True]))
+    return order[first], order[~(first & last)]
+
+
+def _repeated_by_hash(pieces: DataFrame) -> DataFrame:
+    """Repeated strings of (text_hash, start, piece), as rows of (text_hash, start, n).
+
+    Blocks of pieces are compared within themselves first.  Each block passes one string of
+    each kind on, dealt out by hash, so a string in every document is still few rows.
+    """
+    n_parts = (pieces.agg(F.sum(F.length("piece") - (LENGTH - 1))).first()[0] or 0) // BLOCK_STRINGS + 1
+    kind = "text_hash long, start int, n int"
+
+    def within(table: pa.Table) -> pa.Table:
+        strings, starts = [], []
+        for piece, start in zip(table["piece"].to_pylist(), table["start"].to_pylist()):
+            at = np.arange(len(piece) - LENGTH + 1)
+            strings.append(_string_hashes(np.frombuffer(piece, np.uint8), at, at + LENGTH).astype(np.int64))
+            starts.append(start + at)
+        texts = np.repeat(table["text_hash"].to_numpy(), [len(x) for x in strings])
+        strings, starts = np.concatenate(strings), np.concatenate(starts)
+        single, repeated = _equal_hashes(strings)
+        rows = [dict(zip(("text_hash", "start", "n"), row))
+                for row in zip(*(c.tolist() for c in _stretches_of(texts[repeated], starts[repeated]).values()))]
+        parts = strings[single] % n_parts
+        for part in np.unique(parts):
+            own = single[parts == part]
+            rows.append({"part": int(part), "strings": strings[own].tobytes(), "texts": texts[own].tobytes(),
+                         "starts": starts[own].astype(np.int64).tobytes()})
+        return pa.Table.from_pylist(rows, pa.schema([
+            ("text_hash", pa.int64()), ("start", pa.int32()), ("n", pa.int32()), ("part", pa.int64()),
+            ("strings", pa.binary()), ("texts", pa.binary()), ("starts", pa.binary())]))
+
+    def between(table: pa.Table) -> pa.Table:
+        strings, texts, starts = (
+            np.frombuffer(b"".join(table[c].to_pylist()), np.int64) for c in ("strings", "texts", "starts"))
+        _, repeated = _equal_hashes(strings)
+        return pa.table(_stretches_of(texts[repeated], starts[repeated]))
+
+    block = F.pmod(F.xxhash64("text_hash", "start"), F.lit(n_parts))
+    found = stored(pieces.select("text_hash", "start", "piece").groupBy(block).applyInArrow(
+        within, f"{kind}, part long, strings binary, texts binary, starts binary"), "strings")
+    others = found.where("part is not null").groupBy("part").applyInArrow(between, kind)
+    return found.where("part is null").select("text_hash", "start", "n").union(others)
+
+
 def repeated_strings(documents: DataFrame, text: str = "text") -> DataFrame:
     """Rows of (text_hash, start, n): ``n`` neighbouring starts of repeated strings in a text.
 
@@ -191,20 +253,7 @@ def repeated_strings(documents: DataFrame, text: str = "text") -> DataFrame:
     compared = held.where("not hot").groupBy(bucket).applyInArrow(
         _compare_runs, "text_hash long, start int, n int")
 
-    @F.arrow_udf("array<long>")
-    def strings(parts: pa.Array) -> pa.Array:
-        found = []
-        for part in parts:
-            data = np.frombuffer(part.as_py(), np.uint8)
-            at = np.arange(len(data) - LENGTH + 1)
-            found.append(_string_hashes(data, at, at + LENGTH).astype(np.int64))
-        return pa.array(found, pa.list_(pa.int64()))
-
-    single = held.where("hot").select("text_hash", "mark", "start", F.posexplode(strings("piece")).alias("at", "string"))
-    often = single.groupBy("mark", "string").count().where("count > 1").select("mark", "string")
-    counted = single.join(often, ["mark", "string"]).select(
-        "text_hash", (F.col("start") + F.col("at")).alias("start"), F.lit(1).alias("n"))
-    return equal.union(compared).union(counted).distinct()
+    return equal.union(compared).union(_repeated_by_hash(held.where("hot"))).distinct()
 
 
 def without_repeats(documents: DataFrame, text: str = "text") -> DataFrame:

@@ -22,9 +22,10 @@ def test_repeated_starts_equal_brute_force():
         assert repeated_starts(np.array(text, np.uint8), length).tolist() == expected
 
 
-@pytest.mark.parametrize("hot_runs", [1000, 2])
-def test_cut_texts_equal_brute_force(spark, monkeypatch, hot_runs):
+@pytest.mark.parametrize("hot_runs, block", [(1000, 1_000_000), (2, 1_000_000), (2, 400)])
+def test_cut_texts_equal_brute_force(spark, monkeypatch, hot_runs, block):
     monkeypatch.setattr(repeated_spans, "HOT_RUNS", hot_runs)
+    monkeypatch.setattr(repeated_spans, "BLOCK_STRINGS", block)
     draw = random.Random(9)
 
     def prose(n):
