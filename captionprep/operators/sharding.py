@@ -2,10 +2,9 @@
 
 Rows are addressed by ``(source_file, row_index)``, captured at the scan.  A
 file's shard layout needs only its row count, so shard assignment is a join of
-the rows with a per-file count table.  That table has one row per file; it is
-checkpointed, counted, and broadcast when under a bound, so the rows are never
-shuffled by file (a shuffle by file would put a whole file, possibly a third of
-the corpus, into one task).
+the rows with a per-file count table.  The table is repeated for every block of a
+million positions and joined on file and block, so that even a file holding a third
+of the corpus spreads over many tasks when the join shuffles.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from captionprep.config import join_small
 from captionprep.functions.shards import (
     build_object_name,
     contiguous_shard,
@@ -23,6 +21,7 @@ from captionprep.functions.shards import (
 
 FILE = "source_file"
 POS = "row_index"
+BLOCK_ROWS = 1_000_000
 
 
 def slice_rows(
@@ -36,9 +35,11 @@ def slice_rows(
     )
 
 
-def file_row_counts(df: DataFrame, file_col: str = FILE) -> DataFrame:
-    """One row per file with its row count ``n_rows``."""
-    return df.groupBy(file_col).agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
+def file_row_counts(df: DataFrame, file_col: str = FILE, pos_col: str = POS) -> DataFrame:
+    """One row per file with its row count ``n_rows`` and highest position ``last_pos``."""
+    return df.groupBy(file_col).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_rows"), F.max(pos_col).cast("bigint").alias("last_pos")
+    )
 
 
 def shard_layout(
@@ -46,15 +47,16 @@ def shard_layout(
     n_shards: int | None = None,
     target_rows: int | None = None,
     file_col: str = FILE,
+    pos_col: str = POS,
 ) -> DataFrame:
-    """Per file: ``n_rows`` and ``n_shards``.
+    """Per file: ``n_rows``, ``last_pos`` and ``n_shards``.
 
     Give either a fixed ``n_shards`` per file, or ``target_rows``, which gives
     ``max(1, n div target)`` shards (so every file has at least one).
     """
     if (n_shards is None) == (target_rows is None):
         raise ValueError("give exactly one of n_shards and target_rows")
-    counts = file_row_counts(df, file_col)
+    counts = file_row_counts(df, file_col, pos_col)
     if n_shards is not None:
         if n_shards < 1:
             raise ValueError("n_shards must be at least 1")
@@ -80,9 +82,14 @@ def assign_shards(
     whole file.  ``layout`` may be given when already computed.
     """
     if layout is None:
-        layout = shard_layout(df, n_shards, target_rows, file_col)
-    layout = layout.select(file_col, F.col("n_rows").alias("_file_rows"), "n_shards")
-    joined = join_small(df, layout, file_col, "inner")
+        layout = shard_layout(df, n_shards, target_rows, file_col, pos_col)
+    last_block = F.floor(F.coalesce("last_pos", F.lit(0)) / BLOCK_ROWS)
+    blocks = layout.select(
+        file_col, F.col("n_rows").alias("_file_rows"), "n_shards",
+        F.explode(F.sequence(F.lit(0).cast("bigint"), last_block)).alias("_block"),
+    )
+    block = F.floor(F.coalesce(pos_col, F.lit(0)) / BLOCK_ROWS)
+    joined = df.withColumn("_block", block).join(blocks, [file_col, "_block"])
     cols = [F.col(f"`{c}`") for c in df.columns]
     return joined.select(
         *cols,

@@ -45,14 +45,12 @@ def shape_report(vectors: DataFrame) -> DataFrame:
 
 def check_pairable(vectors: DataFrame) -> None:
     """Fail when some variant and part has image and text matrices of unequal
-    row counts or vector lengths, or rows that do not run 0..n-1.
+    row counts or vector lengths.
 
     Only one summary row per matrix reaches the driver.
     """
     report = shape_report(vectors)
-    bad = report.where(
-        ~F.col("matched") | (F.col("max_row_index") != F.col("n_rows") - 1)
-    ).select(*MATRIX, "n_rows", "min_dim", "max_dim", "max_row_index").limit(10).collect()
+    bad = report.where(~F.col("matched")).select(*MATRIX, "n_rows", "min_dim", "max_dim").limit(10).collect()
     if bad:
         raise ValueError(f"embedding matrices cannot be paired: {[r.asDict() for r in bad]}")
 
@@ -62,7 +60,7 @@ def pair_embeddings(vectors: DataFrame, validate: bool = True) -> DataFrame:
 
     An equi-join on unique keys: it shuffles both sides once by
     ``(variant, part, row_index)``, which spreads evenly.  With ``validate`` the
-    matrices are checked first, so the inner join can never drop rows silently.
+    matrices are checked first, so a missing or cut matrix fails instead of dropping rows.
     """
     if validate:
         check_pairable(vectors)

@@ -43,7 +43,7 @@ def _captions(spark: SparkSession, dataset: str, source_file: str | None = None)
 
 def _backend(spark: SparkSession, languages: DataFrame | None, lexicon: str | None, model: str) -> TranslationBackend:
     if lexicon:
-        return LexiconBackend.from_tables(scan_parquet(spark, lexicon), languages)
+        return LexiconBackend.from_table(scan_parquet(spark, lexicon))
     codes = [r[0] for r in supported_codes(languages).collect()] if languages is not None else None
     return M2M100Backend(model, languages=codes)
 
@@ -58,6 +58,7 @@ def run_row_range(
     languages: str | None = None,
     lexicon: str | None = None,
     model: str = DEFAULT_MODEL,
+    target_lang: str = "en",
 ) -> None:
     """Translate and write rows ``start <= row_index < end`` of ``source_file``."""
     from captionprep.plans.translation_jobs import translate_row_range
@@ -67,7 +68,7 @@ def run_row_range(
     backend = _backend(spark, langs, lexicon, model)
     if langs is None:
         langs = captions.select(F.col("LANGUAGE").alias("lang_code")).distinct()
-    result = translate_row_range(captions, langs, backend, source_file, start, end)
+    result = translate_row_range(captions, langs, backend, source_file, start, end, target_lang)
     result.write.mode("errorifexists").parquet(output)
 
 
@@ -80,6 +81,7 @@ def run_resumable(
     max_shards: int | None = None,
     lexicon: str | None = None,
     model: str = DEFAULT_MODEL,
+    target_lang: str = "en",
 ) -> int:
     """Translate the pending shards of a caption dataset without language; returns the rounds run."""
     from captionprep.plans.translation_jobs import ResumableTranslation
@@ -90,7 +92,8 @@ def run_resumable(
     else:
         done = spark.createDataFrame([], "object_name string")
     backend = _backend(spark, None, lexicon, model)
-    job = ResumableTranslation(spark, captions, done, backend, output, target_rows=target_rows)
+    job = ResumableTranslation(spark, captions, done, backend, output, target_rows=target_rows,
+                               target_lang=target_lang)
     return job.run(max_shards_per_round=max_shards)
 
 
@@ -147,6 +150,7 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--languages")
     p.add_argument("--lexicon")
     p.add_argument("--model", default=DEFAULT_MODEL)
+    p.add_argument("--target-lang", default="en")
 
     p = sub.add_parser("translate-resumable", help="translate the pending shards of a dataset without language")
     p.add_argument("dataset")
@@ -156,6 +160,7 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--max-shards", type=int)
     p.add_argument("--lexicon")
     p.add_argument("--model", default=DEFAULT_MODEL)
+    p.add_argument("--target-lang", default="en")
 
     p = sub.add_parser("merge", help="merge and deduplicate two translated corpora")
     p.add_argument("main")
@@ -186,10 +191,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     spark = spark or SparkSession.builder.appName(f"captionprep-{args.command}").getOrCreate()
     if args.command == "translate-range":
         run_row_range(spark, args.dataset, args.source_file, args.start, args.end, args.output,
-                      args.languages, args.lexicon, args.model)
+                      args.languages, args.lexicon, args.model, args.target_lang)
     elif args.command == "translate-resumable":
         run_resumable(spark, args.dataset, args.output, args.listing, args.target_rows, args.max_shards,
-                      args.lexicon, args.model)
+                      args.lexicon, args.model, args.target_lang)
     elif args.command == "merge":
         run_merge(spark, args.main, args.additional, args.output, args.seed, args.partitions)
     elif args.command == "attach-scores":

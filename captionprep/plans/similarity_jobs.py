@@ -27,6 +27,12 @@ def similarities(vectors: DataFrame) -> DataFrame:
     return _dot_similarity(_pair_embeddings(vectors, validate=True))
 
 
+def with_pairs(vectors: DataFrame) -> DataFrame:
+    """Vectors of the variants that have both image and text vectors; others have no pairs to report."""
+    both = vectors.groupBy("variant").agg(F.count_distinct("modality").alias("n")).where("n > 1")
+    return vectors.join(both, "variant", "left_semi")
+
+
 def similarity_report(vectors: DataFrame) -> DataFrame:
     """Nine exact deciles of the pair similarity per variant, by the position rule."""
     return exact_deciles(similarities(vectors), "similarity", groups=["variant"], value_name="similarity")
@@ -49,13 +55,13 @@ def similarity_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_similarity_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate similarity deciles per variant, NaN pairs left out (rank error within 1%)."""
-    sims = similarities(read_table(spark, tables_dir, VECTORS))
+    sims = similarities(with_pairs(read_table(spark, tables_dir, VECTORS)))
     return approx_deciles(sims, "similarity", groups=["variant"], value_name="similarity")
 
 
 def similarity_summary_by_variant(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs, NaN pairs, and mean, minimum and maximum of the other pairs, per variant."""
-    sims = similarities(read_table(spark, tables_dir, VECTORS))
+    sims = similarities(with_pairs(read_table(spark, tables_dir, VECTORS)))
     s = F.col("similarity")
     ok = F.when(~F.isnan(s), s)
     return sims.groupBy("variant").agg(

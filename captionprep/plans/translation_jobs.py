@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from captionprep.config import fresh_dir, join_small, path_join, ship_package, work_root
+from captionprep.config import fresh_dir, path_join, ship_package, work_root
 from captionprep.functions.shards import parse_object_name
 from captionprep.operators.languages import split_supported, supported_codes, with_supported_flag
 from captionprep.operators.sharding import (
@@ -30,8 +30,9 @@ from captionprep.operators.sharding import (
     slice_rows,
     with_object_name,
 )
+from captionprep.sources.objects import write_objects
 from captionprep.sources.parquet import read_table
-from captionprep.sources.sinks import write_partitions
+from captionprep.sources.sinks import write_once, write_partitions
 from captionprep.translation.backends import LexiconBackend, M2M100Backend, TranslationBackend
 from captionprep.translation.captions import translate_captions
 from captionprep.translation.udf import ROWS_PER_TASK, spread_rows, translation_column
@@ -47,10 +48,8 @@ MAX_LENGTH_WITHOUT_LANGUAGE = 30
 
 
 def lexicon_backend(spark: SparkSession, tables_dir: str) -> LexiconBackend:
-    """The lexicon stand-in translator accepting the model's language codes."""
-    return LexiconBackend.from_tables(
-        read_table(spark, tables_dir, "lexicon"), read_table(spark, tables_dir, "model_languages")
-    )
+    """The lexicon stand-in translator."""
+    return LexiconBackend.from_table(read_table(spark, tables_dir, "lexicon"))
 
 
 # Position key of a caption row: unique, so ranges of it are even.
@@ -212,11 +211,14 @@ def translation_backlog_by_file(
 # --- translation queries -------------------------------------------------------------------------
 
 
-def keep_supported_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Captions whose LANGUAGE the model accepts (the rejected rows are the anti-join half)."""
-    kept, _ = split_supported(
+def keep_supported_languages(
+    spark: SparkSession, tables_dir: str, rejected_output: str | None = None
+) -> DataFrame:
+    """Captions whose LANGUAGE the model accepts; all others are written to ``rejected_output``."""
+    kept, rejected = split_supported(
         read_table(spark, tables_dir, "multi_captions"), read_table(spark, tables_dir, "model_languages")
     )
+    write_once(rejected, rejected_output or fresh_dir(spark, "rejected-captions"))
     return kept
 
 
@@ -241,6 +243,7 @@ def translate_by_language_job(
     output: str | None = None,
     backend: TranslationBackend | None = None,
     n_shards: int = SHARDS_PER_FILE,
+    target_lang: str = "en",
 ) -> DataFrame:
     """Translate all supported captions, writing one partition per (source_file, shard_id).
 
@@ -251,7 +254,7 @@ def translate_by_language_job(
     captions = read_table(spark, tables_dir, "multi_captions")
     languages = read_table(spark, tables_dir, "model_languages")
     backend = backend or lexicon_backend(spark, tables_dir)
-    result = translate_by_language(captions, languages, backend, n_shards)
+    result = translate_by_language(captions, languages, backend, n_shards, target_lang)
     write_partitions(result, output, ["source_file", "shard_id"], cluster=False)
     return _read_back(spark, output, result.schema, result.columns)
 
@@ -263,6 +266,7 @@ def translate_one_shard(
     source_file: str,
     shard: int,
     n_shards: int = SHARDS_PER_FILE,
+    target_lang: str = "en",
 ) -> DataFrame:
     """Supported rows of shard ``shard`` of ``n_shards`` of one file, translated.
 
@@ -281,7 +285,7 @@ def translate_one_shard(
     # A shard holds at most ceil(n / k) rows: one range per ROWS_PER_TASK of them.
     kept = spread_rows(kept, -(-file_rows // n_shards), keys=POSITION, min_tasks=1)
     return kept.withColumn(
-        "ENG_TEXT", translation_column(backend, "TEXT", "LANGUAGE", "en", BATCH_WITH_LANGUAGE)
+        "ENG_TEXT", translation_column(backend, "TEXT", "LANGUAGE", target_lang, BATCH_WITH_LANGUAGE)
     )
 
 
@@ -292,6 +296,7 @@ def translate_one_shard_job(
     shard: int = 0,
     output: str | None = None,
     backend: TranslationBackend | None = None,
+    target_lang: str = "en",
 ) -> DataFrame:
     """Translate one claimed shard and write it as ``<output>/<source_file>_<shard>.parquet``."""
     output = output or fresh_dir(spark, "shard")
@@ -299,7 +304,8 @@ def translate_one_shard_job(
     source_file = source_file or _first_file(captions)
     backend = backend or lexicon_backend(spark, tables_dir)
     result = translate_one_shard(
-        captions, read_table(spark, tables_dir, "model_languages"), backend, source_file, shard
+        captions, read_table(spark, tables_dir, "model_languages"), backend, source_file, shard,
+        target_lang=target_lang,
     )
     target = path_join(output, f"{source_file}_{shard}.parquet")
     result.write.mode("errorifexists").parquet(target)
@@ -313,6 +319,7 @@ def translate_row_range(
     source_file: str,
     start: int,
     end: int,
+    target_lang: str = "en",
 ) -> DataFrame:
     """Supported rows ``start <= row_index < end`` of one file, with ``ENG_TEXT``."""
     rows = slice_rows(captions, source_file, start, end)
@@ -320,7 +327,7 @@ def translate_row_range(
     ship_package(captions.sparkSession)
     kept = spread_rows(kept, rows.count(), keys=POSITION, min_tasks=1)
     return kept.withColumn(
-        "ENG_TEXT", translation_column(backend, "TEXT", "LANGUAGE", "en", BATCH_WITH_LANGUAGE)
+        "ENG_TEXT", translation_column(backend, "TEXT", "LANGUAGE", target_lang, BATCH_WITH_LANGUAGE)
     )
 
 
@@ -415,15 +422,14 @@ class ResumableTranslation:
 
     Layout under ``output``:
 
-    * ``shards/object_name=<file>_<shard>.parquet/`` -- one folder per shard.
+    * ``shards/<file>_<shard>.parquet`` -- one file per shard.
     * ``_manifest/`` -- one row per shard whose data has committed.
 
     A shard is done when the external listing or the manifest names it exactly.
     A round takes up to ``max_shards`` pending shards (all when None), writes
-    them with dynamic partition overwrite, and only then appends them to the
-    manifest.  A stop at any point leaves at worst a shard folder without a
-    manifest row; it counts as not done and is rewritten whole by the next run,
-    replacing the partial folder.  The manifest records the shard target size,
+    them one object each, and only then appends them to the manifest.  A stop at
+    any point leaves at worst objects without a manifest row; they count as not
+    done and are replaced by the next run.  The manifest records the shard target size,
     and a run with another size is refused.
     """
 
@@ -437,6 +443,7 @@ class ResumableTranslation:
         target_rows: int = TARGET_SHARD_ROWS,
         batch_size: int = BATCH_WITHOUT_LANGUAGE,
         max_length: int | None = MAX_LENGTH_WITHOUT_LANGUAGE,
+        target_lang: str = "en",
     ):
         self.spark = spark
         self.captions = captions
@@ -448,8 +455,15 @@ class ResumableTranslation:
         self.target_rows = int(target_rows)
         self.batch_size = batch_size
         self.max_length = max_length
+        self.target_lang = target_lang
         work_root(spark)
         self.layout = shard_layout(captions, target_rows=target_rows).checkpoint(eager=True)
+        self.schema = T.StructType([
+            *captions.schema.fields,
+            T.StructField("shard_id", T.IntegerType()),
+            T.StructField("object_name", T.StringType()),
+            T.StructField("ENG_TEXT", T.StringType()),
+        ])
 
     def manifest(self) -> DataFrame:
         try:
@@ -474,7 +488,11 @@ class ResumableTranslation:
         return with_object_name(_pending_shards(self.layout, finished))
 
     def run_round(self, round_no: int, max_shards: int | None = None) -> int:
-        """Translate one round; returns the number of shards written."""
+        """Translate one round; returns the number of shards written.
+
+        Shards are taken in order of file and position, so the scan reads only the
+        files and row groups between the round's first and last row.
+        """
         pending = self.pending()
         if max_shards is not None:
             chosen = pending.orderBy("source_file", "shard_id").limit(int(max_shards))
@@ -484,16 +502,24 @@ class ResumableTranslation:
         n = chosen.count()
         if n == 0:
             return 0
-        rows = assign_shards(self.captions, layout=self.layout).drop("n_shards")
-        rows = join_small(
-            rows, chosen.select("source_file", "shard_id", "object_name"), ["source_file", "shard_id"]
+        total, first, last = chosen.agg(
+            F.sum("n_rows"),
+            F.min(F.struct("source_file", "first_row")),
+            F.max(F.struct("source_file", "last_row")),
+        ).first()
+        file, pos = F.col("source_file"), F.col("row_index")
+        between = self.captions.where(
+            (file >= first.source_file) & (file <= last.source_file)
+            & ((file > first.source_file) | (pos >= first.first_row))
+            & ((file < last.source_file) | (pos <= last.last_row))
+        )
+        rows = assign_shards(between, layout=self.layout).drop("n_shards").join(
+            chosen.select("source_file", "shard_id", "object_name"), ["source_file", "shard_id"]
         )
-        total = chosen.agg(F.sum("n_rows")).first()[0] or 0
         translated = translate_without_language(
-            rows, self.backend, batch_size=self.batch_size, max_length=self.max_length,
-            position_keys=POSITION, n_rows=total,
+            rows, self.backend, self.target_lang, self.batch_size, self.max_length, n_rows=total
         )
-        write_partitions(translated, self.shards_dir, ["object_name"], cluster=False)
+        write_objects(translated.select(*self.schema.names), self.shards_dir)
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         entries = chosen.select(
             "object_name",
@@ -525,13 +551,12 @@ class ResumableTranslation:
     def written_rows(self, columns: list[str]) -> DataFrame:
         """All rows of the shard objects written so far (by manifest or not)."""
         try:
-            rows = self.spark.read.option("basePath", self.shards_dir).parquet(self.shards_dir)
+            rows = self.spark.read.schema(self.schema).parquet(self.shards_dir)
         except AnalysisException as exc:
             if exc.getCondition() != "PATH_NOT_FOUND":
                 raise
             # Every shard was finished before the first round, so there is no folder yet.
-            kinds = {**dict(self.captions.dtypes), "shard_id": "int"}
-            rows = self.spark.createDataFrame([], ", ".join(f"`{c}` {kinds.get(c, 'string')}" for c in columns))
+            rows = self.spark.createDataFrame([], self.schema)
         return rows.select(*columns)
 
     def committed_rows(self, columns: list[str]) -> DataFrame:

@@ -65,7 +65,7 @@ def test_restart_after_stop_with_a_half_written_shard(spark, tmp_path):
     from pyspark.sql import functions as F
 
     from captionprep.operators.sharding import assign_shards
-    from captionprep.sources.sinks import write_partitions
+    from captionprep.sources.objects import write_objects
 
     tables = os.path.join(tables_root(), "sf0.001")
     out = str(tmp_path / "restart")
@@ -80,7 +80,7 @@ def test_restart_after_stop_with_a_half_written_shard(spark, tmp_path):
     partial = rows.drop("n_shards").withColumn("object_name", F.lit(nxt.object_name)).withColumn(
         "ENG_TEXT", F.lit("partial")
     )
-    write_partitions(partial, first.shards_dir, ["object_name"])
+    write_objects(partial.select(*first.schema.names), first.shards_dir)
     second = translation_jobs.resumable_job(spark, tables, out, target_rows=25)
     second.run()
     written = second.written_rows(translation_jobs.RESUMABLE_COLUMNS)

@@ -10,7 +10,9 @@ from captionprep.operators.sharding import (
     pending_shards,
     shard_layout,
     slice_rows,
+    with_object_name,
 )
+from captionprep.sources.objects import list_objects, write_objects
 
 
 def rows_of(spark, sizes: dict[str, int]):
@@ -56,3 +58,24 @@ def test_only_exact_names_count_as_finished(spark):
     names = ["a.parquet_00.parquet", "a.parquet_1.parquet\n", "a.parquet_2.parquet", "a.parquet_2.parquet"]
     listing = spark.createDataFrame([(n,) for n in names], "object_name string")
     assert sorted(r.shard_id for r in pending_shards(layout, listing).collect()) == [0, 1]
+
+
+def test_layout_join_spreads_one_file_over_blocks(spark):
+    plan = assign_shards(rows_of(spark, {"f": 3}), n_shards=1)._jdf.queryExecution().optimizedPlan().toString()
+    join = next(line for line in plan.splitlines() if "Join Inner" in line)
+    assert "source_file" in join and "_block" in join
+
+
+def test_objects_are_single_files_and_their_listing_leaves_nothing_pending(spark, tmp_path):
+    captions = rows_of(spark, {"a.parquet": 7, "b.parquet": 2})
+    layout = shard_layout(captions, target_rows=3)
+    pending = pending_shards(layout, spark.createDataFrame([], "object_name string"))
+    names = with_object_name(pending)
+    rows = with_object_name(assign_shards(captions, layout=layout))
+    folder = str(tmp_path / "objects")
+    assert write_objects(rows, folder) == 9
+    listing = list_objects(spark, folder)
+    assert sorted(r.object_name for r in listing.collect()) == sorted(r.object_name for r in names.collect())
+    assert all((tmp_path / "objects" / r.object_name).is_file() for r in listing.collect())
+    assert pending_shards(layout, listing).isEmpty()
+    assert spark.read.parquet(folder).count() == 9
