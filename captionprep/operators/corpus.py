@@ -256,31 +256,22 @@ def shuffle_rows(
     key_columns: Sequence[str],
     partitions: int,
     sort_key: str = "_shuffle_key",
-    global_order: bool = False,
 ) -> DataFrame:
     """Put the rows in a repeatable random order over ``partitions`` partitions.
 
-    Each row gets the seeded hash of its key columns (``seeded_sort_key``); rows
-    are spread over the partitions by that hash and sorted by it within each
-    partition.  Which partition a row lands in and where it sits there depend
-    only on the seed and the key, never on the input partitioning, so reading
-    the partitions in order gives the same sequence every time.  One exchange;
-    the hash spreads rows evenly whatever the data.
-
-    With ``global_order`` the partitions are ranges of the hash instead, so the
-    whole output is in ascending hash order.  Range bounds come from a sample,
-    which runs the input once more; when the input is an aggregate, that is a
-    second read of its shuffle, so the default avoids it.
+    The order is that of the seeded hash of the key columns (``seeded_sort_key``),
+    over the whole output, whatever the input partitioning.  The hash is uniform, so
+    its first digits name each row's partition: the partitions are even ranges of the
+    hash without a sampling pass, and one exchange does it.
 
     The sort key is kept as the last column; drop it before writing if unwanted.
     """
     keyed = df.withColumn(sort_key, seeded_sort_key(seed, key_columns))
-    tie = [q(c) for c in key_columns]
-    if global_order:
-        spread = keyed.repartitionByRange(int(partitions), F.col(sort_key), *tie)
-    else:
-        spread = keyed.repartition(int(partitions), F.col(sort_key))
-    return spread.sortWithinPartitions(F.col(sort_key), *tie)
+    prefix = F.conv(F.substring(sort_key, 1, 8), 16, 10).cast("bigint")
+    partition = F.floor(prefix * F.lit(int(partitions)) / F.lit(1 << 32)).cast("int")
+    return keyed.repartitionById(int(partitions), partition).sortWithinPartitions(
+        F.col(sort_key), *[q(c) for c in key_columns]
+    )
 
 
 def shuffled_positions(

@@ -1,15 +1,13 @@
 """Statistics: range counts, row counts, exact and approximate deciles.
 
 Range counts are one aggregate over one scan, however many fields and ranges are
-asked for.  Exact deciles never sort a whole series in one task: an approximate
-sketch brackets each target position, one pass counts the rows below each
-bracket, and only the rows inside a bracket are ranked.
+asked for.  Exact deciles never sort a whole series in one task: distinct values
+are cut into ordered buckets, and only the buckets that hold a target are ranked.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,161 +90,59 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
 PERCENTS = list(range(10, 100, 10))
 
 
-def _series(df: DataFrame, value: str | Column, groups: Sequence[str]) -> DataFrame:
-    v = F.col(value) if isinstance(value, str) else value
-    return df.select(*[F.col(g) for g in groups], v.cast("double").alias("_v")).where(
-        F.col("_v").isNotNull()
-    )
-
-
 def exact_deciles(
     df: DataFrame,
     value: str | Column,
     groups: Sequence[str] = (),
     value_name: str = "value",
-    accuracy: int = 10_000,
-    grid: int = 1_000,
+    weight: str | None = None,
+    bucket_values: int = 1_000_000,
 ) -> DataFrame:
     """Nine exact deciles per group by the position rule.
 
     For a group's ``n`` non-NULL values sorted ascending (NaN after every
     number), percent ``10 i`` takes the element at 0-based position
     ``i * (n div 10)``; for ``n < 10`` all nine are the minimum; a group with no
-    values gives no rows.
-
-    The series is checkpointed once.  A ``percentile_approx`` sketch gives, per
-    group, cut values whose ranks are known to within the sketch error; each
-    target position is bracketed by two cuts (computed as columns, on the
-    executors).  One aggregate counts the rows below each bracket; only the rows
-    inside a bracket (about ``4 n / accuracy`` per target) are kept, equal values
-    collapse with their counts, and a running sum inside each bracket finds the
-    target.  A bracket the sketch got wrong is detected from the counts and
-    widened, so the answer is exact whatever the sketch returns.  The bracket
-    table has nine rows per group, so the planner broadcasts it unless there are
-    very many groups; the driver only sees row counts.
-    """
-    groups = list(groups)
-    spark = df.sparkSession
-    work_root(spark)
-    keyed = df if groups else df.withColumn("_all", F.lit(0))
-    gcols = groups if groups else ["_all"]
-    series = _series(keyed, value, gcols).checkpoint(eager=True)
-    fractions = [j / grid for j in range(1, grid)]
-    summary = series.groupBy(*gcols).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", fractions, accuracy).alias("_cuts"),
-    ).checkpoint(eager=True)
-
-    brackets = _initial_brackets(summary, gcols, accuracy, grid)
-    out = resolve_deciles(series, gcols, brackets).withColumnRenamed("_v", value_name)
-    return out if groups else out.drop("_all")
-
-
-def resolve_deciles(series: DataFrame, gcols: list[str], brackets: DataFrame) -> DataFrame:
-    """Exact deciles ``(gcols..., percent, _v)`` of ``series`` (``gcols..., _v``) from brackets.
+    values gives no rows.  NULL in a group column is a group of its own.  With
+    ``weight`` a row stands for that many equal values.
 
-    ``brackets`` holds ``(gcols..., _i, _t, _lo, _hi)``: decile ``i``, its 0-based
-    target position, and value bounds believed to enclose it (NULL: unbounded).
-    Wrong bounds cost extra rounds, never a wrong answer.
+    Equal values collapse to one row with their count before they move.  The
+    distinct values are then cut into ordered buckets of about ``bucket_values``,
+    whatever the groups' sizes.  Running totals of the buckets tell which ones hold
+    the targets, and only those are ranked.
     """
-    keys = gcols + ["_i"]
-    resolved = []
-    # Three rounds always suffice: a missed bracket loses one bound per round,
-    # and a bracket with no bounds holds the whole group.
-    for _round in range(3):
-        below, found = _resolve_brackets(series, gcols, brackets)
-        state = brackets.join(below, keys, "left").join(found, keys, "left").checkpoint(eager=True)
-        resolved.append(state.where(F.col("_hit")).select(*keys, "_v"))
-        pending = state.where(F.col("_hit").isNull())
-        if pending.count() == 0:
-            break
-        # Target below the bracket: drop the lower bound; above it: drop the upper bound.
-        low = F.coalesce(F.col("_below"), F.lit(0)) > F.col("_t")
-        brackets = pending.select(
-            *keys,
-            "_t",
-            F.when(low, F.lit(None)).otherwise(F.col("_lo")).cast("double").alias("_lo"),
-            F.when(low, F.col("_hi")).otherwise(F.lit(None)).cast("double").alias("_hi"),
-        )
-    return reduce(lambda a, b: a.unionByName(b), resolved).select(
-        *[F.col(g) for g in gcols],
-        (F.col("_i") * 10).cast("int").alias("percent"),
-        F.col("_v").cast("double").alias("_v"),
-    )
-
-
-def _initial_brackets(summary: DataFrame, gcols: list[str], accuracy: int, grid: int) -> DataFrame:
-    """Per group and decile ``i``: target position ``_t`` and sketch cuts ``_lo``, ``_hi`` around it.
-
-    Grid cut ``j`` (1-based) has nominal rank ``ceil(j n / grid) - 1``, true to
-    within ``slack = ceil(n / accuracy) + 1``.  ``_lo`` is the last cut whose
-    rank is surely at most the target, ``_hi`` the first whose rank is surely at
-    least it; NULL means unbounded on that side.
-    """
-    per_decile = summary.select(
-        *[F.col(g) for g in gcols], "_n", "_cuts", F.explode(F.sequence(F.lit(1), F.lit(9))).alias("_i")
-    )
-    return per_decile.selectExpr(
-        *[f"`{g}`" for g in gcols],
-        "_i",
-        "_n",
-        "_cuts",
-        "cast(_i as bigint) * (_n div 10) AS _t",
-        f"cast(ceil(_n / {int(accuracy)}) as bigint) + 1 AS _s",
-    ).selectExpr(
-        *[f"`{g}`" for g in gcols],
-        "_i",
-        "_t",
-        f"CASE WHEN _t + 1 - _s > 0 THEN least({grid - 1}, ((_t + 1 - _s) * {grid}) div _n) END AS _jlo",
-        f"((_t + _s) * {grid}) div _n + 1 AS _jhi",
-        "_cuts",
-    ).selectExpr(
-        *[f"`{g}`" for g in gcols],
-        "_i",
-        "_t",
-        "CASE WHEN _jlo >= 1 THEN cast(element_at(_cuts, cast(_jlo as int)) as double) END AS _lo",
-        f"CASE WHEN _jhi <= {grid - 1} THEN cast(element_at(_cuts, cast(_jhi as int)) as double) END AS _hi",
-    )
-
-
-def _resolve_brackets(series: DataFrame, gcols: list[str], brackets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows below each bracket, the value at each target found inside its bracket)."""
-    keys = gcols + ["_i"]
-    packed = brackets.groupBy(*gcols).agg(F.collect_list(F.struct("_i", "_lo", "_hi")).alias("_b"))
-    joined = series.join(packed, gcols, "inner")
-
-    below_cells = F.transform(
-        "_b",
-        lambda b: F.struct(
-            b["_i"].alias("_i"),
-            F.when(b["_lo"].isNotNull() & (F.col("_v") < b["_lo"]), 1).otherwise(0).alias("_c"),
-        ),
-    )
-    below = (
-        joined.select(*gcols, F.inline(below_cells))
-        .groupBy(*keys)
-        .agg(F.sum("_c").cast("bigint").alias("_below"))
-    ).checkpoint(eager=True)
-
-    inside = F.filter(
-        "_b",
-        lambda b: (b["_lo"].isNull() | (F.col("_v") >= b["_lo"]))
-        & (b["_hi"].isNull() | (F.col("_v") <= b["_hi"])),
+    work_root(df.sparkSession)
+    v = F.col(value) if isinstance(value, str) else value
+    group = F.struct(F.lit(0).alias("_all"), *[F.col(g) for g in groups])  # a struct matches NULL with NULL
+    counts = (
+        df.select(group.alias("_g"), v.cast("double").alias("_v"), (F.col(weight) if weight else F.lit(1)).alias("_w"))
+        .where(F.col("_v").isNotNull())
+        .groupBy("_g", "_v").agg(F.sum("_w").alias("_c")).where("_c > 0")
+        .checkpoint()
     )
-    counted = (
-        joined.select(*gcols, "_v", F.explode(F.transform(inside, lambda b: b["_i"])).alias("_i"))
-        .groupBy(*keys, "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
+    buckets = 1 + counts.count() // bucket_values
+    ranged = counts.repartitionByRange(buckets, "_g", "_v").withColumn("_b", F.spark_partition_id()).checkpoint()
+
+    ordered = Window.partitionBy("_g").orderBy("_b")
+    totals = ranged.groupBy("_g", "_b").agg(F.sum("_c").alias("_n")).select(
+        "_g", "_b",
+        (F.sum("_n").over(ordered) - F.col("_n")).alias("_before"),
+        F.sum("_n").over(ordered).alias("_upto"),
+        F.sum("_n").over(Window.partitionBy("_g")).alias("_all_n"),
     )
-    targets = brackets.select(*keys, "_t").join(below, keys, "left")
-    w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    found = (
-        counted.join(targets, keys)
-        .withColumn("_upto", F.coalesce("_below", F.lit(0)) + F.sum("_c").over(w))
-        .where((F.col("_upto") > F.col("_t")) & (F.col("_upto") - F.col("_c") <= F.col("_t")))
-        .select(*keys, "_v", F.lit(True).alias("_hit"))
+    targets = totals.select("*", F.explode(F.sequence(F.lit(1), F.lit(9))).alias("_i")).withColumn(
+        "_t", F.expr("_i * (_all_n div 10)")
+    ).where("_before <= _t AND _t < _upto")
+    wanted = targets.groupBy("_g", "_b", "_before").agg(F.collect_list(F.struct("_i", "_t")).alias("_targets"))
+
+    upto = F.col("_before") + F.sum("_c").over(Window.partitionBy("_g", "_b").orderBy("_v"))
+    return (
+        ranged.join(wanted, ["_g", "_b"]).withColumn("_last", upto)
+        .select("_g", "_v", "_c", "_last", F.inline("_targets"))
+        .where("_last - _c <= _t AND _t < _last")
+        .select(*[F.col("_g")[g].alias(g) for g in groups], (F.col("_i") * 10).cast("int").alias("percent"),
+                F.col("_v").alias(value_name))
     )
-    return below, found
 
 
 def approx_deciles(

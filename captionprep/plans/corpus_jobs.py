@@ -25,6 +25,7 @@ from captionprep.operators.corpus import (
     project_columns,
     rebalance,
     schema_comparison,
+    seeded_sort_key,
     shuffle_rows,
     shuffled_positions,
     survivor_order,
@@ -120,7 +121,8 @@ def merge_corpus_job(
         _tolerant(spark, tables_dir, MAIN), _tolerant(spark, tables_dir, ADDITIONAL), seed, partitions
     )
     write_once(merged, output)
-    return spark.read.parquet(output)
+    # Reading files back does not keep their order.
+    return spark.read.parquet(output).orderBy(seeded_sort_key(seed, KEY), *KEY)
 
 
 def attach_scores_job(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from captionprep.functions.text import code_point_length, millions_label, pieces
-from captionprep.operators.corpus import attach_scores, project_columns, union_all
+from captionprep.operators.corpus import union_all
 from captionprep.operators.languages import split_supported, with_supported_flag
 from captionprep.operators.stats import (
     SIZE_RANGES,
@@ -138,10 +138,13 @@ def exact_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nine exact deciles of the score over the scored rows of the main corpus."""
-    corpus = read_table(spark, tables_dir, "translated_main").select("hash")
-    scores = project_columns(read_table(spark, tables_dir, "aesthetic_scores"), ["hash", "prediction"])
-    scored = attach_scores(corpus, scores)
-    return _exact_deciles(scored, "prediction", value_name="prediction")
+    corpus = read_table(spark, tables_dir, "translated_main").groupBy("hash").agg(F.count(F.lit(1)).alias("rows"))
+    scores = read_table(spark, tables_dir, "aesthetic_scores").groupBy("hash", "prediction").agg(
+        F.count(F.lit(1)).alias("times")
+    )
+    # Counted before the join, so a hash held by very many rows is one row of it.
+    scored = corpus.join(scores, "hash").withColumn("n", F.col("rows") * F.col("times"))
+    return _exact_deciles(scored, "prediction", value_name="prediction", weight="n")
 
 
 def approx_score_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -597,20 +600,21 @@ def score_thresholds_by_language(spark: SparkSession, tables_dir: str) -> DataFr
 
     The rows are those of the score join as released (a hash scored twice gives
     two rows), so the counts say how much of each language a subset filtered at
-    a cut-off would keep.  The join splits hot hashes off, and the counts are one
-    partial-aggregated pass.
+    a cut-off would keep.  Both tables are counted per hash before the join, so a hash
+    held by very many rows is one row of it for each language.
     """
-    corpus = read_table(spark, tables_dir, "translated_main").select("LANGUAGE", "hash")
-    scores = project_columns(read_table(spark, tables_dir, "aesthetic_scores"), ["hash", "prediction"])
-    scored = attach_scores(corpus, scores)
+    corpus = read_table(spark, tables_dir, "translated_main").groupBy("LANGUAGE", "hash").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
     p = F.col("prediction")
-    return scored.groupBy("LANGUAGE").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
-        F.count(p).cast("bigint").alias("n_scored"),
-        *[
-            F.count_if(p >= F.lit(c)).cast("bigint").alias(f"n_at_least_{str(c).replace('.', '_')}")
-            for c in SCORE_CUTOFFS
-        ],
+    reached = {f"n_at_least_{str(c).replace('.', '_')}": F.count_if(p >= F.lit(c)) for c in SCORE_CUTOFFS}
+    counts = {"n_scored": F.count(p), **reached}
+    scores = read_table(spark, tables_dir, "aesthetic_scores").groupBy("hash").agg(
+        F.count(F.lit(1)).alias("times"), *[n.alias(name) for name, n in counts.items()]
+    )
+    return corpus.join(scores, "hash", "left").groupBy("LANGUAGE").agg(
+        F.sum(F.col("rows") * F.coalesce("times", F.lit(1))).alias("n_rows"),
+        *[F.sum(F.col("rows") * F.coalesce(name, F.lit(0))).alias(name) for name in counts],
     )
 
 

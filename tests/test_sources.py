@@ -95,9 +95,6 @@ def test_npy_row_ranges_read_by_offset(spark, tmp_path):
     np.save(sub / "txt_emb_1.npy", np.asfortranarray(c_order.astype(">f4")))
     np.save(sub / "txt_emb_2.npy", np.zeros((0, 3), dtype=np.float32))
     np.save(sub / "txt_emb_3.npy", np.arange(12, dtype=np.int32).reshape(4, 3))
-    # Made-up truncated file: a valid header promising more rows than stored.
-    full = (sub / "txt_emb_0.npy").read_bytes()
-    (sub / "txt_emb_4.npy").write_bytes(full[:-6])
     # Ranges of 4 rows of 3 half-precision values: 10 ranges for 37 rows.
     df = read_npy_embeddings(spark, str(root), range_bytes=24)
     got = {(r.part, r.row_index): tuple(r.embedding) for r in df.collect()}
@@ -106,6 +103,11 @@ def test_npy_row_ranges_read_by_offset(spark, tmp_path):
         assert got[(0, i)] == tuple(float(x) for x in c_order[i].astype(np.float32))
         assert got[(1, i)] == got[(0, i)]
     assert got[(3, 3)] == (9.0, 10.0, 11.0)
+    # Made-up truncated file: a valid header promising more rows than stored.
+    full = (sub / "txt_emb_0.npy").read_bytes()
+    (sub / "txt_emb_4.npy").write_bytes(full[:-6])
     rejected = rejected_npy_files(spark, str(root)).collect()
     assert [r.path.rsplit("/", 1)[1] for r in rejected] == ["txt_emb_4.npy"]
     assert "shorter" in rejected[0].rejected
+    with pytest.raises(Exception, match="shorter than its header"):
+        read_npy_embeddings(spark, str(root)).collect()

@@ -14,7 +14,6 @@ from captionprep.operators.stats import (
     count_rows_per_file,
     exact_deciles,
     range_counts,
-    resolve_deciles,
 )
 
 
@@ -72,7 +71,7 @@ def test_exact_deciles_heavy_ties_and_groups(spark):
             v = 0.5 if rng.random() < 0.34 else rng.gauss(0, 1)
             rows.append((g, v))
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {(r.g, r.percent): r.value for r in exact_deciles(df, "v", groups=["g"], accuracy=100, grid=10).collect()}
+    got = {(r.g, r.percent): r.value for r in exact_deciles(df, "v", groups=["g"], bucket_values=50).collect()}
     for g in ["a", "b", "c"]:
         want = brute_deciles([v for gg, v in rows if gg == g])
         assert [got[(g, p)] for p in range(10, 100, 10)] == want
@@ -93,19 +92,12 @@ def test_approx_deciles_rank_error_within_one_percent(spark):
             assert min(abs(p - t) for p in positions) <= math.ceil(0.01 * n)
 
 
-def test_exact_deciles_recover_from_wrong_brackets(spark):
-    values = [float(x % 50) for x in range(200)]
-    series = spark.createDataFrame([(0, v) for v in values], "_all int, _v double")
-    want = brute_deciles(values)
-    rows = []
-    for i in range(1, 10):
-        t = i * 20
-        # Bounds entirely above, entirely below, or on the wrong side of the target.
-        lo, hi = [(45.0, 49.0), (0.0, 1.0), (None, -1.0), (60.0, None), (None, None)][i % 5]
-        rows.append((0, i, t, lo, hi))
-    brackets = spark.createDataFrame(rows, "_all int, _i int, _t bigint, _lo double, _hi double")
-    got = {r.percent: r._v for r in resolve_deciles(series, ["_all"], brackets).collect()}
-    assert [got[p] for p in range(10, 100, 10)] == want
+def test_exact_deciles_of_weighted_rows_and_a_null_group(spark):
+    rows = [(None, 1.0, 5), (None, 2.0, 14), (None, 3.0, 0), ("a", 7.0, 1), ("a", None, 4)]
+    df = spark.createDataFrame(rows, "g string, v double, w long")
+    got = {(r.g, r.percent): r.value for r in exact_deciles(df, "v", ["g"], weight="w", bucket_values=1).collect()}
+    want = {None: brute_deciles([1.0] * 5 + [2.0] * 14), "a": [7.0] * 9}
+    assert got == {(g, 10 * i): v for g, values in want.items() for i, v in enumerate(values, 1)}
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -114,10 +106,9 @@ def test_exact_deciles_recover_from_wrong_brackets(spark):
         st.one_of(st.integers(-5, 5).map(float), st.floats(-1e6, 1e6, allow_nan=False), st.just(float("nan"))),
         max_size=300,
     ),
-    accuracy=st.sampled_from([1, 10, 100, 10_000]),
-    grid=st.sampled_from([2, 10, 1000]),
+    bucket_values=st.sampled_from([10, 100, 10_000]),
 )
-def test_exact_deciles_match_brute_force(spark, values, accuracy, grid):
-    got = deciles_of(spark, values, accuracy=accuracy, grid=grid)
+def test_exact_deciles_match_brute_force(spark, values, bucket_values):
+    got = deciles_of(spark, values, bucket_values=bucket_values)
     want = brute_deciles(values)
     assert [("nan" if math.isnan(v) else v) for v in got] == [("nan" if math.isnan(v) else v) for v in want]
