@@ -7,8 +7,9 @@ error that the codes make is stored with them, so this sum can rule a vector out
 loses one; what passes is compared by exact cosine.
 
 A vector close to the border of its list is looked for in the lists beyond the border as
-well.  Two vectors at the threshold differ in a direction that has little to do with the
-border, so a margin of a few standard deviations of that difference finds them.
+well.  Two vectors on either side of a border are at least as far apart as their distances
+to it together, so of any two linked vectors one lies within half the linking distance.
+That one finds the other, and the link is counted for both.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,6 @@ SAMPLE_ROWS = 20_000  # vectors that the centroids and codes are fitted on
 LIST_ROWS = 1_000  # vectors in a list on average
 SUBSPACES = 8
 CODES = 256
-MARGIN = 3.5  # standard deviations
 BLOCK_ROWS, BLOCK_QUERIES = 2_000, 20_000  # most that one comparison task holds, on average
 _STEP = 250  # queries compared at once
 
@@ -156,7 +157,7 @@ def link_vectors(
 def _compared(classes: DataFrame, fitted: Quantiser, dtype: str, min_cosine: float) -> DataFrame:
     """Rows of (node, n, root): links counted for a node, or a node and one it is connected to."""
     radius = float(np.sqrt(2 - 2 * min_cosine))
-    reach = MARGIN * radius / np.sqrt(fitted.centroids.shape[1])
+    reach = radius / 2 + 1e-9
 
     @F.arrow_udf("struct<list:int,codes:binary,missed:double,probes:array<int>>")
     def placed(vectors: pa.Array) -> pa.Array:
@@ -172,7 +173,8 @@ def _compared(classes: DataFrame, fitted: Quantiser, dtype: str, min_cosine: flo
             ["list", "codes", "missed", "probes"])
 
     index = stored(classes.withColumn("at", placed("vector")).select("node", "vector", "weight", "at.*"), "index")
-    asked = index.select("node", "vector", F.explode("probes").alias("list"))
+    asked = index.select(
+        "node", "vector", "weight", F.col("list").alias("home"), F.explode("probes").alias("list"))
     # A list that holds or draws more than a task should hold is dealt out in blocks.
     blocks = (
         index.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("row_blocks"))
@@ -186,7 +188,7 @@ def _compared(classes: DataFrame, fitted: Quantiser, dtype: str, min_cosine: flo
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
     stock = (
-        index.drop("probes").join(blocks, "list")
+        index.join(blocks, "list")
         .withColumn("row_block", block("row_blocks", 1)).withColumn("query_block", every("query_blocks"))
     )
     queries = (
@@ -203,11 +205,15 @@ def _compared(classes: DataFrame, fitted: Quantiser, dtype: str, min_cosine: flo
         q, x = (_unit(t["vector"].combine_chunks(), dtype) for t in (asked, stock))
         q_nodes, x_nodes, weights = (
             c.to_numpy() for c in (asked["node"], stock["node"], stock["weight"]))
+        q_weights, homes = asked["weight"].to_numpy(), asked["home"].to_numpy()
+        # Pairs of a stored vector and a list that it asks itself, each as one number.
+        probes, n_lists = stock["probes"].combine_chunks(), len(fitted.centroids)
+        asking = pc.list_parent_indices(probes).to_numpy() * n_lists + probes.flatten().to_numpy()
         codes = np.frombuffer(b"".join(stock["codes"].to_pylist()), np.uint8).reshape(len(x), -1)
         limits = (radius + stock["missed"].to_numpy() + 1e-9) ** 2
         nodes, places = np.unique(np.concatenate((q_nodes, x_nodes)), return_inverse=True)
         q_places, x_places = places[: len(q)], places[len(q) :]
-        labels, counts = np.arange(len(nodes)), np.zeros(len(q), np.int64)
+        labels, counts = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
         for at in range(0, len(q), _STEP):
             left = q[at : at + _STEP] - centroid
             distances = np.zeros((len(left), len(x)))
@@ -220,12 +226,14 @@ def _compared(classes: DataFrame, fitted: Quantiser, dtype: str, min_cosine: flo
                 a, b = near_q[part : part + 100_000], near_x[part : part + 100_000]
                 linked = (np.einsum("ij,ij->i", q[a], x[b]) >= min_cosine) & (q_nodes[a] != x_nodes[b])
                 a, b = a[linked], b[linked]
-                np.add.at(counts, a, weights[b])
+                np.add.at(counts, q_places[a], weights[b])
+                unasked = ~np.isin(b * n_lists + homes[a], asking)
+                np.add.at(counts, x_places[b[unasked]], q_weights[a[unasked]])
                 labels = _spread(q_places[a], x_places[b], labels)
         some, moved = counts > 0, labels != np.arange(len(nodes))
         zeros, nulls = np.zeros(int(moved.sum()), np.int64), pa.nulls(int(some.sum()), pa.int64())
         return pa.table({
-            "node": pa.array(np.concatenate((q_nodes[some], nodes[moved]))),
+            "node": pa.array(np.concatenate((nodes[some], nodes[moved]))),
             "n": pa.array(np.concatenate((counts[some], zeros))),
             "root": pa.concat_arrays([nulls, pa.array(nodes[labels[moved]])]),
         })

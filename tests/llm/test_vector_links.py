@@ -26,6 +26,16 @@ def test_links_equal_brute_force(spark):
     assert links.sum() > 1000
 
 
+def test_no_link_is_lost_where_few_directions_vary(spark):
+    draw = np.random.default_rng(5)
+    x = draw.normal(size=(9000, 32)) / np.arange(1, 33) ** 1.5
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(1) - 1
+    table = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in link_vectors(table).collect()}
+    assert [found[i] for i in range(len(x))] == links.tolist()
+
+
 def test_empty_and_unusable_tables(spark):
     table = spark.createDataFrame([(1, None), (None, [0.0])], "vec_id long, embedding array<double>")
     found = sorted((tuple(r) for r in link_vectors(table).collect()), key=str)
