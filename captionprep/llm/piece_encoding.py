@@ -2,9 +2,12 @@
 
 A BPE encoder merges neighbouring pieces, best merge first, from an agenda of candidates.
 With dropout some candidates are skipped when their turn comes, so one word is cut in
-several ways and a model trained on them learns how pieces are made up.  Here a keyed hash
-of the word and the candidate decides, not a random generator: the same seed gives the
-same ids on every run and machine, and another seed gives another segmentation.
+several ways and a model trained on them learns how pieces are made up.  A hash of the seed
+and the text starts the draws, and every word of the text has its own: the same seed gives
+the same ids on every run and machine, and a word is cut anew wherever it occurs.
+
+Most words skip nothing, and most others skip one or two candidates.  So cuts are kept by
+word and skipped candidates, as they turn up; any cut can still come up at any place.
 """
 
 from __future__ import annotations
@@ -24,11 +27,11 @@ from captionprep.config import path_join, ship_package
 from captionprep.llm.pieces import SPACE, Vocabulary, read_model, vocabulary
 
 DROPOUT = 0.1
-VARIANTS = 4  # ways in which one word can be cut under one seed
-CACHED_WORDS = 800_000  # kept in each Python worker, all variants together
+CACHED_CUTS = 600_000  # kept in each Python worker
 
 _WORDS = re.compile(r" *[^ ]+| +$")
-_SPAN = 1 << 64
+_DIGITS = 16  # binary digits of the dropout that count
+_DRAWN = 64  # candidates of a word that are drawn for at once
 
 
 def merge_ranks(vocab: Vocabulary) -> dict[str, int]:
@@ -36,8 +39,10 @@ def merge_ranks(vocab: Vocabulary) -> dict[str, int]:
     return {p: rank for rank, p in enumerate(sorted(vocab.ids, key=lambda p: -vocab.scores[vocab.ids[p]]))}
 
 
-def segment(word: str, vocab: Vocabulary, ranks: dict[str, int], dropout: float, key: int) -> array:
-    """Piece ids of one word with the spaces before it.
+def segment(word: str, vocab: Vocabulary, ranks: dict[str, int], skipped: int = 0) -> tuple[array, int]:
+    """Piece ids of one word with the spaces before it, and how many candidates had their turn.
+
+    Bit ``i`` of ``skipped`` says that the candidate whose turn comes as number ``i`` is skipped.
 
     A candidate on the agenda is one number: the rank of the piece it makes, then where its
     left part, its right part and the character behind them start.
@@ -49,14 +54,14 @@ def segment(word: str, vocab: Vocabulary, ranks: dict[str, int], dropout: float,
     agenda = [((ranks[text[i : i + 2]] << width | i) << width | i + 1) << width | i + 2
               for i in range(n - 1) if text[i : i + 2] in ranks]
     heapq.heapify(agenda)
-    threshold = int(dropout * _SPAN)
-    hashed = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"), key) if threshold else 0
+    turns = 0
     while agenda:
         candidate = heapq.heappop(agenda)
         end, right, left = candidate & here, candidate >> width & here, candidate >> 2 * width & here
         if ends[left] != right or ends[right] != end:
             continue  # one of the two parts has been merged since
-        if threshold and (hashed ^ candidate) * 0x9E3779B97F4A7C15 % _SPAN < threshold:
+        turns += 1
+        if skipped >> turns - 1 & 1:
             continue
         ends[left], ends[right] = end, 0
         if end < n:
@@ -76,21 +81,35 @@ def segment(word: str, vocab: Vocabulary, ranks: dict[str, int], dropout: float,
         else:  # a character outside the vocabulary, by its bytes
             found.extend(vocab.first_byte + b for b in word[at].encode("utf-8", "surrogatepass"))
         at = ends[at]
-    return found
+    return found, turns
 
 
-class _Words(dict):
-    """Ids of words as bytes, for one variant; filled as words turn up."""
+class _Cuts(dict):
+    """Ids of (word, skipped candidates) as bytes, and the later candidates as bits; filled as they turn up."""
 
-    def __init__(self, *how):
+    def __init__(self, vocab: Vocabulary, ranks: dict[str, int]):
         super().__init__()
-        self._how = how
+        self._how = vocab, ranks
+
+    def __missing__(self, key: tuple[str, int]) -> tuple[bytes, int]:
+        word, skipped = key
+        ids, turns = segment(word, *self._how, skipped)
+        cut = ids.tobytes(), (1 << turns) - (1 << skipped.bit_length())
+        if len(self) < CACHED_CUTS:
+            self[key] = cut
+        return cut
+
 
-    def __missing__(self, word: str) -> bytes:
-        ids = segment(word, *self._how).tobytes()
-        if len(self) < CACHED_WORDS // VARIANTS:
-            self[word] = ids
-        return ids
+def _skips(n: int, dropout: float, key: int) -> list[int]:
+    """``n`` numbers of 64 bits, each bit set with the probability ``dropout``."""
+    digits = round(dropout * (1 << _DIGITS))
+    if digits >> _DIGITS:
+        return [(1 << _DRAWN) - 1] * n
+    drawn = np.random.PCG64(key).random_raw(_DIGITS * n).reshape(_DIGITS, n)
+    bits = np.zeros(n, np.uint64)
+    for i, row in enumerate(drawn):  # from the last digit to the first, each halves what came before
+        bits = bits | row if digits >> i & 1 else bits & row
+    return bits.tolist()
 
 
 class PieceEncoder:
@@ -98,15 +117,14 @@ class PieceEncoder:
 
     def __init__(self, model: bytes, dropout: float = DROPOUT, seed: int = 0):
         self.vocab = vocabulary(model)
-        ranks = merge_ranks(self.vocab)
-        keys = [(seed * VARIANTS + v) % _SPAN for v in range(VARIANTS)]
-        self._tables = [_Words(self.vocab, ranks, dropout, key) for key in keys]
+        self._cuts = _Cuts(self.vocab, merge_ranks(self.vocab))
+        self._dropout, self._seed = dropout, seed
         first, pieces = self.vocab.first_byte, self.vocab.pieces
         self._bytes = [piece.replace(SPACE, " ").encode() for piece in pieces]
         self._bytes[first : first + 256] = [bytes([b]) for b in range(256)]
 
     def encode(self, text: str, key: int = 0) -> bytes:
-        """Ids as little-endian 32-bit integers.  ``key`` shifts which variant a word gets."""
+        """Ids as little-endian 32-bit integers.  Another ``key`` cuts the same text anew."""
         if not text:
             return b""
         text = " " + text
@@ -114,10 +132,21 @@ class PieceEncoder:
             words = _WORDS.findall(text)
         else:
             words = text.replace(" ", "\0 ").split("\0")[1:]
-        found = [b""] * len(words)
-        for v in range(VARIANTS):
-            table = self._tables[(v + key) % VARIANTS]
-            found[v::VARIANTS] = map(table.__getitem__, words[v::VARIANTS])
+        cuts = self._cuts
+        if not self._dropout:
+            return b"".join([cuts[word, 0][0] for word in words])
+        start = xxhash.xxh3_64_intdigest(f"{self._seed} {key}{text}".encode("utf-8", "surrogatepass"))
+        found = []
+        for at, (word, skips) in enumerate(zip(words, _skips(len(words), self._dropout, start))):
+            if len(word) > _DRAWN // 3:  # a word has fewer than three candidates for each character
+                more = _skips(3 * len(word) // _DRAWN + 1, self._dropout, start + at + 1)
+                skips = int.from_bytes(np.array(more, "<u8").tobytes(), "little")
+            skipped = 0
+            ids, later = cuts[word, 0]
+            while hit := skips & later:
+                skipped |= hit & -hit
+                ids, later = cuts[word, skipped]
+            found.append(ids)
         return b"".join(found)
 
     def decode(self, ids) -> str:
@@ -140,7 +169,7 @@ def piece_ids(text, model: bytes, dropout: float = DROPOUT, seed: int = 0) -> Co
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
         encoder = _encoder(model, dropout, seed)
-        found = [encoder.encode(t.as_py(), len(t.as_py())) if t.is_valid else b"" for t in texts]
+        found = [encoder.encode(t.as_py()) if t.is_valid else b"" for t in texts]
         ends = np.cumsum([0] + [len(x) // 4 for x in found]).astype(np.int32)
         mask = pa.array([not t.is_valid for t in texts], pa.bool_())
         values = pa.array(np.frombuffer(b"".join(found), "<i4"))

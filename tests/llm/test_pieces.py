@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from captionprep.llm.piece_encoding import PieceEncoder, piece_ids, piece_text
+from captionprep.llm.piece_encoding import PieceEncoder, _skips, piece_ids, piece_text
 from captionprep.llm.pieces import SPACE, read_model
 from captionprep.llm.token_counts import WordCounts, token_count
 
@@ -63,6 +63,16 @@ def test_dropout_varies_and_decodes():
     assert encoders[0].encode(ODD[-2]) != encoders[2].encode(ODD[-2])
 
 
+def test_a_word_is_cut_anew_wherever_it_occurs():
+    encoder, word = PieceEncoder(read_model(), 0.1), "extraordinary"
+    texts = [f"{i} {word} {word}" for i in range(2000)]
+    pieces = [encoder.encode(t) for t in texts]
+    ways = {p[-20:] for p in pieces}
+    plain = PieceEncoder(read_model(), 0.0).encode(word)
+    assert len(ways) > 20 and 0.2 < sum(p.endswith(plain) for p in pieces) / len(texts) < 0.9
+    assert np.mean([bin(x).count("1") for x in _skips(10_000, 0.1, 3)]) == pytest.approx(6.4, rel=0.02)
+
+
 def test_columns_over_odd_rows(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate([*ODD, None, None])], "i int, text string")
     ids = docs.withColumn("ids", piece_ids("text", read_model(), 0.5, 7))
