@@ -4,25 +4,38 @@ Lines such as notices and menus recur across documents with small changes: a dat
 a number.  A shallow tree sorts lines by their number of words and then by their first
 words, where digits stand for any digits.  The lines that meet in a leaf share a template:
 at each position the word that most of them have, or a gap where they differ.  A line is
-boilerplate if it follows the template of its leaf and the leaf's lines turn up between
-ever different neighbours.  Copies of a whole document bring their neighbours with them,
-so a document that was copied a thousand times is not mistaken for a thousand notices.
+boilerplate if it follows the template of its leaf and the leaf turns up in different
+documents.
+
+Copies, exact or changed a little, are one document.  Seen from a notice, a document's own
+lines are those that are much rarer than the notice, in their phrases as well, since a line
+with a changed word still has other phrases in common with its copies.  A changed copy has
+hardly any such lines, so it speaks for none of its lines, and copies of a document with a
+notice share their own lines, so they speak for the notice once.  Neighbouring lines play no
+part, so all lines of a longer notice are judged alike.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from captionprep.config import path_join
 from captionprep.llm.graph import stored
 
 LEADING_WORDS = 3
-MIN_SURROUNDINGS = 10  # different pairs of neighbouring lines
-MIN_SHARE = 0.5  # of a leaf's lines: different surroundings, and a word's share at its position
+MIN_DOCUMENTS = 10  # different documents that a leaf turns up in
+MIN_OWN = 0.5  # of a document's characters, in lines that are much rarer than the one in question
+RARER = 3  # halvings that make a line much rarer
+PHRASE_LENGTH = 20  # characters; shorter phrases recur by chance
+MIN_SHARE = 0.5  # of a leaf's lines that have the same word at a position
 MIN_FIXED = 0.7  # of a template's positions and of a line's words that agree with it
 
 _BLANK = r"^\s*$"
+# Phrases end where the text says so, not after a number of words, so that a word put in moves no other end.
+_PHRASE_ENDS = r"[.,;:!?] *| (?=[a-dA-D])"
 
 
 def _leaf(line: Column) -> Column:
@@ -33,31 +46,62 @@ def _leaf(line: Column) -> Column:
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """Rows of (text_hash, line, leaf, around) for the lines of each text that are not blank."""
+    """Rows of (text_hash, line, leaf) for the lines of each text that are not blank."""
     lines = F.filter(F.split("text", "\n"), lambda x: ~x.rlike(_BLANK))
-    placed = texts.select("text_hash", lines.alias("lines")).withColumn(
-        "leaves", F.transform("lines", _leaf))
-    with_neighbours = F.transform("lines", lambda line, i: F.struct(
-        line.alias("line"), F.get("leaves", i).alias("leaf"),
-        F.xxhash64(F.get("leaves", i - 1), F.lit("|"), F.get("leaves", i + 1)).alias("around")))
-    return placed.select("text_hash", F.inline(with_neighbours))
+    return texts.select("text_hash", F.explode(lines).alias("line")).withColumn("leaf", _leaf(F.col("line")))
+
+
+def _marks(line: Column) -> Column:
+    """Hashes that copies of a line have in common: its leaf first, then its longer phrases."""
+    phrases = F.filter(F.split(line, _PHRASE_ENDS), lambda x: F.length(x) >= PHRASE_LENGTH)
+    return F.concat(F.array(_leaf(line)), F.transform(phrases, lambda x: F.xxhash64(x)))
+
+
+def _spread_leaves(texts: DataFrame) -> DataFrame:
+    """The leaves that turn up in at least ``MIN_DOCUMENTS`` different documents."""
+    lines = F.array_distinct(F.filter(F.split("text", "\n"), lambda x: ~x.rlike(_BLANK)))
+    marked = texts.select("text_hash", F.transform(
+        lines, lambda x: F.struct(F.length(x).alias("size"), _marks(x).alias("marks"))).alias("lines"))
+    marked = stored(marked.where(F.size("lines") > 0).dropDuplicates(["text_hash"]), "line-marks")
+    # A mark's level is how often its number of texts can be halved.  Most marks have one text.
+    shared = (
+        marked.select(F.explode(F.array_distinct(F.flatten("lines.marks"))).alias("mark"))
+        .groupBy("mark").agg(F.count("*").alias("n")).where("n > 1")
+        .select("mark", F.floor(F.log2("n")).cast("int").alias("level"))
+    )
+    length = F.aggregate("lines.size", F.lit(0), lambda a, b: a + b)
+    placed = marked.select("text_hash", length.alias("length"), F.posexplode("lines").alias("at", "line")).select(
+        "text_hash", "length", "at", "line.size", F.col("line.marks")[0].alias("leaf"), F.explode("line.marks").alias("mark"))
+    levels = (
+        placed.join(stored(shared, "shared-marks"), "mark").groupBy("text_hash", "length", "at", "size", "leaf")
+        .agg(F.max(F.struct("level", "mark")).alias("top"))
+        .groupBy("text_hash", "length", F.col("top.level").alias("level"))
+        .agg(F.collect_set("leaf").alias("leaves"), F.sum("size").alias("n"), F.min("top.mark").alias("mark"))
+    )
+    by_level = Window.partitionBy("text_hash").orderBy("level")
+    rarer = by_level.rangeBetween(Window.unboundedPreceding, -RARER)
+    others = by_level.rangeBetween(1 - RARER, Window.unboundedFollowing)
+    # Copies have the most frequent of their own lines in common, whatever was changed in each.
+    judged = levels.withColumn("own", F.col("length") - F.sum("n").over(others)).withColumn(
+        "document", F.coalesce(F.last("mark").over(rarer), "text_hash"))
+    return (
+        judged.where((F.col("own") >= MIN_OWN * F.col("length"))
+                     & (F.col("level") >= int(math.log2(MIN_DOCUMENTS))))
+        .select(F.explode("leaves").alias("leaf"), "document").distinct()
+        .groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_DOCUMENTS).select("leaf")
+    )
 
 
 def recurring_lines(documents: DataFrame, text: str = "text") -> DataFrame:
     """Rows of (text_hash, line_hash): the boilerplate lines of each distinct text."""
     texts = documents.select(F.col(text).alias("text")).withColumn("text_hash", F.xxhash64("text"))
     lines = _lines(texts)
-    leaves = (
-        lines.groupBy("leaf", "around").agg(F.count("*").alias("n"))
-        .groupBy("leaf").agg(F.count("*").alias("surroundings"), F.sum("n").alias("n_leaf"))
-        .where((F.col("surroundings") >= MIN_SURROUNDINGS)
-               & (F.col("surroundings") >= MIN_SHARE * F.col("n_leaf")))
-        .select("leaf", "n_leaf")
-    )
     # Few leaves are left.  Stored, their size is known, and most lines go before any line moves.
-    leaves = stored(leaves, "leaves")
-    # Equal lines are counted together before anything is compared.
-    distinct = lines.join(leaves, "leaf").groupBy("leaf", "n_leaf", "line").agg(F.count("*").alias("n"))
+    leaves = stored(_spread_leaves(texts), "leaves")
+    # Equal lines are counted together before anything is compared, those of equal texts once.
+    distinct = lines.join(leaves, "leaf").distinct().groupBy("leaf", "line").agg(F.count("*").alias("n"))
+    distinct = stored(distinct, "leaf-lines")
+    distinct = distinct.join(distinct.groupBy("leaf").agg(F.sum("n").alias("n_leaf")), "leaf")
     words = distinct.select("leaf", "n_leaf", "n", F.posexplode(F.split("line", " ")).alias("at", "word"))
     fixed = (
         words.withColumn("word", F.regexp_replace("word", r"\d+", "0"))

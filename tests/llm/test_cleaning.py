@@ -58,6 +58,15 @@ def test_boilerplate_goes_and_copied_documents_stay(spark):
     assert drop_recurring_lines(table.limit(0)).count() == 0
 
 
+NOTICE = "\n".join(["All rights reserved by the owners", "Les.", "Printed on paper", "Ask before you copy this"])
+
+
+def test_all_lines_of_a_notice_go(spark):
+    own = ["\n".join(" ".join(words(12)) for _ in range(3)) for _ in range(40)]
+    table = spark.createDataFrame([(f"{t}\n{NOTICE}",) for t in own], "text string")
+    assert {r.text for r in drop_recurring_lines(table).collect()} == set(own)
+
+
 def test_pipeline_over_ordinary_and_odd_tables(spark, sf0001, odd):
     for folder in (sf0001, odd):
         before = spark.read.parquet(f"{folder}/documents.parquet")
