@@ -67,6 +67,20 @@ def test_all_lines_of_a_notice_go(spark):
     assert {r.text for r in drop_recurring_lines(table).collect()} == set(own)
 
 
+def test_copies_neither_protect_a_notice_nor_count_as_documents(spark):
+    copied = [" ".join(words(12)) for _ in range(12)]
+    changed = []
+    for i in range(120):
+        changed.append(list(copied))
+        changed[-1][i % 12] = " ".join(words(12))
+    line = "Posted by the owners of this forum"
+    own = [(" ".join(words(12)), " ".join(words(12))) for _ in range(40)]
+    docs = [f"{a}\n{line}\n{b}" for a, b in own] + ["\n".join([*x, line]) for x in changed]
+    table = spark.createDataFrame([(t,) for t in docs + docs[40:41] * 200], "text string")
+    cleaned = {r.text for r in drop_recurring_lines(table).collect()}
+    assert cleaned == {*(f"{a}\n{b}" for a, b in own), *("\n".join(x) for x in changed)}
+
+
 def test_pipeline_over_ordinary_and_odd_tables(spark, sf0001, odd):
     for folder in (sf0001, odd):
         before = spark.read.parquet(f"{folder}/documents.parquet")
