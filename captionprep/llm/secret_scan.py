@@ -10,11 +10,11 @@ reported where it stands in the document.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import lzma
 import re
 import zlib
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +34,7 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _SHORTEST_VALUE = 6
+_FILLING = re.compile(rb"([0-9a-f])\1{15,}")  # one digit over and over: binary data, not a key
 
 _ESCAPES = re.compile(
     r"(?P<url>(?:%[0-9A-Fa-f]{2})+)|(?P<utf16>(?:\\u[0-9A-Fa-f]{4})+)"
@@ -41,7 +42,14 @@ _ESCAPES = re.compile(
     r"|&#[xX](?P<hexref>[0-9A-Fa-f]{1,6});|&#(?P<ref>[0-9]{1,7});"
 )
 # The shortest secret, "token=" and six characters, takes 16 characters in base64.
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[ \t]*[A-Za-z0-9+/_-]+)*={0,2}")
+_PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh|\xfd7zXZ\x00|\x28\xb5\x2f\xfd")
+# Valid UTF-8 without control characters, long enough for the shortest secret.
+_READABLE = re.compile(
+    rb"(?:[\t\r\n -~]|[\xc2-\xdf][\x80-\xbf]|\xe0[\xa0-\xbf][\x80-\xbf]|\xed[\x80-\x9f][\x80-\xbf]"
+    rb"|[\xe1-\xec\xee\xef][\x80-\xbf]{2}|\xf0[\x90-\xbf][\x80-\xbf]{2}|[\xf1-\xf3][\x80-\xbf]{3}"
+    rb"|\xf4[\x80-\x8f][\x80-\xbf]{2}){12,}"
+)
 _STANDARD = str.maketrans("-_", "+/")
 MAX_LAYER_BYTES = 64 << 20
 
@@ -134,43 +142,49 @@ def _decompressed(data: bytes, limit: int) -> bytes | None:
         return None
 
 
-def _plain_text(data: bytes) -> str | None:
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(c.isprintable() or c in "\t\r\n" for c in text) else None
+def _opened(data: bytes, limit: int) -> Iterator[tuple[int | None, bytes]]:
+    """``data`` and all that is compressed in it, each with the place in ``data`` where that starts."""
+    work, seen = [(None, data)], set()
+    while work:
+        at, part = work.pop()
+        yield at, part
+        for m in _PACKED.finditer(part):
+            inner = _decompressed(part[m.start() :], limit)
+            if inner and inner not in seen:
+                seen.add(inner)
+                work.append((m.start() if at is None else at, inner))
 
 
 def _decoded(layer: _Layer, limit: int) -> list[_Layer]:
-    """A layer for each base64 run that holds text, compressed or not."""
+    """A layer for each readable stretch in the base64 runs, compressed or not."""
     found = []
     for m in _BASE64.finditer(layer.text):
-        run = m[0].rstrip("=").translate(_STANDARD)
+        run = m[0].rstrip("=")
+        if "\n" in run:  # wrapped over lines
+            places = np.array([i for i, c in enumerate(run) if not c.isspace()])
+            run = "".join(run.split())
+        else:
+            places = np.arange(len(run))
+        places, run = places + m.start(), run.translate(_STANDARD)
         for skipped in range(4):  # other letters can stand right before the encoded part
             part = run[skipped:]
             part = part[: len(part) - (len(part) % 4 == 1)]
-            try:
-                data = base64.b64decode(part + "=" * (-len(part) % 4))
-            except binascii.Error:
-                continue
-            packed, seen = False, set()
-            while data not in seen and (inner := _decompressed(data, limit)) is not None:
-                seen.add(data)
-                data, packed = inner, True
-            if (text := _plain_text(data)) is None:
-                continue
-            begin, end = m.start() + skipped, m.end()
-            if packed:
-                starts, ends = np.full(len(text), begin), np.full(len(text), end)
-            else:
-                offsets = np.cumsum([0] + [len(c.encode()) for c in text])
-                starts = begin + offsets[:-1] * 4 // 3
-                ends = begin - (-offsets[1:] * 4 // 3)
-            if layer.starts is not None:
-                starts, ends = layer.starts[starts], layer.ends[ends - 1]
-            found.append(_Layer(text, starts, ends, layer.depth + 1))
-            break
+            data = base64.b64decode(part + "=" * (-len(part) % 4))
+            for packed_at, plain in _opened(data, limit):
+                if packed_at is None:
+                    plain = _FILLING.sub(lambda x: bytes(len(x[0])), plain)
+                for stretch in _READABLE.finditer(plain):
+                    text = stretch[0].decode("utf-8")
+                    if packed_at is not None:
+                        begin = places[skipped + packed_at * 4 // 3]
+                        starts, ends = np.full(len(text), begin), np.full(len(text), m.end())
+                    else:
+                        offsets = stretch.start() + np.cumsum([0] + [len(c.encode()) for c in text])
+                        starts = places[skipped + offsets[:-1] * 4 // 3]
+                        ends = places[skipped - (-offsets[1:] * 4 // 3) - 1] + 1
+                    if layer.starts is not None:
+                        starts, ends = layer.starts[starts], layer.ends[ends - 1]
+                    found.append(_Layer(text, starts, ends, layer.depth + 1))
     return found
 
 
