@@ -49,3 +49,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         result = rounds.pop().join(later, "root", "left").select(
             "node", F.coalesce("last", "root").alias("root"))
     return result
+
+
+def spare_names(rows: DataFrame, *wanted: str) -> list[str]:
+    """Column names like the wanted ones that no column of ``rows`` has, in any case of letters."""
+    taken, found = {c.lower() for c in rows.columns}, []
+    for name in wanted:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        found.append(name)
+    return found
