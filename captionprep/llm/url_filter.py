@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from captionprep.config import path_join
-from captionprep.llm.graph import spare_names
+from captionprep.llm.graph import spare_names, stored
 
 BITS_PER_ADDRESS = 16
 BITS_SET = 4  # of the 64 in an address's block
@@ -113,7 +113,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", unlisted: s
     # Addresses that no rule can tell apart are judged once: the end of the host and the
     # beginning of the path, as far as any rule reaches.
     host, path = host_and_path(F.col(f"`{url}`"))
-    (place,) = spare_names(pages, "place")
+    place, best, fits, says = spare_names(pages, "place", "best", "fits", "says")
     reach = _folder(path, F.least(_slashes(path), F.lit(depth)))
     if page_depth:  # some rules name single pages
         reach = F.when(_slashes(path) <= page_depth, path).otherwise(reach)
@@ -130,15 +130,18 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", unlisted: s
     blocks = bloom_filter(listed.select("rule"), n_blocks).scalar()
     possible = looked_up.where(may_hold(blocks, F.col("rule"), n_blocks))
     exact = possible.join(listed.hint("broadcast" if n_bytes <= BROADCAST_BYTES else "shuffle_hash"), "rule")
-    best = exact.groupBy(F.col("at").alias(place)).agg(
-        F.max(F.struct(F.length("rule").alias("length"), "of_host", "rule", "verdict")).alias("best"))
+    # Most lists fit few of the places: then the pages stay where they are.
+    best = stored(exact.groupBy(F.col("at").alias(place)).agg(
+        F.max(F.struct(F.length("rule").alias("length"), "of_host", "rule", "verdict")).alias(best)
+    ).select(place, f"{best}.rule", f"{best}.verdict").toDF(place, fits, says), "url-verdicts")
+    n_bytes = best.agg(F.sum(F.octet_length(F.concat(*best.columns)))).first()[0] or 0
+    if n_bytes <= BROADCAST_BYTES:
+        best = F.broadcast(best)
 
     kept = [F.col(f"`{c}`") for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
-    (best_name,) = spare_names(pages, "best")
-    judged = pages.withColumn(place, at).join(best.withColumnRenamed("best", best_name), place, "left")
-    return judged.select(
-        *kept, host.alias("host"), path.alias("path"), F.col(f"{best_name}.rule").alias("rule"),
-        F.coalesce(f"{best_name}.verdict", F.lit(unlisted)).alias("verdict"))
+    return pages.withColumn(place, at).join(best, place, "left").select(
+        *kept, host.alias("host"), path.alias("path"), F.col(fits).alias("rule"),
+        F.coalesce(says, F.lit(unlisted)).alias("verdict"))
 
 
 def judge_pages(spark: SparkSession, tables_dir: str, rules: DataFrame | None = None) -> DataFrame:
