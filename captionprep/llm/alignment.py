@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 
 _ALIGNED = 1_000_000  # characters of text that are aligned together
 _BLOCK = 16_000_000  # characters of text whose links are looked up together
-_KNOWN = 300_000  # words that a Python worker keeps
+_KNOWN = 500_000  # words that a Python worker keeps
 _IDS = 1 << 16  # more than either vocabulary has
 
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups string, links binary, block long"
@@ -72,31 +73,36 @@ class BothTokenizers:
         self.widths = [np.zeros(_IDS, np.uint32) for _ in "ab"]
         for widths, tokens in zip(self.widths, self.tokens):
             widths[list(tokens)] = [len(token) for token in tokens.values()]
-        self._known: dict[str, tuple[bytes, bytes] | None] = {}
-
-    def _encoded(self, words: list[str]) -> Iterator[tuple[bytes, bytes] | None]:
-        ours, theirs = self.tokens
-        # A word begins with a space, which the second tokenizer adds by itself.
-        for word, b in zip(words, self._b.encode([w[1:] for w in words], num_threads=1)):
-            a, plain = self._a.encode_ordinary(word), word.encode()
-            if word == " ":  # at the end of a text
-                b = self._space
-            same = b"".join([ours[i] for i in a]) == plain == b"".join([theirs[i] for i in b])
-            yield (np.array(a, "<u2").tobytes(), np.array(b, "<u2").tobytes()) if same else None
+        self._known: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
+        self._changed: set[str] = set()  # words that are not given back as they are
+
+    def _learn(self, words: list[str]) -> None:
+        # A word begins with a space, which the second tokenizer adds by itself, but for the
+        # last space of a text.
+        both = ([self._a.encode_ordinary(word) for word in words],
+                [self._space if word == " " else ids
+                 for word, ids in zip(words, self._b.encode([w[1:] for w in words], num_threads=1))])
+        for found, tokens, known in zip(both, self.tokens, self._known):
+            ids = array("H", chain.from_iterable(found))
+            if b"".join(map(tokens.__getitem__, ids)) != "".join(words).encode():
+                self._changed |= {word for word, own in zip(words, found)
+                                  if b"".join([tokens[i] for i in own]) != word.encode()}
+            ends, ids = [0, *accumulate(len(x) * 2 for x in found)], ids.tobytes()
+            known.update(zip(words, [ids[start:end] for start, end in pairwise(ends)]))
 
     def encode(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
         """Ids of each text as 16-bit integers; none if one of the tokenizers does not give its bytes back."""
         cut = [words_of(" " + text) if text else [] for text in texts]
-        new = list(set(chain.from_iterable(cut)).difference(self._known))
-        if len(self._known) + len(new) > _KNOWN:
-            self._known.clear()
-            new = list(set(chain.from_iterable(cut)))
-        self._known.update(zip(new, self._encoded(new)))
+        a, b = self._known
+        new = set(chain.from_iterable(cut)).difference(a)
+        if len(a) + len(new) > _KNOWN:
+            a.clear(), b.clear(), self._changed.clear()
+            new = set(chain.from_iterable(cut))
+        self._learn(list(new))
         for words in cut:
-            found = [self._known[word] for word in words]
-            if None in found:
-                found = []
-            yield b"".join([a for a, _ in found]), b"".join([b for _, b in found])
+            if self._changed and not self._changed.isdisjoint(words):
+                words = []
+            yield b"".join(map(a.__getitem__, words)), b"".join(map(b.__getitem__, words))
 
 
 def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,18 +117,15 @@ def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         elif a[i] > b[j]:
             j += 1
         else:
-            start, shift, step = i, 4 * (j - i), 1
-            i += 1
-            while a[i] == b[j + i - start] and ours[4 * i : 4 * (i + step)] == theirs[
-                    4 * i + shift : 4 * (i + step) + shift]:
-                i += step
-                step *= 2
+            start, first, step = i, j, 1
+            i, j = i + 1, j + 1
+            while a[i] == b[j] and ours[4 * i : 4 * (i + step)] == theirs[4 * j : 4 * (j + step)]:
+                i, j, step = i + step, j + step, step * 2
             while step > 1:  # the last step went too far: find the end of the stretch within it
                 step //= 2
-                if ours[4 * i : 4 * (i + step)] == theirs[4 * i + shift : 4 * (i + step) + shift]:
-                    i += step
-            runs.append((start, j, i - start))
-            j += i - start
+                if ours[4 * i : 4 * (i + step)] == theirs[4 * j : 4 * (j + step)]:
+                    i, j = i + step, j + step
+            runs += start, first, i - start
     starts, others, lengths = np.array(runs, np.int64).reshape(-1, 3).T
     within = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     return np.repeat(starts, lengths) + within, np.repeat(others, lengths) + within
