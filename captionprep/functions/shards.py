@@ -50,22 +50,23 @@ def build_object_name(source_file, shard_id) -> Column:
     )
 
 
-# A finished shard object: any text, an underscore, ASCII digits, '.parquet'.
-OBJECT_NAME_PATTERN = r"^(.*)_([0-9]+)\.parquet$"
+# A shard object's whole name: any text, an underscore, ASCII digits, '.parquet'.
+OBJECT_NAME_PATTERN = r"(?s)^(.*)_([0-9]+)\.parquet\z"
 
 
 def parse_object_name(object_name) -> tuple[Column, Column]:
-    """Split an object name into (source_file, shard_id), both NULL when it is no shard's name.
+    """Split an object name into (source_file, shard_id), both NULL when it does not parse.
 
-    The greedy first group makes the last underscore before the digits the split
-    point.  A name counts only if the two parts give exactly that name again, so
-    leading zeros, a trailing newline or a number beyond the int range give NULL.
+    The last underscore before the digits is the split point.  Digits may have leading
+    zeros; a number beyond the int range gives NULL.
     """
     name = _col(object_name)
     matches = name.rlike(OBJECT_NAME_PATTERN)
-    digits = F.regexp_extract(name, OBJECT_NAME_PATTERN, 2)
-    source = F.regexp_extract(name, OBJECT_NAME_PATTERN, 1)
-    number = digits.try_cast("int")
-    shard_id = F.when(matches & (build_object_name(source, number) == name), number)
-    source_file = F.when(shard_id.isNotNull(), source)
+    shard_id = F.when(matches, F.regexp_extract(name, OBJECT_NAME_PATTERN, 2).try_cast("int"))
+    source_file = F.when(shard_id.isNotNull(), F.regexp_extract(name, OBJECT_NAME_PATTERN, 1))
     return source_file, shard_id
+
+
+def is_exact_name(object_name, source_file, shard_id) -> Column:
+    """True for the name that a shard's object is written under, not for others that parse like it."""
+    return F.coalesce(build_object_name(source_file, shard_id) == _col(object_name), F.lit(False))

@@ -29,3 +29,21 @@ def millions_label(n) -> Column:
 def pieces(c) -> Column:
     """Split at every U+0020 space, keeping empty pieces."""
     return F.split(_col(c), " ", -1)
+
+
+def translation_failures(text="TEXT", translation="ENG_TEXT") -> dict[str, Column]:
+    """What can be wrong with a translation, each as a condition that is never NULL.
+
+    ``missing``: none for a text; ``empty`` or ``unchanged``: of a text that is not empty;
+    ``repeated``: one word eight times or more and nothing else.
+    """
+    text, translation = _col(text), _col(translation)
+    words = pieces(translation)
+    first = F.element_at(words, 1)
+    found = {
+        "missing": text.isNotNull() & translation.isNull(),
+        "empty": (text != "") & (translation == ""),
+        "unchanged": (text != "") & (translation == text),
+        "repeated": (F.size(words) >= 8) & (first != "") & F.forall(words, lambda word: word == first),
+    }
+    return {kind: F.coalesce(condition, F.lit(False)) for kind, condition in found.items()}

@@ -145,8 +145,10 @@ def append_new_rows(
 
     Existing rows are never replaced.  Batch columns are matched by name; columns
     the batch lacks are NULL.  Key equality treats NULL as equal to NULL (a
-    null-safe anti-join), matching the dedup rule.
+    null-safe anti-join), matching the dedup rule.  A column with another type in the batch
+    is an error.
     """
+    check_mergeable(existing, batch)
     keys = list(keys)
     batch = existing.limit(0).unionByName(batch, allowMissingColumns=True)
     fresh = dedup_by_key(batch, keys, order_by)

@@ -9,12 +9,15 @@ of the corpus spreads over many tasks when the join shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from captionprep.functions.shards import (
     build_object_name,
     contiguous_shard,
+    is_exact_name,
     parse_object_name,
     shards_for_size,
 )
@@ -75,17 +78,19 @@ def assign_shards(
     file_col: str = FILE,
     pos_col: str = POS,
     layout: DataFrame | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Label every row with ``shard_id`` and ``n_shards`` of its file's contiguous layout.
 
     Assign shards before any row filter: positions and counts must describe the
-    whole file.  ``layout`` may be given when already computed.
+    whole file.  ``layout`` may be given when already computed; the columns of it named in
+    ``keep`` are added too.
     """
     if layout is None:
         layout = shard_layout(df, n_shards, target_rows, file_col, pos_col)
     last_block = F.floor(F.coalesce("last_pos", F.lit(0)) / BLOCK_ROWS)
     blocks = layout.select(
-        file_col, F.col("n_rows").alias("_file_rows"), "n_shards",
+        file_col, F.col("n_rows").alias("_file_rows"), "n_shards", *keep,
         F.explode(F.sequence(F.lit(0).cast("bigint"), last_block)).alias("_block"),
     )
     block = F.floor(F.coalesce(pos_col, F.lit(0)) / BLOCK_ROWS)
@@ -95,9 +100,33 @@ def assign_shards(
         *cols,
         contiguous_shard(pos_col, "_file_rows", "n_shards").alias("shard_id"),
         F.col("n_shards").cast("int").alias("n_shards"),
+        *keep,
     )
 
 
+def deal_out(
+    df: DataFrame,
+    layout: DataFrame,
+    rows_per_task: int,
+    min_tasks: int = 1,
+    file_col: str = FILE,
+    pos_col: str = POS,
+) -> DataFrame:
+    """Rows with ``shard_id``, dealt out in even stretches of consecutive positions.
+
+    A row's task follows from its file's place among the files and its position, so there is
+    no sampling pass over the rows, a large file spreads over many tasks, and each task holds
+    a few neighbouring shards.
+    """
+    total = layout.agg(F.sum("n_rows")).first()[0] or 0
+    tasks = max(1, int(min_tasks), -(-total // int(rows_per_task)))
+    before = F.sum("n_rows").over(Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1))
+    layout = layout.withColumn("_before", F.coalesce(before, F.lit(0)))
+    rows = assign_shards(df, file_col=file_col, pos_col=pos_col, layout=layout, keep=["_before"]).drop("n_shards")
+    place = F.floor((F.col("_before") + F.coalesce(pos_col, F.lit(0))) * tasks / F.lit(max(1, total)))
+    return rows.repartitionById(tasks, F.least(place, F.lit(tasks - 1)).cast("int")).drop("_before")
+
+
 def shard_sizes(layout: DataFrame, file_col: str = FILE) -> DataFrame:
     """Every shard of a layout with its row range: source_file, shard_id, n_rows, first_row, last_row.
 
@@ -129,14 +158,14 @@ def shard_sizes(layout: DataFrame, file_col: str = FILE) -> DataFrame:
 def listing_manifest(listing: DataFrame, name_col: str = "object_name") -> DataFrame:
     """Parse a bucket listing into finished shards.
 
-    Names that are not ``<file>_<digits>.parquet`` (markers, temporary objects,
-    non-numeric shards) drop out; a name listed more than once gives one row,
+    Names that no shard is written under (markers, temporary objects, non-numeric shards,
+    numbers with leading zeros) drop out; a name listed more than once gives one row,
     the latest by ``last_modified`` when that column exists.
     """
     source_file, shard_id = parse_object_name(name_col)
     parsed = listing.select(
         "*", source_file.alias("_file"), shard_id.alias("_shard")
-    ).where(F.col("_shard").isNotNull())
+    ).where(is_exact_name(name_col, "_file", "_shard"))
     extra = [c for c in listing.columns if c != name_col]
     if extra:
         latest = F.max_by(F.struct(*[F.col(c) for c in extra]), F.col(extra[-1]))

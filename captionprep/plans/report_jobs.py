@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from captionprep.functions.text import code_point_length, millions_label, pieces
+from captionprep.functions.text import code_point_length, millions_label, translation_failures
 from captionprep.operators.corpus import union_all
 from captionprep.operators.languages import split_supported, with_supported_flag
 from captionprep.operators.stats import (
@@ -335,21 +335,11 @@ def untranslated_rows_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     frames = []
     for t in ["translated_main", "translated_additional"]:
         df = read_table(spark, tables_dir, t)
-        text, eng = F.col("TEXT"), F.col("ENG_TEXT")
-        words = pieces("ENG_TEXT")
-        repeated = (
-            (F.size(words) >= 8)
-            & (F.element_at(words, 1) != "")
-            & F.forall(words, lambda w: w == F.element_at(words, 1))
-        )
-        non_empty = text.isNotNull() & (text != "")
+        failures = translation_failures()
         frames.append(
             df.agg(
                 F.count(F.lit(1)).cast("bigint").alias("n_rows"),
-                F.count_if(text.isNotNull() & eng.isNull()).cast("bigint").alias("n_missing"),
-                F.count_if(non_empty & (eng == "")).cast("bigint").alias("n_empty"),
-                F.count_if(non_empty & (eng == text)).cast("bigint").alias("n_unchanged"),
-                F.count_if(F.coalesce(repeated, F.lit(False))).cast("bigint").alias("n_repeated"),
+                *[F.count_if(found).cast("bigint").alias(f"n_{kind}") for kind, found in failures.items()],
             ).select(F.lit(t).alias("table_name"), "*")
         )
     return _union(frames)

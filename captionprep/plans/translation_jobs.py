@@ -23,6 +23,7 @@ from captionprep.functions.shards import parse_object_name
 from captionprep.operators.languages import split_supported, supported_codes, with_supported_flag
 from captionprep.operators.sharding import (
     assign_shards,
+    deal_out,
     done_shards,
     pending_shards as _pending_shards,
     shard_layout,
@@ -71,25 +72,26 @@ def translate_by_language(
     target_lang: str = "en",
     batch_size: int = BATCH_WITH_LANGUAGE,
     rows_per_task: int = ROWS_PER_TASK,
+    keep_target: bool = False,
 ) -> DataFrame:
     """Supported rows with ``shard_id`` and ``ENG_TEXT``; unsupported and NULL languages drop out.
 
     A shard is 1/``n_shards`` of its file, so its size grows with the file; rows
-    are therefore cut into even ranges of consecutive positions before
-    translation (``spread_rows`` on the position key) instead of being grouped
-    by shard.  The ranges are even however the rows spread over files, and each
-    covers a few consecutive shards, so the write gets few files per shard.
+    are therefore dealt out in even stretches of consecutive positions before
+    translation (``deal_out``) instead of being grouped by shard.  The stretches are even
+    however the rows spread over files, and each covers a few consecutive shards, so the
+    write gets few files per shard.  The input is read twice: for its row counts, and for
+    its rows.  With ``keep_target`` rows in the target language keep their text.
     """
-    work_root(captions.sparkSession)
+    spark = captions.sparkSession
+    work_root(spark)
     layout = shard_layout(captions, n_shards=n_shards).checkpoint(eager=True)
-    total = layout.agg(F.sum("n_rows")).first()[0] or 0
-    sharded = assign_shards(captions, layout=layout).drop("n_shards")
-    kept, _ = split_supported(sharded, languages)
-    ship_package(captions.sparkSession)
-    kept = spread_rows(kept, total, rows_per_task, keys=POSITION)
-    return kept.withColumn(
-        "ENG_TEXT", translation_column(backend, "TEXT", "LANGUAGE", target_lang, batch_size)
-    )
+    kept, _ = split_supported(captions, languages)
+    ship_package(spark)
+    kept = deal_out(kept, layout, rows_per_task, spark.sparkContext.defaultParallelism)
+    is_target = F.lit(keep_target) & (F.col("LANGUAGE") == F.lit(target_lang))
+    translated = translation_column(backend, F.when(~is_target, F.col("TEXT")), "LANGUAGE", target_lang, batch_size)
+    return kept.withColumn("ENG_TEXT", F.when(is_target, F.col("TEXT")).otherwise(translated))
 
 
 def translate_keep_unsupported(

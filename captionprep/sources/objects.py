@@ -7,6 +7,7 @@ import uuid
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,9 +50,20 @@ def write_objects(df: DataFrame, folder: str, name_col: str = "object_name") ->
 
 
 def list_objects(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder as ``object_name``, ``size_bytes`` and ``last_modified``; no content is read."""
-    return spark.read.format("binaryFile").load(folder).select(
-        F.regexp_extract("path", "([^/]+)$", 1).alias("object_name"),
+    """The files of a folder as ``object_name``, ``size_bytes`` and ``last_modified``; no content is read.
+
+    Markers, whose names start with ``_`` or ``.``, are left out.  A folder that does not exist
+    has no objects, as object stores have no empty folders.
+    """
+    try:
+        files = spark.read.format("binaryFile").load(folder)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "object_name string, size_bytes long, last_modified timestamp")
+    name = F.substring_index("path", "/", -1)
+    return files.where(~name.startswith("_") & ~name.startswith(".")).select(
+        name.alias("object_name"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("last_modified"),
     )

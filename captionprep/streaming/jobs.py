@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from captionprep.config import path_join, ship_package
-from captionprep.functions.shards import parse_object_name
+from captionprep.functions.shards import is_exact_name, parse_object_name
 from captionprep.functions.text import code_point_length
-from captionprep.operators.corpus import attach_scores, swap_columns
+from captionprep.operators.corpus import attach_scores, check_mergeable, swap_columns
 from captionprep.operators.stats import SIZE_RANGES, TEXT_RANGES
 from captionprep.translation.backends import TranslationBackend
 from captionprep.translation.udf import translation_column
@@ -113,6 +113,7 @@ def dedup_stream(
     streams = [read_stream(spark, folder, schema, max_files_per_trigger) for folder, schema in sources]
     merged = streams[0]
     for s in streams[1:]:
+        check_mergeable(merged, s)
         merged = merged.unionByName(s, allowMissingColumns=True)
     return _append(merged.dropDuplicates(list(keys)), output, checkpoint)
 
@@ -243,14 +244,14 @@ def shard_progress_stream(
     """Latest listing time per parsed (source_file, shard_id) from an arriving bucket listing.
 
     Late rows (older ``last_modified``) still count: the state is a running
-    maximum per shard, with no watermark dropping anything.  Names that do not
-    parse are left out; a name listed twice is one shard.
+    maximum per shard, with no watermark dropping anything.  Names that no shard
+    is written under are left out; a name listed twice is one shard.
     """
     listing = read_stream(spark, source, schema, max_files_per_trigger)
     source_file, shard_id = parse_object_name("object_name")
     parsed = listing.select(
-        source_file.alias("source_file"), shard_id.alias("shard_id"), "last_modified"
-    ).where(F.col("shard_id").isNotNull())
+        "object_name", source_file.alias("source_file"), shard_id.alias("shard_id"), "last_modified"
+    ).where(is_exact_name("object_name", "source_file", "shard_id"))
     latest = parsed.groupBy("source_file", "shard_id").agg(F.max("last_modified").alias("last_modified"))
     return _overwrite_each_batch(latest, output, checkpoint)
 

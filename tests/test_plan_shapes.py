@@ -36,8 +36,9 @@ def test_translation_evaluates_the_udf_once(spark):
 def test_shards_join_file_counts_by_broadcast(spark):
     captions = read_table(spark, tables(), "multi_captions")
     plan = plan_of(assign_shards(captions, n_shards=360))
-    assert "BroadcastHashJoin" in plan
-    assert not re.search(r"Exchange hashpartitioning\(source_file", plan)
+    joined, counts = plan.split("BroadcastExchange")
+    assert "BroadcastHashJoin" in joined and "Exchange" not in joined  # the captions stay where they are
+    assert "partial_count" in counts
 
 
 def test_dedup_combines_before_the_shuffle(spark):
@@ -71,14 +72,15 @@ def test_no_row_data_through_a_single_partition(spark):
                 assert "HashAggregate" in following, (q.__name__, line)
 
 
-def test_translation_spreads_rows_by_position_ranges(spark):
+def test_translation_deals_rows_out_by_position(spark):
     captions = read_table(spark, tables(), "multi_captions")
     languages = read_table(spark, tables(), "model_languages")
     backend = translation_jobs.lexicon_backend(spark, tables())
     plan = plan_of(translation_jobs.translate_by_language(captions, languages, backend))
-    # A shard grows with its file, so rows must not be grouped by shard before the model.
-    assert re.search(r"Exchange rangepartitioning\(source_file#\d+ ASC NULLS FIRST, row_index", plan)
-    assert not re.search(r"Exchange hashpartitioning\(source_file", plan)
+    # A shard grows with its file, so rows must not be grouped by shard before the model; and
+    # ranges would need a sampling pass over the input.
+    assert plan.count("Exchange shufflepartitionidpassthrough") == 1
+    assert "rangepartitioning" not in plan and not re.search(r"Exchange hashpartitioning\(source_file", plan)
 
 
 def test_score_join_scans_once_and_shuffles_on_key_and_salt(spark):
