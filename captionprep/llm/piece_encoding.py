@@ -6,8 +6,8 @@ several ways and a model trained on them learns how pieces are made up.  A hash
 and the text starts the draws, and every word of the text has its own: the same seed gives
 the same ids on every run and machine, and a word is cut anew wherever it occurs.
 
-Most words skip nothing, and most others skip one or two candidates.  So cuts are kept by
-word and skipped candidates, as they turn up; any cut can still come up at any place.
+Most words skip nothing and take their plain cut, which is kept by word.  All others of a
+group of texts are cut together, one turn of all agendas at a time.
 """
 
 from __future__ import annotations
@@ -15,7 +15,9 @@ from __future__ import annotations
 import heapq
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +29,14 @@ from captionprep.config import path_join, ship_package
 from captionprep.llm.pieces import SPACE, Vocabulary, read_model, vocabulary
 
 DROPOUT = 0.1
-CACHED_CUTS = 600_000  # kept in each Python worker
+CACHED_WORDS = 600_000  # with their plain cuts, in each Python worker
 
 _WORDS = re.compile(r" *[^ ]+| +$")
 _DIGITS = 16  # binary digits of the dropout that count
 _DRAWN = 64  # candidates of a word that are drawn for at once
+_LONG = _DRAWN // 3  # characters; a word has fewer than three candidates for each
+_GROUP = 1_000_000  # characters of text whose words are cut together
+_NO_MERGE = np.iinfo(np.int32).max
 
 
 def merge_ranks(vocab: Vocabulary) -> dict[str, int]:
@@ -84,32 +89,87 @@ def segment(word: str, vocab: Vocabulary, ranks: dict[str, int], skipped: int =
     return found, turns
 
 
-class _Cuts(dict):
-    """Ids of (word, skipped candidates) as bytes, and the later candidates as bits; filled as they turn up."""
+class Agendas:
+    """Cuts many words at once, as ``segment`` cuts each of them."""
 
     def __init__(self, vocab: Vocabulary, ranks: dict[str, int]):
-        super().__init__()
-        self._how = vocab, ranks
-
-    def __missing__(self, key: tuple[str, int]) -> tuple[bytes, int]:
-        word, skipped = key
-        ids, turns = segment(word, *self._how, skipped)
-        cut = ids.tobytes(), (1 << turns) - (1 << skipped.bit_length())
-        if len(self) < CACHED_CUTS:
-            self[key] = cut
-        return cut
-
-
-def _skips(n: int, dropout: float, key: int) -> list[int]:
+        ids = vocab.ids
+        self._by_rank = np.array([ids[p] for p in sorted(ranks, key=ranks.get)], np.int32)
+        self._letters = np.full(0x110000, -1, np.int32)
+        letters = [p for p in ids if len(p) == 1]
+        self._letters[[ord(p) for p in letters]] = [ids[p] for p in letters]
+        self._letters[ord(" ")], self._letters[ord(SPACE)] = ids[SPACE], -1
+        merges = {ids[p[:i]] << 32 | ids[p[i:]]: rank for p, rank in ranks.items() for i in range(1, len(p))
+                  if p[:i] in ids and p[i:] in ids}
+        self._pairs = np.array(sorted(merges), np.int64)
+        self._ranks = np.array([merges[pair] for pair in self._pairs.tolist()], np.int32)
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the piece that two neighbours make."""
+        pair = left.astype(np.int64) << 32 | right
+        at = np.minimum(np.searchsorted(self._pairs, pair), len(self._pairs) - 1)
+        return np.where(self._pairs[at] == pair, self._ranks[at], _NO_MERGE)
+
+    def cut(self, words: list[str], skips: np.ndarray) -> tuple[list[bytes | None], np.ndarray]:
+        """Ids of every word and how many candidates had their turn; None for what ``segment`` has to cut.
+
+        Those are words with characters outside the vocabulary or of 64 characters and more.
+        """
+        width = min(_DRAWN, max(map(len, words)) + 1)
+        lengths = np.array([len(w) for w in words])
+        text = np.array(words, f"U{width}").view(np.uint32).reshape(len(words), width)
+        inside = np.arange(width) < lengths[:, None]
+        piece = np.where(inside, self._letters[text], -1)
+        whole = (lengths < width) & ((piece >= 0) == inside).all(axis=1)
+        following = np.tile(np.arange(1, width + 1, dtype=np.int16), (len(words), 1))
+        before = following - 2
+        ranks = np.full((len(words), width), _NO_MERGE, np.int32)
+        both = inside[:, 1:] & whole[:, None]
+        ranks[:, :-1][both] = self._rank(piece[:, :-1][both], piece[:, 1:][both])
+        turns, row, turn = np.zeros(len(words), np.int64), np.arange(len(words)), 0
+        while True:
+            at = ranks.argmin(axis=1)
+            rank = ranks[np.arange(len(row)), at]
+            live = rank != _NO_MERGE
+            if not live.any():
+                break
+            if live.mean() < 0.7:  # leave out the words that are done
+                row, ranks, at, rank = row[live], ranks[live], at[live], rank[live]
+                live = np.ones(len(row), bool)
+            turns[row[live]] += 1
+            ranks[np.flatnonzero(live), at[live]] = _NO_MERGE
+            if turn < _DRAWN:
+                live &= skips[row] >> np.uint64(turn) & np.uint64(1) == 0
+            turn += 1
+            here = np.flatnonzero(live)
+            word, left = row[here], at[here]
+            right = following[word, left]
+            end = following[word, right]
+            made = self._by_rank[rank[here]]
+            piece[word, left], piece[word, right] = made, -1
+            ranks[here, right] = _NO_MERGE
+            following[word, left] = end
+            more = end < lengths[word]
+            before[word[more], end[more]] = left[more]
+            ranks[here[more], left[more]] = self._rank(made[more], piece[word[more], end[more]])
+            more = left > 0
+            first = before[word[more], left[more]]
+            ranks[here[more], first] = self._rank(piece[word[more], first], made[more])
+        kept = piece >= 0
+        ends, ids = np.append(0, np.cumsum(kept.sum(axis=1)) * 4).tolist(), piece[kept].astype("<i4").tobytes()
+        return [ids[start:end] if ok else None for start, end, ok in zip(ends, ends[1:], whole.tolist())], turns
+
+
+def _skips(n: int, dropout: float, key: int) -> np.ndarray:
     """``n`` numbers of 64 bits, each bit set with the probability ``dropout``."""
     digits = round(dropout * (1 << _DIGITS))
     if digits >> _DIGITS:
-        return [(1 << _DRAWN) - 1] * n
+        return np.full(n, (1 << _DRAWN) - 1, np.uint64)
     drawn = np.random.PCG64(key).random_raw(_DIGITS * n).reshape(_DIGITS, n)
     bits = np.zeros(n, np.uint64)
     for i, row in enumerate(drawn):  # from the last digit to the first, each halves what came before
         bits = bits | row if digits >> i & 1 else bits & row
-    return bits.tolist()
+    return bits
 
 
 class PieceEncoder:
@@ -117,42 +177,89 @@ class PieceEncoder:
 
     def __init__(self, model: bytes, dropout: float = DROPOUT, seed: int = 0):
         self.vocab = vocabulary(model)
-        self._cuts = _Cuts(self.vocab, merge_ranks(self.vocab))
+        self._merges = merge_ranks(self.vocab)
+        self._agendas = Agendas(self.vocab, self._merges)
+        self._plain: tuple[dict[str, bytes], dict[str, int]] = {}, {}  # ids, and turns as bits
         self._dropout, self._seed = dropout, seed
         first, pieces = self.vocab.first_byte, self.vocab.pieces
         self._bytes = [piece.replace(SPACE, " ").encode() for piece in pieces]
         self._bytes[first : first + 256] = [bytes([b]) for b in range(256)]
 
-    def encode(self, text: str, key: int = 0) -> bytes:
-        """Ids as little-endian 32-bit integers.  Another ``key`` cuts the same text anew."""
+    def _cut(self, words: list[str], skips: np.ndarray) -> tuple[list[bytes], list[int]]:
+        if not words:
+            return [], []
+        found, turns = self._agendas.cut(words, skips)
+        turns = turns.tolist()
+        for i, ids in enumerate(found):
+            if ids is None:
+                ids, turns[i] = segment(words[i], self.vocab, self._merges, int(skips[i]))
+                found[i] = ids.tobytes()
+        return found, turns
+
+    def _learn(self, words: set[str]) -> None:
+        ids, masks = self._plain
+        new = words.difference(ids)
+        if len(ids) + len(new) > CACHED_WORDS:
+            ids.clear(), masks.clear()
+            new = words
+        new = list(new)
+        found, turns = self._cut(new, np.zeros(len(new), np.uint64))
+        ids.update(zip(new, found))
+        masks.update(zip(new, [(1 << min(_DRAWN, n)) - 1 for n in turns]))
+
+    def _words(self, text: str) -> list[str]:
         if not text:
-            return b""
+            return []
         text = " " + text
         if "  " in text or text[-1] == " " or "\0" in text:
-            words = _WORDS.findall(text)
-        else:
-            words = text.replace(" ", "\0 ").split("\0")[1:]
-        cuts = self._cuts
-        if not self._dropout:
-            return b"".join([cuts[word, 0][0] for word in words])
-        start = xxhash.xxh3_64_intdigest(f"{self._seed} {key}{text}".encode("utf-8", "surrogatepass"))
-        found = []
-        for at, (word, skips) in enumerate(zip(words, _skips(len(words), self._dropout, start))):
-            if len(word) > _DRAWN // 3:  # a word has fewer than three candidates for each character
-                more = _skips(3 * len(word) // _DRAWN + 1, self._dropout, start + at + 1)
-                skips = int.from_bytes(np.array(more, "<u8").tobytes(), "little")
-            skipped = 0
-            ids, later = cuts[word, 0]
-            while hit := skips & later:
-                skipped |= hit & -hit
-                ids, later = cuts[word, skipped]
-            found.append(ids)
-        return b"".join(found)
+            return _WORDS.findall(text)
+        return text.replace(" ", "\0 ").split("\0")[1:]
+
+    def _dropped(self, text: str, key: int, words: list[str]) -> tuple[np.ndarray, dict[int, bytes]]:
+        """Skipped candidates of each word, and the ids of words too long for these bits by their places."""
+        start = xxhash.xxh3_64_intdigest(f"{self._seed} {key} {text}".encode("utf-8", "surrogatepass"))
+        skips, long = _skips(len(words), self._dropout, start), {}
+        if len(text) > _LONG and max(map(len, words)) > _LONG:
+            for at, word in enumerate(words):
+                if len(word) > _LONG:
+                    more = _skips(3 * len(word) // _DRAWN + 1, self._dropout, start + at + 1)
+                    skipped = int.from_bytes(more.astype("<u8").tobytes(), "little")
+                    long[at], skips[at] = segment(word, self.vocab, self._merges, skipped)[0].tobytes(), 0
+        return skips, long
+
+    def encode_all(self, texts: list[str], key: int = 0) -> list[bytes]:
+        """Ids of each text as little-endian 32-bit integers.  Another ``key`` cuts the same texts anew."""
+        cut = [self._words(text) for text in texts]
+        self._learn(set(chain.from_iterable(cut)))
+        ids, masks = self._plain
+        found = [list(map(ids.__getitem__, words)) for words in cut]
+        if self._dropout:
+            places, words, drawn = [], [], []
+            for i, (text, own) in enumerate(zip(texts, cut)):
+                if not own:
+                    continue
+                skips, long = self._dropped(text, key, own)
+                for at, pieces in long.items():
+                    found[i][at] = pieces
+                hit = np.flatnonzero(skips & np.fromiter(map(masks.__getitem__, own), np.uint64, len(own)))
+                drawn.append(skips[hit])
+                places += [(i, at) for at in hit.tolist()]
+                words += [own[at] for at in hit.tolist()]
+            if words:
+                for (i, at), pieces in zip(places, self._cut(words, np.concatenate(drawn))[0]):
+                    found[i][at] = pieces
+        return [b"".join(pieces) for pieces in found]
+
+    def encode(self, text: str, key: int = 0) -> bytes:
+        return self.encode_all([text], key)[0]
+
+    def plain_bytes(self, ids: bytes) -> bytes:
+        """The text in UTF-8 that ids as ``encode`` gives them were made from."""
+        return b"".join(map(self._bytes.__getitem__, array("i", ids)))[1:]
 
     def decode(self, ids) -> str:
         """The exact text that was encoded."""
-        plain = b"".join(map(self._bytes.__getitem__, ids))
-        return plain[1:].decode("utf-8", "surrogatepass")
+        return self.plain_bytes(array("i", ids).tobytes()).decode("utf-8", "surrogatepass")
 
 
 @lru_cache(maxsize=1)
@@ -160,6 +267,24 @@ def _encoder(model: bytes, dropout: float, seed: int) -> PieceEncoder:
     return PieceEncoder(model, dropout, seed)
 
 
+def _encoded(texts: pa.Array, encoder: PieceEncoder) -> Iterator[tuple[list[str | None], list[bytes]]]:
+    """Groups of texts with their ids."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text.as_py())
+        size += len(group[-1] or "")
+        if size > _GROUP:
+            yield group, encoder.encode_all([t or "" for t in group])
+            group, size = [], 0
+    yield group, encoder.encode_all([t or "" for t in group])
+
+
+def _lists(found: list[bytes], valid: list[bool]) -> pa.ListArray:
+    ends = np.cumsum([0] + [len(x) // 4 for x in found]).astype(np.int32)
+    values = pa.array(np.frombuffer(b"".join(found), "<i4"))
+    return pa.ListArray.from_arrays(pa.array(ends), values, mask=pa.array([not v for v in valid], pa.bool_()))
+
+
 def piece_ids(text, model: bytes, dropout: float = DROPOUT, seed: int = 0) -> Column:
     """Piece ids of a text as ``array<int>``; NULL for NULL, empty for an empty text.
 
@@ -168,12 +293,23 @@ def piece_ids(text, model: bytes, dropout: float = DROPOUT, seed: int = 0) -> Co
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(model, dropout, seed)
-        found = [encoder.encode(t.as_py()) if t.is_valid else b"" for t in texts]
-        ends = np.cumsum([0] + [len(x) // 4 for x in found]).astype(np.int32)
-        mask = pa.array([not t.is_valid for t in texts], pa.bool_())
-        values = pa.array(np.frombuffer(b"".join(found), "<i4"))
-        return pa.ListArray.from_arrays(pa.array(ends), values, mask=mask)
+        found = [ids for _, group in _encoded(texts, _encoder(model, dropout, seed)) for ids in group]
+        return _lists(found, texts.is_valid().to_pylist())
+
+    return encoded(F.col(text) if isinstance(text, str) else text)
+
+
+def checked_piece_ids(text, model: bytes, dropout: float = DROPOUT, seed: int = 0) -> Column:
+    """Struct of the ``ids`` of ``piece_ids`` and whether they give the text back, ``lossless``."""
+
+    @F.arrow_udf("struct<ids:array<int>,lossless:boolean>")
+    def encoded(texts: pa.Array) -> pa.Array:
+        encoder, found, lossless = _encoder(model, dropout, seed), [], []
+        for group, ids in _encoded(texts, encoder):
+            found += ids
+            lossless += [encoder.plain_bytes(x) == (t or "").encode() for t, x in zip(group, ids)]
+        return pa.StructArray.from_arrays(
+            [_lists(found, texts.is_valid().to_pylist()), pa.array(lossless, pa.bool_())], ["ids", "lossless"])
 
     return encoded(F.col(text) if isinstance(text, str) else text)
 
@@ -195,8 +331,5 @@ def encode_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     ship_package(spark)
     model = read_model(tokenizer_dir)
     documents = spark.read.parquet(path_join(tables_dir, "documents.parquet"))
-    rows = documents.select("doc_id", "text", piece_ids("text", model).alias("ids"))
-    return rows.select(
-        "doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids",
-        F.equal_null(piece_text("ids", model), F.col("text")).alias("lossless"),
-    )
+    rows = documents.select("doc_id", checked_piece_ids("text", model).alias("pieces"))
+    return rows.select("doc_id", F.size("pieces.ids").cast("long").alias("n_pieces"), "pieces.ids", "pieces.lossless")

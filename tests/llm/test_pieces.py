@@ -8,8 +8,17 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from captionprep.llm.piece_encoding import PieceEncoder, _skips, piece_ids, piece_text
-from captionprep.llm.pieces import SPACE, read_model
+from captionprep.llm.piece_encoding import (
+    Agendas,
+    PieceEncoder,
+    _skips,
+    checked_piece_ids,
+    merge_ranks,
+    piece_ids,
+    piece_text,
+    segment,
+)
+from captionprep.llm.pieces import SPACE, read_model, vocabulary
 from captionprep.llm.token_counts import WordCounts, token_count
 
 ODD = ["", " ", "  ", "a", " a", "a  b ", "\n a  b\t\tq", "x\0 y", "é漢 🎉 z", f"{SPACE}a {SPACE}", "   lead", "tail   ",
@@ -63,6 +72,35 @@ def test_dropout_varies_and_decodes():
     assert encoders[0].encode(ODD[-2]) != encoders[2].encode(ODD[-2])
 
 
+def naive_cut(word, scores, skipped):
+    """Merges the best pair of neighbours, turn by turn; a skipped pair stays until a neighbour changes."""
+    parts, passed, turn = [(c, i) for i, c in enumerate(word)], set(), 0
+    while True:
+        pairs = [(-scores[a + b], at, i) for i, ((a, at), (b, _)) in enumerate(zip(parts, parts[1:]))
+                 if a + b in scores and (at, len(a), len(b)) not in passed]
+        if not pairs:
+            return [part for part, _ in parts], turn
+        _, at, i = min(pairs)
+        turn += 1
+        if skipped >> turn - 1 & 1:
+            passed.add((at, len(parts[i][0]), len(parts[i + 1][0])))
+        else:
+            parts[i : i + 2] = [(parts[i][0] + parts[i + 1][0], at)]
+
+
+def test_cuts_with_skips_equal_a_naive_encoder():
+    vocab, draw = vocabulary(read_model()), random.Random(8)
+    scores = {p: vocab.scores[i] for p, i in vocab.ids.items()}
+    ranks = merge_ranks(vocab)
+    words = [" " + "".join(draw.choices("etaoinshrdlué", k=draw.randrange(1, 20))) for _ in range(600)] + ["  a", " ", "x"]
+    skips = np.array([draw.getrandbits(64) & draw.getrandbits(64) for _ in words], np.uint64)
+    found, turns = Agendas(vocab, ranks).cut(words, skips)
+    for word, ids, n, skipped in zip(words, found, turns.tolist(), skips.tolist()):
+        expected, n_turns = naive_cut(word.replace(" ", SPACE), scores, skipped)
+        assert [vocab.pieces[i] for i in np.frombuffer(ids, "<i4")] == expected and n == n_turns
+        assert segment(word, vocab, ranks, skipped)[0].tobytes() == ids
+
+
 def test_a_word_is_cut_anew_wherever_it_occurs():
     encoder, word = PieceEncoder(read_model(), 0.1), "extraordinary"
     texts = [f"{i} {word} {word}" for i in range(2000)]
@@ -70,7 +108,7 @@ def test_a_word_is_cut_anew_wherever_it_occurs():
     ways = {p[-20:] for p in pieces}
     plain = PieceEncoder(read_model(), 0.0).encode(word)
     assert len(ways) > 20 and 0.2 < sum(p.endswith(plain) for p in pieces) / len(texts) < 0.9
-    assert np.mean([bin(x).count("1") for x in _skips(10_000, 0.1, 3)]) == pytest.approx(6.4, rel=0.02)
+    assert np.mean([bin(x).count("1") for x in _skips(10_000, 0.1, 3).tolist()]) == pytest.approx(6.4, rel=0.02)
 
 
 def test_columns_over_odd_rows(spark):
@@ -78,3 +116,6 @@ def test_columns_over_odd_rows(spark):
     ids = docs.withColumn("ids", piece_ids("text", read_model(), 0.5, 7))
     rows = ids.withColumn("back", piece_text("ids", read_model())).collect()
     assert all(r.back == r.text for r in rows) and rows[0].ids == [] and rows[-1].ids is None
+    checked = docs.select("i", checked_piece_ids("text", read_model(), 0.5, 7).alias("c"))
+    assert [r.c.lossless for r in checked.collect()] == [True] * len(rows)
+    assert {r.i: r.c.ids for r in checked.collect()} == {r.i: r.ids for r in rows}
