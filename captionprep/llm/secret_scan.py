@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import bz2
+import hashlib
 import lzma
 import re
 import zlib
@@ -34,10 +35,9 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _SHORTEST_VALUE = 6
-_FILLING = re.compile(rb"([0-9a-f])\1{15,}")  # one digit over and over: binary data, not a key
 
 _ESCAPES = re.compile(
-    r"(?P<url>(?:%[0-9A-Fa-f]{2})+)|(?P<utf16>(?:\\u[0-9A-Fa-f]{4})+)"
+    r"(?P<url>(?:%(?:25)*[0-9A-Fa-f]{2})+)|(?P<utf16>(?:\\u[0-9A-Fa-f]{4})+)"
     r"|\\x(?P<byte>[0-9A-Fa-f]{2})|\\u\{(?P<brace>[0-9A-Fa-f]{1,6})\}|\\U(?P<long>[0-9A-Fa-f]{8})"
     r"|&#[xX](?P<hexref>[0-9A-Fa-f]{1,6});|&#(?P<ref>[0-9]{1,7});"
 )
@@ -51,7 +51,10 @@ _READABLE = re.compile(
     rb"|\xf4[\x80-\x8f][\x80-\xbf]{2}){12,}"
 )
 _STANDARD = str.maketrans("-_", "+/")
-MAX_LAYER_BYTES = 64 << 20
+# ASCII text in UTF-16, as encoded shell commands are written.
+_WIDE = re.compile(rb"(?:[\t\r\n -~]\0){12,}|(?:\0[\t\r\n -~]){12,}")
+PIECE_BYTES = 64 << 20  # of unpacked data that are searched together
+_OVERLAP = 1 << 10
 
 FINDINGS = "array<struct<kind:string,start:int,end:int,depth:int>>"
 
@@ -83,8 +86,13 @@ def _characters(m: re.Match) -> list[tuple[str, int]]:
     kind, value = m.lastgroup, m[m.lastgroup]
     try:
         if kind == "url":
-            plain = bytes.fromhex(value.replace("%", "")).decode("utf-8")
-            return [(c, 3 * len(c.encode())) for c in plain]
+            # %25 stands for %, so %252541 is a letter escaped three times: undone at once.
+            codes = value[1:].split("%")
+            ends, plain = 0, []
+            for character in bytes(int(code[-2:], 16) for code in codes).decode("utf-8"):
+                start, ends = ends, ends + len(character.encode())
+                plain.append((character, sum(len(code) + 1 for code in codes[start:ends])))
+            return plain
         if kind == "utf16":
             plain = bytes.fromhex(value.replace("\\u", "")).decode("utf-16-be")
             return [(c, 12 if ord(c) > 0xFFFF else 6) for c in plain]
@@ -119,43 +127,55 @@ def _unescaped(layer: _Layer) -> _Layer | None:
     return _Layer("".join(parts), starts, ends, layer.depth + 1)
 
 
-def _decompressed(data: bytes, limit: int) -> bytes | None:
-    """``data`` without its compression; None if it has none or exceeds ``limit``."""
-    try:
-        if data[:3] == b"\x1f\x8b\x08":
-            opened = zlib.decompressobj(31)
-        elif data[:1] == b"\x78" and data[1:2] in (b"\x01", b"\x5e", b"\x9c", b"\xda"):
-            opened = zlib.decompressobj()
-        elif data[:3] == b"BZh":
-            opened = bz2.BZ2Decompressor()
-        elif data[:6] == b"\xfd7zXZ\x00":
-            opened = lzma.LZMADecompressor()
-        elif data[:4] == b"\x28\xb5\x2f\xfd":
-            with zstandard.ZstdDecompressor().stream_reader(data) as reader:
-                plain = reader.read(limit + 1)
-            return plain if len(plain) <= limit else None
-        else:
-            return None
-        plain = opened.decompress(data, limit + 1)
-        return plain if len(plain) <= limit else None
-    except (zlib.error, OSError, EOFError, lzma.LZMAError, zstandard.ZstdError):
-        return None
-
-
-def _opened(data: bytes, limit: int) -> Iterator[tuple[int | None, bytes]]:
+def _unpacked(data: bytes, size: int) -> Iterator[bytes]:
+    """``data`` without its compression, in overlapping pieces of about ``size`` bytes; none if it has none."""
+    if data[:3] == b"\x1f\x8b\x08":
+        opened = zlib.decompressobj(31)
+    elif data[:1] == b"\x78":
+        opened = zlib.decompressobj()
+    elif data[:3] == b"BZh":
+        opened = bz2.BZ2Decompressor()
+    elif data[:2] == b"\xfd7":
+        opened = lzma.LZMADecompressor()
+    else:
+        opened = None
+        reader = zstandard.ZstdDecompressor().stream_reader(data)
+    last = b""
+    while True:
+        try:
+            piece = opened.decompress(data, size) if opened else reader.read(size)
+        except (zlib.error, OSError, EOFError, lzma.LZMAError, zstandard.ZstdError):
+            return
+        if not piece:
+            return
+        yield last + piece
+        last, data = piece[-_OVERLAP:], getattr(opened, "unconsumed_tail", b"")
+
+
+def _opened(data: bytes, size: int) -> Iterator[tuple[int | None, bytes]]:
     """``data`` and all that is compressed in it, each with the place in ``data`` where that starts."""
     work, seen = [(None, data)], set()
     while work:
         at, part = work.pop()
         yield at, part
         for m in _PACKED.finditer(part):
-            inner = _decompressed(part[m.start() :], limit)
-            if inner and inner not in seen:
-                seen.add(inner)
-                work.append((m.start() if at is None else at, inner))
+            for inner in _unpacked(part[m.start() :], size):
+                digest = hashlib.sha256(inner).digest()
+                if digest not in seen:
+                    seen.add(digest)
+                    work.append((m.start() if at is None else at, inner))
+
+
+def _readable(data: bytes) -> Iterator[tuple[str, np.ndarray]]:
+    """The stretches of text in some bytes, each with the offsets at which its characters start and end."""
+    for m in _READABLE.finditer(data):
+        text = m[0].decode("utf-8")
+        yield text, m.start() + np.cumsum([0] + [len(c.encode()) for c in text])
+    for m in _WIDE.finditer(data):
+        yield m[0].replace(b"\0", b"").decode(), m.start() + 2 * np.arange(len(m[0]) // 2 + 1)
 
 
-def _decoded(layer: _Layer, limit: int) -> list[_Layer]:
+def _decoded(layer: _Layer, size: int) -> list[_Layer]:
     """A layer for each readable stretch in the base64 runs, compressed or not."""
     found = []
     for m in _BASE64.finditer(layer.text):
@@ -170,16 +190,12 @@ def _decoded(layer: _Layer, limit: int) -> list[_Layer]:
             part = run[skipped:]
             part = part[: len(part) - (len(part) % 4 == 1)]
             data = base64.b64decode(part + "=" * (-len(part) % 4))
-            for packed_at, plain in _opened(data, limit):
-                if packed_at is None:
-                    plain = _FILLING.sub(lambda x: bytes(len(x[0])), plain)
-                for stretch in _READABLE.finditer(plain):
-                    text = stretch[0].decode("utf-8")
+            for packed_at, plain in _opened(data, size):
+                for text, offsets in _readable(plain):
                     if packed_at is not None:
                         begin = places[skipped + packed_at * 4 // 3]
                         starts, ends = np.full(len(text), begin), np.full(len(text), m.end())
                     else:
-                        offsets = stretch.start() + np.cumsum([0] + [len(c.encode()) for c in text])
                         starts = places[skipped + offsets[:-1] * 4 // 3]
                         ends = places[skipped - (-offsets[1:] * 4 // 3) - 1] + 1
                     if layer.starts is not None:
@@ -188,7 +204,7 @@ def _decoded(layer: _Layer, limit: int) -> list[_Layer]:
     return found
 
 
-def find_secrets(text: str, limit: int = MAX_LAYER_BYTES) -> list[tuple[str, int, int, int]]:
+def find_secrets(text: str, size: int = PIECE_BYTES) -> list[tuple[str, int, int, int]]:
     """(kind, start, end, depth) of all secrets, sorted by start, then kind, then end."""
     found: dict[tuple[int, int, int], int] = {}
     work, seen = [_Layer(text, None, None, 0)], set()
@@ -203,22 +219,22 @@ def find_secrets(text: str, limit: int = MAX_LAYER_BYTES) -> list[tuple[str, int
             found.setdefault((start, kind, end), layer.depth)
         if (plain := _unescaped(layer)) is not None:
             work.append(plain)
-        work += _decoded(layer, limit)
+        work += _decoded(layer, size)
     return [(KINDS[k], start, end, found[start, k, end]) for start, k, end in sorted(found)]
 
 
-def secrets_in(text, max_layer_bytes: int = MAX_LAYER_BYTES) -> Column:
+def secrets_in(text, piece_bytes: int = PIECE_BYTES) -> Column:
     """All secrets of a text as an array of (kind, start, end, depth).
 
     Positions count code points of the text, the end is exclusive, and depth is the number
     of decodings it took (0: readable as it stands).  A NULL or empty text has none.
-    Compressed data that would unpack to more than ``max_layer_bytes`` is not opened.
+    Compressed data is searched in pieces of ``piece_bytes`` as it unpacks, so its size does not matter.
     """
 
     @F.arrow_udf(FINDINGS)
     def scanned(texts: pa.Array) -> pa.Array:
         keys = ("kind", "start", "end", "depth")
-        rows = [[dict(zip(keys, x)) for x in find_secrets(t.as_py() or "", max_layer_bytes)]
+        rows = [[dict(zip(keys, x)) for x in find_secrets(t.as_py() or "", piece_bytes)]
                 for t in texts]
         kind = pa.struct([("kind", pa.string())] + [(k, pa.int32()) for k in keys[1:]])
         return pa.array(rows, pa.list_(kind))
