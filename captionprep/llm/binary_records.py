@@ -1,8 +1,8 @@
 """Token ids of documents as framed binary records, with an index for shuffled reads.
 
 A record file holds one record per document, in the framing that many training loaders
-read: the payload's length (unsigned 64 bits), a masked CRC-32 of those eight bytes, the
-payload, and a masked CRC-32 of the payload, all little-endian.  The payload is the
+read: the payload's length (unsigned 64 bits), a masked CRC-32C of those eight bytes, the
+payload, and a masked CRC-32C of the payload, all little-endian.  The payload is the
 document's token ids.  Beside each file lies an index with one fixed-size entry per
 record, so a loader can fetch any record with a single seek.
 """
@@ -14,6 +14,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from captionprep.config import fresh_dir, path_join, ship_package
+from captionprep.llm.checksums import crc32c
 from captionprep.llm.tokens import word_encoder
 
 INDEX = np.dtype([("doc_id", "<i8"), ("has_id", "u1"), ("offset", "<u8"), ("n_tokens", "<u4")])
@@ -31,22 +33,26 @@ _FRAME = 16  # bytes of a record besides its payload
 
 
 def masked_crc(data: bytes) -> int:
-    """CRC-32 rotated and shifted, so that a checksum of data that holds checksums stays useful."""
-    crc = zlib.crc32(data)
+    """CRC-32C rotated and shifted, so that a checksum of data that holds checksums stays useful."""
+    crc = crc32c(data)
     return ((crc >> 15 | crc << 17) + 0xA282EAD8) & 0xFFFFFFFF
 
 
+@lru_cache(maxsize=100_000)
+def _head(length: int) -> bytes:
+    packed = struct.pack("<Q", length)
+    return packed + struct.pack("<I", masked_crc(packed))
+
+
 def frame(payload: bytes) -> bytes:
-    length = struct.pack("<Q", len(payload))
-    return b"".join((length, struct.pack("<I", masked_crc(length)), payload,
-                     struct.pack("<I", masked_crc(payload))))
+    return b"".join((_head(len(payload)), payload, struct.pack("<I", masked_crc(payload))))
 
 
 def read_record(stream) -> bytes:
     """The payload at the stream's position; ValueError if a checksum does not match."""
     head = stream.read(12)
-    length, crc = struct.unpack("<QI", head)
-    if masked_crc(head[:8]) != crc:
+    length = int.from_bytes(head[:8], "little")
+    if _head(length) != head:
         raise ValueError("record length is damaged")
     payload = stream.read(length)
     if masked_crc(payload) != struct.unpack("<I", stream.read(4))[0]:

@@ -2,11 +2,13 @@
 
 Such a tokenizer splits a text into words, each with the space before it, and encodes
 every word alone.  Words repeat, so each task encodes a word once and looks it up from
-then on.
+then on.  It also splits letters from punctuation, so ``word`` and ``word.`` share their
+first ids.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -16,11 +18,14 @@ from itertools import chain
 import numpy as np
 
 CACHED_WORDS = 500_000  # kept in each Python worker; further words are encoded when they come
+_BATCH = 20_000  # words that the tokenizer gets at once
 _GROUP = 2_000_000  # characters of text whose new words are encoded together
 
 _TWO_SPACES = re.compile(r"\s | \s")
 # Places before which any text may be cut: a single space between two visible characters.
 _CUT = re.compile(r"(?<=\S)(?= \S)")
+# One word of the tokenizer and perhaps another one, both without need of its splitting.
+_PLAIN = re.compile(r"( ?[A-Za-z]+)([.,;:!?]?)")
 
 
 def words_of(text: str) -> list[str]:
@@ -42,6 +47,17 @@ def _groups(texts: Iterator[str]) -> Iterator[list[str]]:
         yield group
 
 
+class _Known(dict):
+    """Ids of words.  What does not fit any more is looked up among those of the texts at hand."""
+
+    def __init__(self):
+        super().__init__({"": b""})
+        self.others: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        return self.others[word]
+
+
 @lru_cache(maxsize=1)
 def word_encoder(tokenizer_json: str, dtype: str) -> Callable[[Iterator[str]], Iterator[bytes]]:
     """A function from texts to their token ids, as the bytes of an array of ``dtype``.
@@ -53,18 +69,34 @@ def word_encoder(tokenizer_json: str, dtype: str) -> Callable[[Iterator[str]], I
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.model._resize_cache(0)  # words are remembered here, whole
-    known: dict[str, bytes] = {"": b""}
+    # The same merges without the splitting; its files write a space as this letter.
+    unsplit = Tokenizer.from_str(json.dumps(json.loads(tokenizer_json) | {"pre_tokenizer": None, "added_tokens": []}))
+    unsplit.model._resize_cache(0)
+    known = _Known()
+
+    def encoded(words: list[str], by: Tokenizer) -> Iterator[bytes]:
+        for at in range(0, len(words), _BATCH):
+            for found in by.encode_batch_fast(words[at : at + _BATCH], add_special_tokens=False):
+                yield np.array(found.ids, dtype).tobytes()
+
+    def encoded_words(words: set[str]) -> dict[str, bytes]:
+        parts = {word: m.groups() for word in words if (m := _PLAIN.fullmatch(word))}
+        plain = list({part for pair in parts.values() for part in pair}.difference(known))
+        ids = dict(zip(plain, encoded([part.replace(" ", "\u0120") for part in plain], unsplit)))
+        fresh = {word: (known.get(a) or ids[a]) + (ids[b] if b in ids else known[b]) for word, (a, b) in parts.items()}
+        others = list(words.difference(parts))
+        fresh.update(zip(others, encoded(others, tokenizer)))
+        return fresh
 
     def encode(texts: Iterator[str]) -> Iterator[bytes]:
         for group in _groups(texts):
             cut = [words_of(text) for text in group]
-            new = list(set(chain.from_iterable(cut)).difference(known))
-            encoded = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            fresh = {w: np.array(e.ids, dtype).tobytes() for w, e in zip(new, encoded)}
+            fresh = encoded_words(set(chain.from_iterable(cut)).difference(known))
             if len(known) + len(fresh) <= CACHED_WORDS:
                 known.update(fresh)
-                fresh = {}
+            else:
+                known.others = fresh
             for words in cut:
-                yield b"".join([known.get(w) or fresh.get(w, b"") for w in words])
+                yield b"".join(map(known.__getitem__, words))
 
     return encode

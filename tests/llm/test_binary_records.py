@@ -11,10 +11,12 @@ from tokenizers import Tokenizer
 
 from captionprep.config import fresh_dir
 from captionprep.llm.binary_records import fetch_record, frame, read_record, read_records, write_records
+from captionprep.llm.checksums import crc32c
 from captionprep.llm.tokens import word_encoder
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-ODD = ["", " ", "  ", " a", "a  b ", "\n a  b\t\tq", "it's  'll ve", "x\0 y", "é漢 <|endoftext|> z", "a b\n\nc  "]
+ODD = ["", " ", "  ", " a", "a  b ", "\n a  b\t\tq", "it's  'll ve", "x\0 y", "é漢 <|endoftext|> z", "a b\n\nc  ",
+       "Well, this: is it? (No.) it's I'm end.. word.x U.S.A. <|endoftext|>, wörter. a1, so!"]
 
 
 def test_word_by_word_ids_equal_whole_text_ids():
@@ -53,3 +55,19 @@ def test_damaged_records_are_refused():
         bad[at] ^= 1
         with pytest.raises(ValueError):
             read_record(io.BytesIO(bytes(bad)))
+
+
+def test_checksums_are_the_standard_ones():
+    assert crc32c(b"123456789") == 0xE3069283 and crc32c(b"") == 0 and crc32c(bytes(32)) == 0x8A9136AA
+    data = np.random.default_rng(1).bytes(9000)
+
+    def bit_by_bit(data):
+        crc = 0xFFFFFFFF
+        for byte in data:
+            crc ^= byte
+            for _ in range(8):
+                crc = crc >> 1 ^ (0x82F63B78 if crc & 1 else 0)
+        return crc ^ 0xFFFFFFFF
+
+    for n in (1, 2, 3, 4, 5, 4095, 4096, 4097, 4099, 8193, 9000):
+        assert crc32c(data[:n]) == bit_by_bit(data[:n]), n
