@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from captionprep.config import path_join
+from captionprep.llm.graph import spare_names
 
 SHINGLE_WORDS = 5
 CONTAINMENT_PERCENT = 80
@@ -85,8 +86,9 @@ def contained_items(
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """The documents that contain no item of the benchmark, with all their columns."""
-    hits = contained_items(documents, benchmark, text).select(F.col("text_hash").alias("_hit")).distinct()
-    return documents.join(hits, F.xxhash64(text) == F.col("_hit"), "left_anti")
+    (hit,) = spare_names(documents, "hit")
+    hits = contained_items(documents, benchmark, text).select(F.col("text_hash").alias(hit)).distinct()
+    return documents.join(hits, F.xxhash64(text) == F.col(hit), "left_anti")
 
 
 def find_contaminated(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ its rank in the language's profile.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -17,9 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from captionprep.config import path_join, ship_package
+from captionprep.llm.graph import spare_names
 
 PROFILE_SIZE = 400
 UNDETERMINED = "und"
+MIN_SCORE = 0.2  # texts in a learned language score about 0.4 and more
 
 _SPACE = 1  # stands for every run of characters that are not letters
 _BITS = 21  # of a code point
@@ -84,7 +86,7 @@ def fit_profiles(
     Rows without text or label are left out.  The n-grams are counted in the tasks and
     summed by Spark; only the finished profiles reach the driver.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).alias("lang")).dropna()
+    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("string").alias("lang")).dropna()
     counts = (
         rows.mapInArrow(_count_ngrams, "lang string, gram long, n long")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
@@ -138,15 +140,23 @@ def held_out(doc_id) -> Column:
     return F.crc32(key) % 4 == 2
 
 
-def with_known_language(documents: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """The documents whose language can be told; those without a letter go.
+def with_known_language(
+    documents: DataFrame, text: str = "text", doc_id: str = "doc_id", label: str = "lang",
+    languages: Sequence[str] | None = None, min_score: float = MIN_SCORE,
+) -> DataFrame:
+    """The documents in one of the languages learned from the labelled ones, or in one of ``languages``.
 
-    Where no document has a label to learn from, all stay.
+    A text that is close to no profile is in another language or in none, and goes, as does
+    one without a letter.  Where no document has a label to learn from, or there is no column
+    of labels, all stay.
     """
-    profiles = fit_profiles(documents.where(~held_out(doc_id)), text)
+    profiles = fit_profiles(documents.where(~held_out(doc_id)), text, label) if label in documents.columns else {}
     if not profiles:
         return documents
-    return documents.where(predict_language(text, profiles)["lang"] != UNDETERMINED)
+    (found,) = spare_names(documents, "found")
+    wanted = [name for name in profiles if languages is None or name in languages]
+    judged = documents.withColumn(found, predict_language(text, profiles))
+    return judged.where(F.col(found)["lang"].isin(wanted) & (F.col(found)["score"] >= min_score)).drop(found)
 
 
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Lines such as notices and menus recur across documents with small changes: a date, a name,
 a number.  A shallow tree sorts lines by their number of words and then by their first
-words, where digits stand for any digits.  The lines that meet in a leaf share a template:
-at each position the word that most of them have, or a gap where they differ.  A line is
-boilerplate if it follows the template of its leaf and the leaf turns up in different
+words, where digits stand for any digits.  The lines that meet in a leaf share templates:
+at each position a word that many of them have, or a gap where they differ.  A line is
+boilerplate if it follows a template that recurs and its leaf turns up in different
 documents.
 
 Copies, exact or changed a little, are one document.  Seen from a notice, a document's own
@@ -23,14 +23,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from captionprep.config import path_join
-from captionprep.llm.graph import stored
+from captionprep.llm.graph import spare_names, stored
 
 LEADING_WORDS = 3
 MIN_DOCUMENTS = 10  # different documents that a leaf turns up in
-MIN_OWN = 0.5  # of a document's characters, in lines that are much rarer than the one in question
+MIN_OWN = 0.3  # of a document's characters, in lines that are much rarer than the one in question
 RARER = 3  # halvings that make a line much rarer
 PHRASE_LENGTH = 20  # characters; shorter phrases recur by chance
-MIN_SHARE = 0.5  # of a leaf's lines that have the same word at a position
+MIN_SHARE = 0.5  # of a leaf's lines that have the same word at a position, for the leaf's own template
+PART_SHARE = 0.01  # the same for the templates of a part of its lines; there are a hundred words a position at most
 MIN_FIXED = 0.7  # of a template's positions and of a line's words that agree with it
 
 _BLANK = r"^\s*$"
@@ -103,20 +104,27 @@ def recurring_lines(documents: DataFrame, text: str = "text") -> DataFrame:
     distinct = stored(distinct, "leaf-lines")
     distinct = distinct.join(distinct.groupBy("leaf").agg(F.sum("n").alias("n_leaf")), "leaf")
     words = distinct.select("leaf", "n_leaf", "n", F.posexplode(F.split("line", " ")).alias("at", "word"))
-    fixed = (
+    common = (
         words.withColumn("word", F.regexp_replace("word", r"\d+", "0"))
         .groupBy("leaf", "n_leaf", "at", "word").agg(F.sum("n").alias("n"))
-        .where(F.col("n") > MIN_SHARE * F.col("n_leaf"))
+        .where((F.col("n") > MIN_SHARE * F.col("n_leaf"))
+               | (F.col("n") >= F.greatest(F.lit(MIN_DOCUMENTS), PART_SHARE * F.col("n_leaf"))))
     )
-    templates = fixed.groupBy("leaf").agg(
-        F.collect_set(F.struct(F.col("at"), F.col("word"))).alias("template"))
+    place = F.struct(F.col("at"), F.col("word"))
+    templates = common.groupBy("leaf").agg(
+        F.collect_set(F.when(F.col("n") > MIN_SHARE * F.col("n_leaf"), place)).alias("template"),
+        F.collect_set(place).alias("common"))
     own = F.transform(F.split("line", " "), lambda w, i: F.struct(
         i.alias("at"), F.regexp_replace(w, r"\d+", "0").alias("word")))
-    agreeing = F.size(F.array_intersect(own, "template"))
-    boilerplate = (
-        distinct.join(templates, "leaf").where(agreeing >= MIN_FIXED * F.size(own))
-        .select(F.xxhash64("line").alias("line_hash"))
-    )
+    # The words that a line shares with many others of its leaf make its template; it recurs
+    # if enough lines share all of them.
+    followed = distinct.join(templates, "leaf").select(
+        "leaf", "line", "n", F.size(own).alias("size"), F.size(F.array_intersect(own, "template")).alias("agreeing"),
+        F.array_intersect(own, "common").alias("shared"))
+    alike = F.sum("n").over(Window.partitionBy("leaf", F.xxhash64("shared")))
+    boilerplate = followed.withColumn("alike", F.when(F.size("shared") >= MIN_FIXED * F.col("size"), alike)).where(
+        (F.col("agreeing") >= MIN_FIXED * F.col("size")) | (F.col("alike") >= MIN_DOCUMENTS)
+    ).select(F.xxhash64("line").alias("line_hash"))
     boilerplate = stored(boilerplate.distinct(), "boilerplate")
     return (
         lines.select("text_hash", F.xxhash64("line").alias("line_hash"))
@@ -129,13 +137,14 @@ def drop_recurring_lines(documents: DataFrame, text: str = "text") -> DataFrame:
 
     A text that is all boilerplate becomes empty; NULL stays NULL; blank lines stay.
     """
-    found = recurring_lines(documents, text).groupBy(F.col("text_hash").alias("_text")).agg(
-        F.collect_set("line_hash").alias("_lines"))
+    own_text, lines = spare_names(documents, "own_text", "lines")
+    found = recurring_lines(documents, text).groupBy(F.col("text_hash").alias(own_text)).agg(
+        F.collect_set("line_hash").alias(lines))
     # This table grows with the corpus, so it is never broadcast: the plan is the same at any size.
     found = stored(found, "found-lines").hint("merge")
-    kept = F.filter(F.split(text, "\n"), lambda x: ~F.array_contains("_lines", F.xxhash64(x)))
-    cleaned = F.when(F.col("_lines").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
-    joined = documents.join(found, F.xxhash64(text) == F.col("_text"), "left")
+    kept = F.filter(F.split(text, "\n"), lambda x: ~F.array_contains(lines, F.xxhash64(x)))
+    cleaned = F.when(F.col(lines).isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
+    joined = documents.join(found, F.xxhash64(text) == F.col(own_text), "left")
     return joined.withColumn(text, cleaned).select(*documents.columns)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from captionprep.config import path_join, ship_package
-from captionprep.llm.graph import connected_components, stored
+from captionprep.llm.graph import connected_components, spare_names, stored
 
 SIMILARITY_PERCENT = 80
 BANDS = 24  # of two orders each; a pair at the threshold escapes all with probability 3e-6
@@ -280,8 +280,9 @@ def without_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text:
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_hash")
     first = near_duplicate_groups(documents, doc_id, text).where("group is not null")
     first = first.groupBy("group").agg(F.min(order).alias("first"))
-    first = first.select(F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_text"))
+    own_id, own_text = spare_names(documents, "own_id", "own_text")
+    first = first.select(F.col("first.doc_id").alias(own_id), F.col("first.text_hash").alias(own_text))
     worded = F.coalesce(F.col(text).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    same = (F.xxhash64(text) == F.col("_text")) & F.col(doc_id).eqNullSafe(F.col("_id"))
-    kept = documents.where(worded).join(first, same).dropDuplicates(["_text", "_id"])
+    same = (F.xxhash64(text) == F.col(own_text)) & F.col(doc_id).eqNullSafe(F.col(own_id))
+    kept = documents.where(worded).join(first, same).dropDuplicates([own_text, own_id])
     return kept.select(*documents.columns).union(documents.where(~worded))

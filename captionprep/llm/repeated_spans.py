@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from captionprep.config import path_join, ship_package
-from captionprep.llm.graph import stored
+from captionprep.llm.graph import spare_names, stored
 from captionprep.llm.near_duplicates import _LETTERS, _mixed, _powers
 
 LENGTH = 200
@@ -261,7 +261,7 @@ def without_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
 
     Every byte covered by a 200-byte string that also starts elsewhere is cut, in all the
     places where the string occurs.  A NULL text counts as empty.  The rest is bytes, since
-    a cut can split a character.
+    a cut can split a character.  A column named ``repeats`` is replaced.
     """
 
     @F.arrow_udf("struct<n_bytes:long,n_removed:long,n_spans:long,rest:binary>")
@@ -280,10 +280,11 @@ def without_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
         return pa.array(rows, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()),
                                          ("n_spans", pa.int64()), ("rest", pa.binary())]))
 
-    found = repeated_strings(documents, text).groupBy(F.col("text_hash").alias("_text")).agg(
-        F.collect_list(F.struct("start", "n")).alias("_spans"))
-    joined = documents.join(found, F.xxhash64(text) == F.col("_text"), "left")
-    return joined.withColumn("repeats", cut(text, "_spans")).drop("_text", "_spans")
+    own_text, spans = spare_names(documents, "own_text", "spans")
+    found = repeated_strings(documents, text).groupBy(F.col("text_hash").alias(own_text)).agg(
+        F.collect_list(F.struct("start", "n")).alias(spans))
+    joined = documents.join(found, F.xxhash64(text) == F.col(own_text), "left")
+    return joined.withColumn("repeats", cut(text, spans)).drop(own_text, spans)
 
 
 def cut_repeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,10 @@ import re
 
 import corpus_pipeline
 from captionprep.llm.decontamination import contained_items, without_benchmark
+from captionprep.llm.language_id import with_known_language
 from captionprep.llm.line_templates import drop_recurring_lines
+from captionprep.llm.near_duplicates import without_near_duplicates
+from captionprep.llm.repeated_spans import without_repeats
 
 DRAW = random.Random(11)
 LETTERS = str.maketrans("0123456789", "abcdefghij")
@@ -67,6 +70,46 @@ def test_all_lines_of_a_notice_go(spark):
     assert {r.text for r in drop_recurring_lines(table).collect()} == set(own)
 
 
+def test_two_notices_of_one_leaf_go(spark):
+    notices = ["Printed by the owners of this old forum", "Printed by the makers with all due care"]
+    own = [f"{' '.join(words(12))}\n{' '.join(words(12))}" for _ in range(80)]
+    table = spark.createDataFrame([(f"{t}\n{notices[i % 2]}",) for i, t in enumerate(own)], "text string")
+    assert {r.text for r in drop_recurring_lines(table).collect()} == set(own)
+
+
+def test_notices_on_short_pages_go(spark):
+    footer = "\n".join(NOTICE.split("\n")[:3])
+    own = [" ".join(words(12)) for _ in range(60)]
+    table = spark.createDataFrame([(f"{t}\n{footer}",) for t in own], "text string")
+    assert {r.text for r in drop_recurring_lines(table).collect()} == set(own)
+
+
+def test_clashing_columns_half_the_rows_alike_and_empty_tables(spark):
+    names = ["_text", "_lines", "_hit", "_spans", "own_text", "Own_id", "lines", "hit", "spans", "found"]
+    schema = "doc_id long, text string, " + ", ".join(f"`{n}` int" for n in names)
+    same, item = " ".join(words(60)), " ".join(words(20))
+    texts = [same] * 60 + [" ".join(words(40)) for _ in range(50)] + [None, "", item]
+    docs = spark.createDataFrame([(i, t, *range(len(names))) for i, t in enumerate(texts)], schema)
+    benchmark = spark.createDataFrame([(1, item)], "item_id int, text string")
+    for step, left in ((drop_recurring_lines, 113), (without_near_duplicates, 54), (with_known_language, 113),
+                       (lambda d: without_benchmark(d, benchmark), 112), (lambda d: without_repeats(d).drop("repeats"), 113)):
+        out = step(docs)
+        assert out.columns == docs.columns and out.count() == left
+        assert all(tuple(r)[2:] == tuple(range(len(names))) for r in out.collect())
+        assert step(docs.limit(0)).count() == 0
+
+
+def test_texts_in_no_learned_language_go(spark):
+    texts = ["the cat sat on the mat and the dog ran"] * 20 + ["der Hund und die Katze sind in dem Haus"] * 20
+    docs = spark.createDataFrame(
+        [(i, t, "en" if t[0] == "t" else "de", 0) for i, t in enumerate(texts)]
+        + [(90, "кошка сидела на коврике", None, 0), (91, "1234", None, 0), (92, "the dog and the cat", None, 0)],
+        "doc_id long, text string, lang string, found int")
+    assert {r.doc_id for r in with_known_language(docs).where("doc_id > 50").collect()} == {92}
+    assert {r.text[:3] for r in with_known_language(docs, languages=["de"]).collect()} == {"der"}
+    assert with_known_language(docs.drop("lang")).count() == docs.count()
+
+
 def test_copies_neither_protect_a_notice_nor_count_as_documents(spark):
     copied = [" ".join(words(12)) for _ in range(12)]
     changed = []
