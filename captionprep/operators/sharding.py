@@ -45,6 +45,12 @@ def file_row_counts(df: DataFrame, file_col: str = FILE, pos_col: str = POS) ->
     )
 
 
+def file_order(df: DataFrame, file_col: str = FILE) -> DataFrame:
+    """One row per file with its 0-based ``position`` in the order of the names."""
+    names = df.select(file_col).distinct()
+    return names.withColumn("position", F.row_number().over(Window.orderBy(file_col)) - 1)
+
+
 def shard_layout(
     df: DataFrame,
     n_shards: int | None = None,

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from captionprep.plans import corpus_jobs, delivery_jobs, report_jobs, similarity_jobs, translation_jobs
+from captionprep.plans import corpus_jobs, delivery_jobs, release_jobs, report_jobs, similarity_jobs, translation_jobs
 from tests.conftest import tables_root
 from tests.oracle import assert_same
 
@@ -18,7 +18,7 @@ def _pairs():
         "WRITE_ONCE_SCORES_SQL": "write_once_scores",
     }
     out = []
-    for module in (corpus_jobs, delivery_jobs, report_jobs, similarity_jobs, translation_jobs):
+    for module in (corpus_jobs, delivery_jobs, release_jobs, report_jobs, similarity_jobs, translation_jobs):
         for const in dir(module):
             if not const.endswith("_SQL") or const.startswith("_"):
                 continue
