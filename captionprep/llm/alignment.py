@@ -35,7 +35,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 
 _ALIGNED = 1_000_000  # characters of text that are aligned together
 _BLOCK = 16_000_000  # characters of text whose links are looked up together
-_KNOWN = 500_000  # words that a Python worker keeps
+_KNOWN = 350_000  # words that a Python worker keeps
 _IDS = 1 << 16  # more than either vocabulary has
 
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups string, links binary, block long"
