@@ -29,13 +29,15 @@ from captionprep.config import path_join, ship_package
 from captionprep.llm.pieces import SPACE, Vocabulary, read_model, vocabulary
 
 DROPOUT = 0.1
-CACHED_WORDS = 600_000  # with their plain cuts, in each Python worker
+CACHED_WORDS = 300_000  # with their plain cuts, in each Python worker
 
 _WORDS = re.compile(r" *[^ ]+| +$")
 _DIGITS = 16  # binary digits of the dropout that count
 _DRAWN = 64  # candidates of a word that are drawn for at once
 _LONG = _DRAWN // 3  # characters; a word has fewer than three candidates for each
 _GROUP = 1_000_000  # characters of text whose words are cut together
+_SHORT = 16  # characters; few words have more
+_TOGETHER = 50_000  # words
 _NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -188,8 +190,15 @@ class PieceEncoder:
     def _cut(self, words: list[str], skips: np.ndarray) -> tuple[list[bytes], list[int]]:
         if not words:
             return [], []
-        found, turns = self._agendas.cut(words, skips)
-        turns = turns.tolist()
+        found, turns = [None] * len(words), [0] * len(words)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        # Words of like length together, so that few long ones do not widen the agendas of all.
+        for alike in (np.flatnonzero(lengths < _SHORT), np.flatnonzero(lengths >= _SHORT)):
+            for at in range(0, len(alike), _TOGETHER):
+                places = alike[at : at + _TOGETHER]
+                cuts = self._agendas.cut([words[i] for i in places.tolist()], skips[places])
+                for i, ids, n in zip(places.tolist(), cuts[0], cuts[1].tolist()):
+                    found[i], turns[i] = ids, n
         for i, ids in enumerate(found):
             if ids is None:
                 ids, turns[i] = segment(words[i], self.vocab, self._merges, int(skips[i]))
