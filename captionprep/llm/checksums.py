@@ -7,7 +7,7 @@ from functools import lru_cache
 import numpy as np
 
 _POLYNOMIAL = 0x82F63B78
-_BLOCK = 4096
+_BLOCK = 2048
 
 
 @lru_cache(maxsize=1)
