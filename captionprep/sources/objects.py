@@ -22,6 +22,14 @@ def locate(path: str):
     return pafs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", path))
 
 
+def put_object(folder: str, name: str, data: bytes) -> None:
+    """Write one file of a folder that the executors reach too."""
+    filesystem, root = locate(folder)
+    filesystem.create_dir(root, recursive=True)
+    with filesystem.open_output_stream(f"{root}/{name}") as out:
+        out.write(data)
+
+
 def write_objects(df: DataFrame, folder: str, name_col: str = "object_name") -> int:
     """Write the rows of each ``name_col`` as the one Parquet file ``<folder>/<name>``; return the rows.
 
