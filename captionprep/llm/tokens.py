@@ -8,9 +8,9 @@ first ids.
 
 from __future__ import annotations
 
-import json
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -24,8 +24,13 @@ _GROUP = 2_000_000  # characters of text whose new words are encoded together
 _TWO_SPACES = re.compile(r"\s | \s")
 # Places before which any text may be cut: a single space between two visible characters.
 _CUT = re.compile(r"(?<=\S)(?= \S)")
-# One word of the tokenizer and perhaps another one, both without need of its splitting.
-_PLAIN = re.compile(r"( ?[A-Za-z]+)([.,;:!?]?)")
+# Letters or digits with marks behind them, perhaps twice with a new line between: the tokenizer
+# splits these between the groups and nowhere else.  An apostrophe can start a word, so it is left out.
+_LETTERS = r"(?:[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u017F]+|[0-9]+)"
+_MARKS = r"([!-&(-/:-@\[-`{-~]*)"
+_PLAIN = re.compile(rf"( ?{_LETTERS}){_MARKS}(?:(\n)({_LETTERS}){_MARKS})?")
+# Its files write a space, and the bytes of the letters above, as these letters.
+_SHOWN = {32: 0x120} | {byte: 0x100 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
 def words_of(text: str) -> list[str]:
@@ -68,24 +73,31 @@ def word_encoder(tokenizer_json: str, dtype: str) -> Callable[[Iterator[str]], I
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.model._resize_cache(0)  # words are remembered here, whole
-    # The same merges without the splitting; its files write a space as this letter.
-    unsplit = Tokenizer.from_str(json.dumps(json.loads(tokenizer_json) | {"pre_tokenizer": None, "added_tokens": []}))
-    unsplit.model._resize_cache(0)
-    known = _Known()
+    model = tokenizer.model
+    model._resize_cache(0)  # words are remembered here, whole
+    known, code = _Known(), np.dtype(dtype).char
 
-    def encoded(words: list[str], by: Tokenizer) -> Iterator[bytes]:
-        for at in range(0, len(words), _BATCH):
-            for found in by.encode_batch_fast(words[at : at + _BATCH], add_special_tokens=False):
-                yield np.array(found.ids, dtype).tobytes()
+    def merged(part: str) -> bytes:
+        shown = part.encode().decode("latin-1").translate(_SHOWN)
+        return array(code, [token.id for token in model.tokenize(shown)]).tobytes()
 
     def encoded_words(words: set[str]) -> dict[str, bytes]:
-        parts = {word: m.groups() for word in words if (m := _PLAIN.fullmatch(word))}
-        plain = list({part for pair in parts.values() for part in pair}.difference(known))
-        ids = dict(zip(plain, encoded([part.replace(" ", "\u0120") for part in plain], unsplit)))
-        fresh = {word: (known.get(a) or ids[a]) + (ids[b] if b in ids else known[b]) for word, (a, b) in parts.items()}
-        others = list(words.difference(parts))
-        fresh.update(zip(others, encoded(others, tokenizer)))
+        fresh, parts, others = {}, {"": b""}, []
+        for word in words:
+            if plain := _PLAIN.fullmatch(word):
+                ids = b""
+                for part in plain.groups(""):
+                    found = parts[part] if part in parts else known.get(part)
+                    if found is None:
+                        found = parts[part] = merged(part)
+                    ids += found
+                fresh[word] = ids
+            else:
+                others.append(word)
+        for at in range(0, len(others), _BATCH):
+            batch = others[at : at + _BATCH]
+            found = tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+            fresh.update(zip(batch, (array(code, x.ids).tobytes() for x in found)))
         return fresh
 
     def encode(texts: Iterator[str]) -> Iterator[bytes]:

@@ -16,7 +16,8 @@ from captionprep.llm.tokens import word_encoder
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 ODD = ["", " ", "  ", " a", "a  b ", "\n a  b\t\tq", "it's  'll ve", "x\0 y", "é漢 <|endoftext|> z", "a b\n\nc  ",
-       "Well, this: is it? (No.) it's I'm end.. word.x U.S.A. <|endoftext|>, wörter. a1, so!"]
+       "Well, this: is it? (No.) it's I'm end.. word.x U.S.A. <|endoftext|>, wörter. a1, so!",
+       "a<|endoftext|>", "b.\nC## d\ne_f g-2\n", "x\n12% ß² ŀŉ µ×a\xad", "a'\ns 'll"]
 
 
 def test_word_by_word_ids_equal_whole_text_ids():
