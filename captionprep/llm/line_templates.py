@@ -34,7 +34,7 @@ MIN_SHARE = 0.5  # of a leaf's lines that have the same word at a position, for
 PART_SHARE = 0.01  # the same for the templates of a part of its lines; there are a hundred words a position at most
 MIN_FIXED = 0.7  # of a template's positions and of a line's words that agree with it
 
-_BLANK = r"^\s*$"
+_VISIBLE = r"\S"
 # Phrases end where the text says so, not after a number of words, so that a word put in moves no other end.
 _PHRASE_ENDS = r"[.,;:!?] *| (?=[a-dA-D])"
 
@@ -48,7 +48,7 @@ def _leaf(line: Column) -> Column:
 
 def _lines(texts: DataFrame) -> DataFrame:
     """Rows of (text_hash, line, leaf) for the lines of each text that are not blank."""
-    lines = F.filter(F.split("text", "\n"), lambda x: ~x.rlike(_BLANK))
+    lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(_VISIBLE))
     return texts.select("text_hash", F.explode(lines).alias("line")).withColumn("leaf", _leaf(F.col("line")))
 
 
@@ -60,10 +60,11 @@ def _marks(line: Column) -> Column:
 
 def _spread_leaves(texts: DataFrame) -> DataFrame:
     """The leaves that turn up in at least ``MIN_DOCUMENTS`` different documents."""
-    lines = F.array_distinct(F.filter(F.split("text", "\n"), lambda x: ~x.rlike(_BLANK)))
-    marked = texts.select("text_hash", F.transform(
+    lines = F.array_distinct(F.filter(F.split("text", "\n"), lambda x: x.rlike(_VISIBLE)))
+    # A filter on the number of lines would work out all marks once more.
+    marked = texts.where(F.col("text").rlike(_VISIBLE)).select("text_hash", F.transform(
         lines, lambda x: F.struct(F.length(x).alias("size"), _marks(x).alias("marks"))).alias("lines"))
-    marked = stored(marked.where(F.size("lines") > 0).dropDuplicates(["text_hash"]), "line-marks")
+    marked = stored(marked.dropDuplicates(["text_hash"]), "line-marks")
     # A mark's level is how often its number of texts can be halved.  Most marks have one text.
     shared = (
         marked.select(F.explode(F.array_distinct(F.flatten("lines.marks"))).alias("mark"))
