@@ -16,7 +16,6 @@ import json
 import os
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import accumulate, chain, pairwise
 
 import numpy as np
@@ -29,6 +28,7 @@ from captionprep.config import path_join, ship_package
 from captionprep.llm.graph import stored
 from captionprep.llm.pieces import SPACE, read_model, vocabulary
 from captionprep.llm.tokens import words_of
+from captionprep.llm.worker_memory import kept_between_tasks
 
 # How the byte-level tokenizer splits a text into words.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -131,7 +131,7 @@ def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(starts, lengths) + within, np.repeat(others, lengths) + within
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def _written() -> list[bytes]:
     """Every id with what follows it: a comma, a bar or a semicolon."""
     return [b"%d%b" % (i, mark) for mark in (b",", b"|", b";") for i in range(_IDS)]
@@ -163,7 +163,7 @@ def align(encoded: list[tuple[bytes, bytes]], widths: list[np.ndarray]) -> Itera
         token, group = end, last
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def _tokenizers(tokenizer_json: str, model: bytes) -> BothTokenizers:
     return BothTokenizers(tokenizer_json, model)
 

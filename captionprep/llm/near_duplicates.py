@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from captionprep.config import path_join, ship_package
 from captionprep.llm.graph import connected_components, spare_names, stored
+from captionprep.llm.worker_memory import free_memory
 
 SIMILARITY_PERCENT = 80
 BANDS = 24  # of two orders each; a pair at the threshold escapes all with probability 3e-6
@@ -115,6 +116,7 @@ def signature(text, words: int):
 
     @F.arrow_udf(kind)
     def signed(texts: pa.Array) -> pa.Array:
+        free_memory()
         nodes, bands, sizes = [], [], []
         sets = shingle_sets(texts, words)
         for i in range(0, len(sets), 500):

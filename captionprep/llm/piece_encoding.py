@@ -16,7 +16,6 @@ import heapq
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 
 from captionprep.config import path_join, ship_package
 from captionprep.llm.pieces import SPACE, Vocabulary, read_model, vocabulary
+from captionprep.llm.worker_memory import kept_between_tasks
 
 DROPOUT = 0.1
 CACHED_WORDS = 300_000  # with their plain cuts, in each Python worker
@@ -271,7 +271,7 @@ class PieceEncoder:
         return self.plain_bytes(array("i", ids).tobytes()).decode("utf-8", "surrogatepass")
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def _encoder(model: bytes, dropout: float, seed: int) -> PieceEncoder:
     return PieceEncoder(model, dropout, seed)
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import math
 from array import array
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from captionprep.config import path_join, ship_package
 from captionprep.llm.pieces import SPACE, read_model, vocabulary
+from captionprep.llm.worker_memory import kept_between_tasks
 
 MAX_NODES = 1_000_000  # of a worker's trie; what a full one lacks is worked out when it comes
 
@@ -82,7 +82,7 @@ def zipf_log_probability(ids: dict[str, int]) -> dict[str, float]:
     return {piece: -math.log(i + 1) - total for piece, i in ids.items()}
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def _word_counts(model: bytes) -> WordCounts:
     return WordCounts(zipf_log_probability(vocabulary(model).ids))
 

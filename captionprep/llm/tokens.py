@@ -12,11 +12,12 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 
+from captionprep.llm.worker_memory import kept_between_tasks
+
 CACHED_WORDS = 500_000  # kept in each Python worker; further words are encoded when they come
 _BATCH = 20_000  # words that the tokenizer gets at once
 _GROUP = 2_000_000  # characters of text whose new words are encoded together
@@ -63,7 +64,7 @@ class _Known(dict):
         return self.others[word]
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def word_encoder(tokenizer_json: str, dtype: str) -> Callable[[Iterator[str]], Iterator[bytes]]:
     """A function from texts to their token ids, as the bytes of an array of ``dtype``.
 
