@@ -12,17 +12,16 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 
 from captionprep.llm.worker_memory import kept_between_tasks
 
-CACHED_WORDS = 500_000  # kept in each Python worker; further words are encoded when they come
-_BATCH = 20_000  # words that the tokenizer gets at once
-_GROUP = 2_000_000  # characters of text whose new words are encoded together
+CACHED_WORDS = 400_000  # kept in each Python worker
+LATEST_WORDS = 100_000  # kept besides, until as many others have come
+_LONGEST = 64  # characters; longer words seldom come again
 
-_TWO_SPACES = re.compile(r"\s | \s")
+_TWO_SPACES = re.compile(r" (?:(?=\s)|(?<=\s ))")
 # Places before which any text may be cut: a single space between two visible characters.
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 # Letters or digits with marks behind them, perhaps twice with a new line between: the tokenizer
@@ -41,27 +40,39 @@ def words_of(text: str) -> list[str]:
     return text.replace(" ", "\0 ").split("\0")
 
 
-def _groups(texts: Iterator[str]) -> Iterator[list[str]]:
-    group, size = [], 0
-    for text in texts:
-        group.append(text)
-        size += len(text)
-        if size >= _GROUP:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
-
-
 class _Known(dict):
-    """Ids of words.  What does not fit any more is looked up among those of the texts at hand."""
+    """Ids of words, as the bytes of an array; a word is encoded when it is first looked up.
+
+    The first words stay.  Of those that come when there is no more room, the latest are kept.
+    """
 
-    def __init__(self):
+    def __init__(self, tokenizer, code: str):
         super().__init__({"": b""})
-        self.others: dict[str, bytes] = {}
+        self._latest: dict[str, bytes] = {}
+        self._encode, self._merge, self._code = tokenizer.encode_batch_fast, tokenizer.model.tokenize, code
 
     def __missing__(self, word: str) -> bytes:
-        return self.others[word]
+        ids = self._latest.get(word)
+        if ids is None:
+            ids = self._ids(word)
+            if len(word) <= _LONGEST:
+                if len(self) < CACHED_WORDS:
+                    self[word] = ids
+                else:
+                    if len(self._latest) >= LATEST_WORDS:
+                        self._latest.clear()
+                    self._latest[word] = ids
+        return ids
+
+    def _ids(self, word: str) -> bytes:
+        plain = _PLAIN.fullmatch(word)
+        if not plain:
+            return array(self._code, self._encode([word], add_special_tokens=False)[0].ids).tobytes()
+        letters, marks, line, more_letters, more_marks = plain.groups("")
+        if letters != word:
+            return self[letters] + self[marks] + self[line] + self[more_letters] + self[more_marks]
+        shown = word.replace(" ", "\u0120") if word.isascii() else word.encode().decode("latin-1").translate(_SHOWN)
+        return array(self._code, [token.id for token in self._merge(shown)]).tobytes()
 
 
 @kept_between_tasks
@@ -74,42 +85,11 @@ def word_encoder(tokenizer_json: str, dtype: str) -> Callable[[Iterator[str]], I
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    model = tokenizer.model
-    model._resize_cache(0)  # words are remembered here, whole
-    known, code = _Known(), np.dtype(dtype).char
-
-    def merged(part: str) -> bytes:
-        shown = part.encode().decode("latin-1").translate(_SHOWN)
-        return array(code, [token.id for token in model.tokenize(shown)]).tobytes()
-
-    def encoded_words(words: set[str]) -> dict[str, bytes]:
-        fresh, parts, others = {}, {"": b""}, []
-        for word in words:
-            if plain := _PLAIN.fullmatch(word):
-                ids = b""
-                for part in plain.groups(""):
-                    found = parts[part] if part in parts else known.get(part)
-                    if found is None:
-                        found = parts[part] = merged(part)
-                    ids += found
-                fresh[word] = ids
-            else:
-                others.append(word)
-        for at in range(0, len(others), _BATCH):
-            batch = others[at : at + _BATCH]
-            found = tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            fresh.update(zip(batch, (array(code, x.ids).tobytes() for x in found)))
-        return fresh
+    tokenizer.model._resize_cache(0)  # words are remembered here, whole
+    known = _Known(tokenizer, np.dtype(dtype).char)
 
     def encode(texts: Iterator[str]) -> Iterator[bytes]:
-        for group in _groups(texts):
-            cut = [words_of(text) for text in group]
-            fresh = encoded_words(set(chain.from_iterable(cut)).difference(known))
-            if len(known) + len(fresh) <= CACHED_WORDS:
-                known.update(fresh)
-            else:
-                known.others = fresh
-            for words in cut:
-                yield b"".join(map(known.__getitem__, words))
+        for text in texts:
+            yield b"".join(map(known.__getitem__, words_of(text)))
 
     return encode

@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from captionprep.config import fresh_dir
+from captionprep.llm import tokens
 from captionprep.llm.binary_records import fetch_record, frame, read_record, read_records, write_records
 from captionprep.llm.checksums import crc32c
 from captionprep.llm.tokens import word_encoder
@@ -27,6 +28,18 @@ def test_word_by_word_ids_equal_whole_text_ids():
         assert np.frombuffer(ids, "<u2").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_later_words_are_remembered_when_there_is_no_more_room(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 4)
+    monkeypatch.setattr(tokens, "LATEST_WORDS", 3)
+    tokenizer = Tokenizer.from_file(FILE)
+    known = tokens._Known(tokenizer, "H")
+    for word in [" a", " b.", "x\ny", " it's", " wörter,", " 漢", " the", "z" * 100] * 2:
+        ids = known[word]
+        assert np.frombuffer(ids, "<u2").tolist() == tokenizer.encode(word, add_special_tokens=False).ids
+        assert (known[word] is ids) == (len(word) < 100)
+        assert len(known) <= 4 and len(known._latest) <= 3
+
+
 def test_round_trip_in_order(spark):
     rows = [(i, text, i) for i, text in enumerate(ODD)] + [(None, "no id", 0), (3, "again", 0), (7, None, 0)]
     docs = spark.createDataFrame(rows[::-1], "doc_id long, text string, start int").repartition(3)
