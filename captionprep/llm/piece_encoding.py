@@ -13,10 +13,12 @@ group of texts are cut together, one turn of all agendas at a time.
 from __future__ import annotations
 
 import heapq
+import random
 import re
 from array import array
+from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import chain
+from itertools import accumulate, chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,15 +32,18 @@ from captionprep.llm.worker_memory import kept_between_tasks
 
 DROPOUT = 0.1
 CACHED_WORDS = 300_000  # with their plain cuts, in each Python worker
+KEPT_WORDS = 200_000  # of these, the first ones; the others make room for new words
 
 _WORDS = re.compile(r" *[^ ]+| +$")
 _DIGITS = 16  # binary digits of the dropout that count
 _DRAWN = 64  # candidates of a word that are drawn for at once
+_ALL = (1 << _DRAWN) - 1  # stands for the turns of a long word
 _LONG = _DRAWN // 3  # characters; a word has fewer than three candidates for each
 _GROUP = 1_000_000  # characters of text whose words are cut together
 _SHORT = 16  # characters; few words have more
-_TOGETHER = 50_000  # words
+_TOGETHER = 4_000  # words; their agendas fit into a processor's cache
 _NO_MERGE = np.iinfo(np.int32).max
+_SPARSE = 16  # places in the table of pairs for each pair
 
 
 def merge_ranks(vocab: Vocabulary) -> dict[str, int]:
@@ -98,6 +103,7 @@ class Agendas:
         ids = vocab.ids
         self._by_rank = np.array([ids[p] for p in sorted(ranks, key=ranks.get)], np.int32)
         self._letters = np.full(0x110000, -1, np.int32)
+        self._letters[:128] = vocab.first_byte + np.arange(128)  # such as a new line, which no piece holds
         letters = [p for p in ids if len(p) == 1]
         self._letters[[ord(p) for p in letters]] = [ids[p] for p in letters]
         self._letters[ord(" ")], self._letters[ord(SPACE)] = ids[SPACE], -1
@@ -105,17 +111,34 @@ class Agendas:
                   if p[:i] in ids and p[i:] in ids}
         self._pairs = np.array(sorted(merges), np.int64)
         self._ranks = np.array([merges[pair] for pair in self._pairs.tolist()], np.int32)
+        self._place_pairs(len(vocab.pieces))
+
+    def _place_pairs(self, n_pieces: int) -> None:
+        """Fill a table that holds the pair of two pieces at the start of the left one plus the right one."""
+        self._starts = np.zeros(n_pieces, np.int64)
+        self._table = np.zeros(n_pieces + _SPARSE * len(self._pairs), np.int32)
+        taken, draw = np.zeros(len(self._table), bool), random.Random(0)
+        lefts, rights = self._pairs >> 32, self._pairs & 0xFFFFFFFF
+        firsts = np.flatnonzero(np.diff(lefts, prepend=-1)).tolist()
+        groups = sorted(pairwise([*firsts, len(lefts)]), key=lambda group: group[0] - group[1])
+        for first, end in groups:  # the largest first, while there is most room
+            start = 0
+            while taken[rights[first:end] + start].any():
+                start = draw.randrange(len(self._table) - n_pieces)
+            self._starts[lefts[first]] = start
+            taken[rights[first:end] + start] = True
+            self._table[rights[first:end] + start] = np.arange(first, end)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the piece that two neighbours make."""
         pair = left.astype(np.int64) << 32 | right
-        at = np.minimum(np.searchsorted(self._pairs, pair), len(self._pairs) - 1)
+        at = self._table[self._starts[left] + right]
         return np.where(self._pairs[at] == pair, self._ranks[at], _NO_MERGE)
 
     def cut(self, words: list[str], skips: np.ndarray) -> tuple[list[bytes | None], np.ndarray]:
         """Ids of every word and how many candidates had their turn; None for what ``segment`` has to cut.
 
-        Those are words with characters outside the vocabulary or of 64 characters and more.
+        Those are words of 64 characters and more, or with characters outside the vocabulary and ASCII.
         """
         width = min(_DRAWN, max(map(len, words)) + 1)
         lengths = np.array([len(w) for w in words])
@@ -209,12 +232,13 @@ class PieceEncoder:
         ids, masks = self._plain
         new = words.difference(ids)
         if len(ids) + len(new) > CACHED_WORDS:
-            ids.clear(), masks.clear()
-            new = words
+            for word in list(islice(ids, KEPT_WORDS, None)):
+                del ids[word], masks[word]
+            new = words.difference(ids)
         new = list(new)
         found, turns = self._cut(new, np.zeros(len(new), np.uint64))
         ids.update(zip(new, found))
-        masks.update(zip(new, [(1 << min(_DRAWN, n)) - 1 for n in turns]))
+        masks.update(zip(new, [_ALL if len(word) > _LONG else (1 << n) - 1 for word, n in zip(new, turns)]))
 
     def _words(self, text: str) -> list[str]:
         if not text:
@@ -224,40 +248,37 @@ class PieceEncoder:
             return _WORDS.findall(text)
         return text.replace(" ", "\0 ").split("\0")[1:]
 
-    def _dropped(self, text: str, key: int, words: list[str]) -> tuple[np.ndarray, dict[int, bytes]]:
-        """Skipped candidates of each word, and the ids of words too long for these bits by their places."""
-        start = xxhash.xxh3_64_intdigest(f"{self._seed} {key} {text}".encode("utf-8", "surrogatepass"))
-        skips, long = _skips(len(words), self._dropout, start), {}
-        if len(text) > _LONG and max(map(len, words)) > _LONG:
-            for at, word in enumerate(words):
-                if len(word) > _LONG:
-                    more = _skips(3 * len(word) // _DRAWN + 1, self._dropout, start + at + 1)
-                    skipped = int.from_bytes(more.astype("<u8").tobytes(), "little")
-                    long[at], skips[at] = segment(word, self.vocab, self._merges, skipped)[0].tobytes(), 0
-        return skips, long
+    def _cut_long(self, word: str, key: int) -> bytes:
+        """Ids of a word that is too long for one number's bits, under its own draws."""
+        more = _skips(3 * len(word) // _DRAWN + 1, self._dropout, key)
+        skipped = int.from_bytes(more.astype("<u8").tobytes(), "little")
+        return segment(word, self.vocab, self._merges, skipped)[0].tobytes()
 
     def encode_all(self, texts: list[str], key: int = 0) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers.  Another ``key`` cuts the same texts anew."""
         cut = [self._words(text) for text in texts]
-        self._learn(set(chain.from_iterable(cut)))
+        words = list(chain.from_iterable(cut))
+        starts = list(accumulate(map(len, cut), initial=0))
+        self._learn(set(words))
         ids, masks = self._plain
-        found = [list(map(ids.__getitem__, words)) for words in cut]
+        found = list(map(ids.__getitem__, words))
         if self._dropout:
-            places, words, drawn = [], [], []
-            for i, (text, own) in enumerate(zip(texts, cut)):
-                if not own:
-                    continue
-                skips, long = self._dropped(text, key, own)
-                for at, pieces in long.items():
-                    found[i][at] = pieces
-                hit = np.flatnonzero(skips & np.fromiter(map(masks.__getitem__, own), np.uint64, len(own)))
-                drawn.append(skips[hit])
-                places += [(i, at) for at in hit.tolist()]
-                words += [own[at] for at in hit.tolist()]
-            if words:
-                for (i, at), pieces in zip(places, self._cut(words, np.concatenate(drawn))[0]):
-                    found[i][at] = pieces
-        return [b"".join(pieces) for pieces in found]
+            turns = np.fromiter(map(masks.__getitem__, words), np.uint64, len(words))
+            skips, keys = np.zeros(len(words), np.uint64), []
+            for text, start, end in zip(texts, starts, starts[1:]):
+                keys.append(xxhash.xxh3_64_intdigest(f"{self._seed} {key} {text}".encode("utf-8", "surrogatepass")))
+                if text:
+                    skips[start:end] = _skips(end - start, self._dropout, keys[-1])
+            for place in np.flatnonzero(turns == _ALL).tolist():
+                i = bisect_right(starts, place) - 1
+                if len(texts[i]) > _LONG:
+                    found[place] = self._cut_long(words[place], keys[i] + place - starts[i] + 1)
+                    skips[place] = 0
+            hit = np.flatnonzero(skips & turns)
+            places = hit.tolist()
+            for place, pieces in zip(places, self._cut([words[i] for i in places], skips[hit])[0]):
+                found[place] = pieces
+        return [b"".join(found[start:end]) for start, end in pairwise(starts)]
 
     def encode(self, text: str, key: int = 0) -> bytes:
         return self.encode_all([text], key)[0]

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from captionprep.llm import piece_encoding
 from captionprep.llm.piece_encoding import (
     Agendas,
     PieceEncoder,
@@ -101,6 +102,28 @@ def test_cuts_with_skips_equal_a_naive_encoder():
         assert segment(word, vocab, ranks, skipped)[0].tobytes() == ids
 
 
+def test_words_with_new_lines_are_cut_together_with_the_others():
+    vocab, draw = vocabulary(read_model()), random.Random(4)
+    ranks = merge_ranks(vocab)
+    words = [" end.\nStart", "\n", " a\tb\n\n", " x\0y\0", " the"] * 20
+    skips = np.array([draw.getrandbits(64) & draw.getrandbits(64) for _ in words], np.uint64)
+    found, turns = Agendas(vocab, ranks).cut(words, skips)
+    for word, ids, n, skipped in zip(words, found, turns.tolist(), skips.tolist()):
+        expected, expected_turns = segment(word, vocab, ranks, skipped)
+        assert (ids, n) == (expected.tobytes(), expected_turns)
+
+
+def test_the_first_words_stay_when_there_is_no_more_room(monkeypatch):
+    monkeypatch.setattr(piece_encoding, "CACHED_WORDS", 6)
+    monkeypatch.setattr(piece_encoding, "KEPT_WORDS", 2)
+    texts = ["one two three", "four five six", "seven one eight", "nine ten two"]
+    own, library = PieceEncoder(read_model(), 0.0), SentencePieceProcessor(model_proto=read_model())
+    first = own.encode("one two") and set(own._plain[0])
+    for text in texts * 2:
+        assert np.frombuffer(own.encode(text), "<i4").tolist() == library.encode(text)
+        assert first <= set(own._plain[0]) and len(own._plain[0]) <= 6
+
+
 def test_a_word_is_cut_anew_wherever_it_occurs():
     encoder, word = PieceEncoder(read_model(), 0.1), "extraordinary"
     texts = [f"{i} {word} {word}" for i in range(2000)]
